@@ -55,7 +55,7 @@ def cumulative_counts(
     """Running counts over distinct scores in descending order, per group.
 
     Input: one row per (group, score) with ``p`` and ``n``. Output adds ``tp`` and
-    ``fp`` (counts at this score or above), ``P`` and ``N`` (group totals),
+    ``fp`` (counts at this score or above), ``pos_total`` and ``neg_total`` (group totals),
     ``next_p`` and ``next_n`` (counts of the next lower score, NULL for the lowest),
     ``is_first`` (highest score) and ``is_last`` (lowest score).
     """
@@ -82,8 +82,8 @@ def cumulative_counts(
         F.coalesce(F.sum("__bp").over(before), F.lit(0)).alias("__tp0"),
         F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__fp0"),
         F.lead("__first").over(wg).alias("__next_first"),
-        F.sum("__bp").over(whole).alias("P"),
-        F.sum("__bn").over(whole).alias("N"),
+        F.sum("__bp").over(whole).alias("pos_total"),
+        F.sum("__bn").over(whole).alias("neg_total"),
     )
 
     wb = Window.partitionBy(*g, "__bucket").orderBy(s.desc())
@@ -101,8 +101,8 @@ def cumulative_counts(
             "n",
             "tp",
             "fp",
-            "P",
-            "N",
+            "pos_total",
+            "neg_total",
             F.col("__next.p").alias("next_p"),
             F.col("__next.n").alias("next_n"),
             ((F.col("tp") == F.col("p")) & (F.col("fp") == F.col("n"))).alias("is_first"),
@@ -133,19 +133,19 @@ def roc_points(cumulative: DataFrame, group_cols: Sequence[str] = (), score: str
         F.col(score).cast("double").alias("threshold"),
         F.col("tp").cast("bigint").alias("tp"),
         F.col("fp").cast("bigint").alias("fp"),
-        safe_divide(F.col("fp"), F.col("N")).alias("fpr"),
-        safe_divide(F.col("tp"), F.col("P")).alias("tpr"),
+        safe_divide(F.col("fp"), F.col("neg_total")).alias("fpr"),
+        safe_divide(F.col("tp"), F.col("pos_total")).alias("tpr"),
     )
     origin = (
         cumulative.groupBy(*group_cols)
-        .agg(F.first("P").alias("P"), F.first("N").alias("N"))
+        .agg(F.first("pos_total").alias("__P"), F.first("neg_total").alias("__N"))
         .select(
             *group_cols,
             F.lit(None).cast("double").alias("threshold"),
             F.lit(0).cast("bigint").alias("tp"),
             F.lit(0).cast("bigint").alias("fp"),
-            safe_divide(F.lit(0), F.col("N")).alias("fpr"),
-            safe_divide(F.lit(0), F.col("P")).alias("tpr"),
+            safe_divide(F.lit(0), F.col("__N")).alias("fpr"),
+            safe_divide(F.lit(0), F.col("__P")).alias("tpr"),
         )
     )
     return origin.unionByName(points)
@@ -173,8 +173,8 @@ def area_summary(cumulative: DataFrame, group_cols: Sequence[str] = ()) -> DataF
     NULL when P is 0. One partial aggregate over the running counts.
     """
     agg = cumulative.groupBy(*group_cols).agg(
-        F.first("P").alias("__P"),
-        F.first("N").alias("__N"),
+        F.first("pos_total").alias("__P"),
+        F.first("neg_total").alias("__N"),
         F.count(F.lit(1)).alias("distinct_scores"),
         F.sum(_auc_term()).alias("__auc_sum"),
         F.sum(_pr_term()).alias("__pr_sum"),

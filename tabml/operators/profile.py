@@ -14,19 +14,18 @@ from pyspark.sql import functions as F
 from tabml.functions import is_missing, known
 
 
-def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per column: ``column_name``, ``missing``, ``rows``.
-
-    Missing means NULL, or NaN in float and double columns; text is tested for NULL
-    only, so '', spaces and the word 'NaN' are values. One global aggregate computes
-    every count in a single pass; the wide row is then turned into the long form.
-    """
+def missing_wide(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row: ``__rows`` and one ``__m<i>`` missing count per column, in one pass."""
     names = list(cols) if cols is not None else list(df.columns)
     fields = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(names):
         aggs.append(F.count_if(is_missing(F.col(f"`{c}`"), fields[c])).alias(f"__m{i}"))
-    wide = df.agg(*aggs)
+    return df.agg(*aggs)
+
+
+def missing_long(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn :func:`missing_wide` output into ``column_name, missing, rows`` rows."""
     entries = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"__m{i}").alias("missing"))
         for i, c in enumerate(names)
@@ -34,6 +33,17 @@ def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     return wide.select(F.inline(F.array(*entries)), F.col("__rows").alias("rows"))
 
 
+def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per column: ``column_name``, ``missing``, ``rows``.
+
+    Missing means NULL, or NaN in float and double columns; text is tested for NULL
+    only, so '', spaces and the word 'NaN' are values. One global aggregate computes
+    every count in a single pass; the wide row is then turned into the long form.
+    """
+    names = list(cols) if cols is not None else list(df.columns)
+    return missing_long(missing_wide(df, names), names)
+
+
 def sparse_columns(df: DataFrame, max_missing: float = 0.5) -> DataFrame:
     """Columns whose missing share is strictly above ``max_missing``.
 

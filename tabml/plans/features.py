@@ -35,6 +35,7 @@ from tabml.operators.scoring import score_linear
 from tabml.operators.split import keyed_split, kfold_assignment
 from tabml.plans.passengers import (
     CURRENT_PASSENGERS_SQL,
+    current_of,
     DEFAULT_PORT,
     current_new_passengers,
     current_passengers,
@@ -260,6 +261,89 @@ def prepare_features(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/features")
 
 
+# ---------------------------------------------------------------- incremental refresh
+
+
+REFRESH_BUCKETS = 32
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("passenger_id"), F.lit(REFRESH_BUCKETS)).cast("int")
+
+
+def build_feature_table(spark: SparkSession, loads: DataFrame, root: str, out: str) -> None:
+    """Full build: current passengers, dictionaries and features under ``out``.
+
+    The current table and the feature table are partitioned by a hash bucket of the
+    passenger id, so a later refresh rewrites only the buckets its loads touch.
+    """
+    current = current_of(loads).withColumn("bucket", _bucket())
+    titled = with_titles(current, read_table(spark, root, "title_map"))
+    prepared = with_filled_embarked_constant(
+        with_constant_age_fill(titled, read_table(spark, root, "age_defaults"))
+    )
+    dictionary = fit_dictionary(prepared)
+    dictionary.write.parquet(f"{out}/dictionary")
+    current.repartition("bucket").write.partitionBy("bucket").parquet(f"{out}/current")
+    features = encode_features(prepared, spark.read.parquet(f"{out}/dictionary"))
+    features.withColumn("bucket", _bucket()).repartition("bucket").write.partitionBy("bucket").parquet(
+        f"{out}/features"
+    )
+
+
+def refresh_features(spark: SparkSession, load: DataFrame, root: str, out: str, step: str) -> None:
+    """Apply one load of passenger records to the tables under ``out``.
+
+    Only passengers named in the load are re-merged and re-encoded, with the stored
+    dictionaries (new loads never change an index). The touched buckets are staged
+    under ``out/staging/<step>`` and then swapped in by dynamic partition overwrite;
+    every other bucket is left untouched.
+    """
+    load = load.withColumn("bucket", _bucket())
+    touched = load.select("bucket").distinct()
+    ids = load.select("passenger_id").distinct()
+    old_current = spark.read.parquet(f"{out}/current").join(touched, "bucket", "left_semi")
+    merged = current_of(old_current.unionByName(load))
+    titled = with_titles(merged.join(ids, "passenger_id", "left_semi"), read_table(spark, root, "title_map"))
+    prepared = with_filled_embarked_constant(
+        with_constant_age_fill(titled, read_table(spark, root, "age_defaults"))
+    )
+    fresh = encode_features(prepared, spark.read.parquet(f"{out}/dictionary")).withColumn("bucket", _bucket())
+    kept = (
+        spark.read.parquet(f"{out}/features")
+        .join(touched, "bucket", "left_semi")
+        .join(ids, "passenger_id", "left_anti")
+    )
+    stage = f"{out}/staging/{step}"
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{stage}/current")
+    kept.unionByName(fresh).repartition("bucket").write.partitionBy("bucket").parquet(f"{stage}/features")
+    for name in ("current", "features"):
+        spark.read.parquet(f"{stage}/{name}").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("bucket").parquet(f"{out}/{name}")
+
+
+def refresh_feature_table(spark: SparkSession, root: str, backfill_share: float = 0.8, refreshes: int = 2) -> DataFrame:
+    """Keep the feature table current as loads arrive.
+
+    The load history is replayed in time order: the oldest ``backfill_share`` of
+    loads (by ``loaded_at``) builds the table, and the rest arrive as ``refreshes``
+    incremental loads. Returns the refreshed feature table.
+    """
+    loads = read_table(spark, root, "passengers")
+    probs = [backfill_share + (1 - backfill_share) * i / refreshes for i in range(refreshes)]
+    cuts = loads.agg(F.percentile_approx("loaded_at", probs, 10000).alias("c")).first()["c"]
+    out = new_output_dir(spark, "feature_table")
+    build_feature_table(spark, loads.where(F.col("loaded_at") < F.lit(cuts[0])), root, out)
+    bounds = list(cuts) + [None]
+    for i in range(refreshes):
+        part = loads.where(F.col("loaded_at") >= F.lit(bounds[i]))
+        if bounds[i + 1] is not None:
+            part = part.where(F.col("loaded_at") < F.lit(bounds[i + 1]))
+        refresh_features(spark, part, root, out, f"step{i}")
+    return spark.read.parquet(f"{out}/features").select("passenger_id", "survived", *FEATURE_COLUMNS)
+
+
 def assemble_features_job(spark: SparkSession, root: str) -> DataFrame:
     return feature_frame(spark, root).select(
         "passenger_id", "survived", assemble_array(FEATURE_COLUMNS).alias("features")

@@ -29,13 +29,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# Timestamps travel through CSV text with all six fractional digits.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read headed CSV files, with doubled quotes as the escape inside quoted fields.
 
     With an explicit ``schema`` no inference pass is made over the data, which is the
     form to use at scale; without one the types are inferred as a quick look would.
     """
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
+    reader = (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+    )
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -43,9 +53,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a headed CSV folder (one file per partition) and return the path."""
-    df.write.mode("errorifexists").option("header", True).option("quote", '"').option(
-        "escape", '"'
-    ).csv(path)
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+        .csv(path)
+    )
     return path
 
 

@@ -31,6 +31,7 @@ def spark():
         .appName("tabml-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
@@ -52,6 +53,17 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def any_root(request) -> str:
+    return os.path.join(data_root(), request.param)
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

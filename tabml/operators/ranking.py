@@ -60,13 +60,16 @@ def cumulative_counts(
     ``is_first`` (highest score) and ``is_last`` (lowest score).
     """
     c, g = _with_group(counts, group_cols)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = c.groupBy(*g).agg(F.percentile_approx(F.col(score), probs, accuracy).alias("__bounds"))
-    # bucket 0 holds the highest scores; equal scores share a bucket.
     s = F.col(score)
-    c = c.join(bounds, g, "left").withColumn(
-        "__bucket", F.size(F.filter(F.col("__bounds"), lambda b: b > s))
-    ).drop("__bounds")
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = c.groupBy(*g).agg(F.percentile_approx(s, probs, accuracy).alias("__bounds"))
+        # bucket 0 holds the highest scores; equal scores share a bucket.
+        c = c.join(bounds, g, "left").withColumn(
+            "__bucket", F.size(F.filter(F.col("__bounds"), lambda b: b > s))
+        ).drop("__bounds")
+    else:
+        c = c.withColumn("__bucket", F.lit(0))
 
     totals = c.groupBy(*g, "__bucket").agg(
         F.sum("p").alias("__bp"),

@@ -182,8 +182,8 @@ WITH t AS (
 d AS ({CATEGORY_DICTIONARY_SQL}),
 sz AS (SELECT column_name, CAST(count(*) AS DOUBLE) AS n FROM d GROUP BY column_name)
 SELECT t.passenger_id, t.survived, t.pclass,
-       CASE WHEN t.age IS NOT NULL AND NOT isnan(t.age) THEN t.age ELSE a.age END AS age_filled,
-       t.sib_sp, t.parch, CASE WHEN isnan(t.fare) THEN NULL ELSE t.fare END AS fare,
+       CASE WHEN t.age IS NOT NULL AND NOT CAST(t.age AS VARCHAR) IN ('nan', '-nan') THEN t.age ELSE a.age END AS age_filled,
+       t.sib_sp, t.parch, CASE WHEN CAST(t.fare AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE t.fare END AS fare,
        t.sib_sp + t.parch AS family_size,
        CASE WHEN t.sib_sp + t.parch = 0 THEN 1 ELSE 0 END AS alone,
        coalesce(ds.index, (SELECT n FROM sz WHERE column_name = 'sex'), 0) AS sex_index,

@@ -40,6 +40,12 @@ CATEGORICAL_COLUMNS = ("sex", "embarked", "pclass", "survived")
 # Port given to passengers whose embarkation is missing.
 DEFAULT_PORT = "S"
 
+def nan_sql(column: str) -> str:
+    """SQL test for NaN written through the text form of the value, which some engines
+    evaluate reliably where a NaN test on a Parquet column is answered from statistics."""
+    return f"CAST({column} AS VARCHAR) IN ('nan', '-nan')"
+
+
 # Latest version of each passenger, in portable SQL.
 CURRENT_PASSENGERS_SQL = """
 SELECT * EXCLUDE (__rn) FROM (
@@ -198,7 +204,7 @@ def missing_counts(spark: SparkSession, root: str) -> DataFrame:
 def _missing_sql(table: str, columns: list[tuple[str, bool]]) -> str:
     parts = []
     for c, floating in columns:
-        test = f"{c} IS NULL OR isnan({c})" if floating else f"{c} IS NULL"
+        test = f"{c} IS NULL OR {nan_sql(c)}" if floating else f"{c} IS NULL"
         parts.append(
             f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {test}) AS BIGINT) AS missing, "
             f"CAST(count(*) AS BIGINT) AS rows FROM {table}"
@@ -273,8 +279,8 @@ def mean_age_by_title(spark: SparkSession, root: str) -> DataFrame:
 
 MEAN_AGE_BY_TITLE_SQL = f"""
 SELECT mapped_title, count(*) AS passengers,
-       count(*) FILTER (WHERE age IS NOT NULL AND NOT isnan(age)) AS known_ages,
-       avg(age) FILTER (WHERE age IS NOT NULL AND NOT isnan(age)) AS mean_age
+       count(*) FILTER (WHERE age IS NOT NULL AND NOT CAST(age AS VARCHAR) IN ('nan', '-nan')) AS known_ages,
+       avg(age) FILTER (WHERE age IS NOT NULL AND NOT CAST(age AS VARCHAR) IN ('nan', '-nan')) AS mean_age
 FROM ({TITLED_PASSENGERS_SQL}) GROUP BY mapped_title
 """
 
@@ -296,13 +302,13 @@ def title_age_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 AGE_FILLED_SQL = f"""
-SELECT t.*, CASE WHEN t.age IS NOT NULL AND NOT isnan(t.age) THEN t.age ELSE d.age END AS age_filled
+SELECT t.*, CASE WHEN t.age IS NOT NULL AND NOT CAST(t.age AS VARCHAR) IN ('nan', '-nan') THEN t.age ELSE d.age END AS age_filled
 FROM ({TITLED_PASSENGERS_SQL}) t LEFT JOIN age_defaults d ON d.title = t.mapped_title
 """
 
 TITLE_AGE_SUMMARY_SQL = f"""
 SELECT mapped_title, count(*) AS passengers,
-       count(*) FILTER (WHERE age IS NULL OR isnan(age)) AS missing_before,
+       count(*) FILTER (WHERE age IS NULL OR CAST(age AS VARCHAR) IN ('nan', '-nan')) AS missing_before,
        count(*) FILTER (WHERE age_filled IS NULL) AS missing_after,
        avg(age_filled) AS mean_age
 FROM ({AGE_FILLED_SQL}) GROUP BY mapped_title
@@ -374,11 +380,11 @@ def fill_age_by_group_mean(spark: SparkSession, root: str) -> DataFrame:
 
 FILL_AGE_BY_GROUP_MEAN_SQL = f"""
 WITH t AS ({TITLED_PASSENGERS_SQL}),
-g AS (SELECT mapped_title, round(avg(age) FILTER (WHERE age IS NOT NULL AND NOT isnan(age))) AS m
+g AS (SELECT mapped_title, round(avg(age) FILTER (WHERE age IS NOT NULL AND NOT CAST(age AS VARCHAR) IN ('nan', '-nan'))) AS m
       FROM t GROUP BY mapped_title),
-o AS (SELECT round(avg(age) FILTER (WHERE age IS NOT NULL AND NOT isnan(age))) AS m FROM t)
+o AS (SELECT round(avg(age) FILTER (WHERE age IS NOT NULL AND NOT CAST(age AS VARCHAR) IN ('nan', '-nan'))) AS m FROM t)
 SELECT t.passenger_id, t.mapped_title,
-       CASE WHEN t.age IS NOT NULL AND NOT isnan(t.age) THEN t.age ELSE coalesce(g.m, o.m) END AS age_filled
+       CASE WHEN t.age IS NOT NULL AND NOT CAST(t.age AS VARCHAR) IN ('nan', '-nan') THEN t.age ELSE coalesce(g.m, o.m) END AS age_filled
 FROM t LEFT JOIN g ON g.mapped_title IS NOT DISTINCT FROM t.mapped_title CROSS JOIN o
 """
 

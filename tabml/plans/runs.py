@@ -67,7 +67,7 @@ def labelled_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 LABELLED_SCORES_SQL = f"""
-WITH s AS (SELECT DISTINCT run_id, passenger_id, score FROM scores WHERE score IS NOT NULL AND NOT isnan(score)),
+WITH s AS (SELECT DISTINCT run_id, passenger_id, score FROM scores WHERE score IS NOT NULL AND NOT CAST(score AS VARCHAR) IN ('nan', '-nan')),
 c AS ({CURRENT_PASSENGERS_SQL})
 SELECT s.run_id, s.passenger_id, s.score, CAST(c.survived AS DOUBLE) AS label,
        CASE WHEN s.score > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
@@ -109,10 +109,10 @@ c AS ({CURRENT_PASSENGERS_SQL}),
 j AS (SELECT d.*, c.passenger_id IS NOT NULL AS present, c.survived FROM d LEFT JOIN c USING (passenger_id))
 SELECT j.run_id, max(st.stored_rows) AS stored_rows, max(st.stored_rows) - count(*) AS repeat_rows,
   count(*) FILTER (WHERE score IS NULL) AS null_score,
-  count(*) FILTER (WHERE isnan(score)) AS nan_score,
-  count(*) FILTER (WHERE score IS NOT NULL AND NOT isnan(score) AND NOT present) AS unknown_passenger,
-  count(*) FILTER (WHERE score IS NOT NULL AND NOT isnan(score) AND present AND coalesce(survived NOT IN (0, 1), true)) AS unlabelled,
-  count(*) FILTER (WHERE score IS NOT NULL AND NOT isnan(score) AND present AND survived IN (0, 1)) AS usable
+  count(*) FILTER (WHERE CAST(score AS VARCHAR) IN ('nan', '-nan')) AS nan_score,
+  count(*) FILTER (WHERE score IS NOT NULL AND NOT CAST(score AS VARCHAR) IN ('nan', '-nan') AND NOT present) AS unknown_passenger,
+  count(*) FILTER (WHERE score IS NOT NULL AND NOT CAST(score AS VARCHAR) IN ('nan', '-nan') AND present AND coalesce(survived NOT IN (0, 1), true)) AS unlabelled,
+  count(*) FILTER (WHERE score IS NOT NULL AND NOT CAST(score AS VARCHAR) IN ('nan', '-nan') AND present AND survived IN (0, 1)) AS usable
 FROM j JOIN st USING (run_id) GROUP BY j.run_id
 """
 
@@ -345,7 +345,7 @@ def run_auc_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 RUN_AUC_BY_DAY_SQL = f"""
 WITH s AS (SELECT DISTINCT run_id, passenger_id, score, CAST(scored_at AS DATE) AS day FROM scores
-           WHERE score IS NOT NULL AND NOT isnan(score)),
+           WHERE score IS NOT NULL AND NOT CAST(score AS VARCHAR) IN ('nan', '-nan')),
 c AS ({CURRENT_PASSENGERS_SQL}),
 l AS (SELECT s.*, CAST(c.survived AS DOUBLE) AS label FROM s JOIN c USING (passenger_id) WHERE c.survived IN (0, 1)),
 g AS (SELECT run_id, day, score, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n

@@ -101,3 +101,11 @@ def assert_same_rows(df, con, sql: str):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+def same_frames(a, b) -> bool:
+    """Whether two DataFrames hold the same rows (as multisets), ignoring column order."""
+    cols = sorted(a.columns)
+    if sorted(b.columns) != cols:
+        return False
+    return rows_of_spark(a.select(cols)) == rows_of_spark(b.select(cols))

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, same_frames
 from tabml.operators.clean import GroupMeanFill, ModeFill
 from tabml.operators.features import QuantileCuts, fit_category_dictionary, index_categories
 from tabml.plans import features as FP
@@ -44,7 +44,7 @@ def test_decode_returns_every_seen_value(spark, sf001):
     prepared, _ = FP.fit_feature_state(spark, sf001)
     want = prepared.select("passenger_id", "sex", F.col("embarked_filled").alias("embarked"), F.col("mapped_title").alias("title"))
     got = decoded.select("passenger_id", "sex", "embarked", "title")
-    assert got.exceptAll(want).count() == 0
+    assert same_frames(got, want)
 
 
 def test_assembled_array_order_and_missing(spark, odd):
@@ -103,7 +103,7 @@ def test_keyed_split_is_repeatable_under_repartitioning(spark, sf001):
 
     a = keyed_split(current, "passenger_id").select("passenger_id", "split")
     b = keyed_split(current.repartition(7), "passenger_id").select("passenger_id", "split")
-    assert a.exceptAll(b).count() == 0 and a.count() == current.count()
+    assert same_frames(a, b) and a.count() == current.count()
 
 
 def test_random_split_is_complete_and_near_twenty_percent(spark, sf01):
@@ -122,8 +122,8 @@ def test_fitted_features_learn_from_training_rows_only(spark, sf001):
         "embarked", F.when(F.col("split") == "test", F.lit("X")).otherwise(F.col("embarked"))
     ).withColumn("age", F.when(F.col("split") == "test", F.lit(500.0)).otherwise(F.col("age")))
     other = FP.fit_on_training(poisoned.where(F.col("split") == "train"))
-    assert state.dictionary.exceptAll(other.dictionary).count() == 0
-    assert state.age_fill.means.exceptAll(other.age_fill.means).count() == 0
+    assert same_frames(state.dictionary, other.dictionary)
+    assert same_frames(state.age_fill.means, other.age_fill.means)
     assert frame.count() == titled.count()
 
 
@@ -169,7 +169,7 @@ def test_refresh_matches_rebuild_with_frozen_dictionary(spark, sf001, tmp_path):
     )
     want = FP.encode_features(prepared, spark.read.parquet(f"{out}/dictionary"))
     assert got.count() == want.count()
-    assert got.select(want.columns).exceptAll(want).count() == 0
+    assert same_frames(got.select(want.columns), want)
 
 
 def test_gender_baseline_small_answer(spark):

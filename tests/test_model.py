@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, same_frames
 from tabml.operators.training import grid_candidates
 from tabml.plans import features as FP
 from tabml.plans import model as MP
@@ -99,6 +99,6 @@ def test_submission_covers_every_new_passenger(spark, sf001):
     sub = MP.submission_trained_model(spark, sf001)
     ids = FP.current_new_passengers(spark, sf001).select("passenger_id")
     assert sub.count() == ids.count()
-    assert sub.select("passenger_id").exceptAll(ids).count() == 0
+    assert same_frames(sub.select("passenger_id"), ids)
     labelled = FP.current_passengers(spark, sf001).select("passenger_id")
     assert sub.join(labelled, "passenger_id").count() == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, same_frames
 from tabml.plans import passengers as P
 
 CASES = [
@@ -55,8 +55,7 @@ def test_upsert_is_order_free_and_idempotent(spark, odd, tmp_path):
     want = P.current_of(loads)
     cols = sorted(want.columns)
     for got in (a, b):
-        assert got.select(cols).exceptAll(want.select(cols)).count() == 0
-        assert want.select(cols).exceptAll(got.select(cols)).count() == 0
+        assert same_frames(got.select(cols), want.select(cols))
 
 
 def test_conflicts_report_changed_fields(spark, odd):

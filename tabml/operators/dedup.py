@@ -4,24 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """The row with the greatest ``order_col`` for each ``key``, all columns unchanged.
 
-    Written as one aggregate (``max_by`` of the whole row), so each task first keeps
-    only its own latest row per key and the shuffle carries at most one row per key
-    and task: a key loaded millions of times costs no more than a rare one. Rows that
-    tie on ``order_col`` must be identical copies for the result to be unique.
+    Written as ``row_number() = 1`` over (key, order desc), which Spark plans as a
+    partial ``WindowGroupLimit`` in every map task before the shuffle, so the shuffle
+    carries at most one row per key and task: a key loaded millions of times costs no
+    more than a rare one. Columns that later steps do not use are pruned from the
+    scan. Rows that tie on ``order_col`` must be identical copies for the result to be
+    unique.
     """
-    cols = df.columns
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col(order_col)).alias("__row"))
-        .select("__row.*")
-    )
+    w = Window.partitionBy(key).orderBy(F.col(order_col).desc())
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -83,7 +83,13 @@ FROM r, m, t, e
 
 @dataclass
 class ModelRun:
-    """One run of the model job; each stage is computed once and reused."""
+    """One run of the model job; each stage is computed once and reused.
+
+    The leakage-free feature table is written once under the work folder, so every
+    fit and evaluation starts from a short lineage instead of re-running the feature
+    job. The training vectors are cached while candidates are fitted; call
+    :meth:`close` to release them.
+    """
 
     spark: SparkSession
     root: str
@@ -91,7 +97,10 @@ class ModelRun:
 
     @cached_property
     def _frame_and_state(self):
-        return fitted_feature_frame(self.spark, self.root)
+        frame, state = fitted_feature_frame(self.spark, self.root)
+        path = new_output_dir(self.spark, "model_features")
+        frame.write.parquet(path)
+        return self.spark.read.parquet(path), state
 
     @property
     def frame(self) -> DataFrame:
@@ -103,9 +112,13 @@ class ModelRun:
 
     @cached_property
     def train(self) -> DataFrame:
-        # Cached: every candidate fit iterates over these vectors.
+        # Cached while fitting: every candidate fit iterates over these vectors.
         return training_vectors(self.frame).persist()
 
+    def close(self) -> None:
+        if "train" in self.__dict__:
+            self.__dict__.pop("train").unpersist()
+
     @cached_property
     def candidates(self) -> list[Candidate]:
         return candidates(self.spark, self.root)
@@ -138,12 +151,19 @@ class ModelRun:
         model.write().save(new_output_dir(self.spark, "tuned_model"))
         return model
 
+    def fitted(self) -> LogisticRegressionModel:
+        """Tune, refit the winner and release the cached training vectors."""
+        try:
+            return self.model
+        finally:
+            self.close()
+
     def test_rows(self) -> DataFrame:
         test = self.frame.where((F.col("split") == "test") & F.col("survived").isin(0, 1))
         return with_vector(test, FEATURE_COLUMNS).withColumn("label", F.col("survived").cast("double"))
 
     def predictions(self) -> DataFrame:
-        scored = margin_probability(self.model.transform(self.test_rows()))
+        scored = margin_probability(self.fitted().transform(self.test_rows()))
         return scored.select("passenger_id", "survived", "margin", "probability", "prediction")
 
 
@@ -157,42 +177,49 @@ def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
         max_iter=CONVERGED_MAX_ITER,
         tol=CONVERGED_TOL,
     )
-    model = lr.fit(run.train)
+    try:
+        model = lr.fit(run.train)
+    finally:
+        run.close()
     model.write().save(new_output_dir(spark, "logistic_model"))
     return spark.createDataFrame(coefficient_rows(model, FEATURE_COLUMNS), "term string, coefficient double")
 
 
 def tune_holdout(spark: SparkSession, root: str) -> DataFrame:
     run = ModelRun(spark, root)
-    result = run.holdout
-    run.model  # refit and save the winner
-    return result
+    run.fitted()  # tunes, then refits and saves the winner
+    return run.holdout
 
 
 def tune_crossval(spark: SparkSession, root: str) -> DataFrame:
     """Three-fold cross-validation over the grid, folds hashed from the passenger key."""
     run = ModelRun(spark, root)
-    train = run.train.withColumn("fold", salted_bucket("fold", "passenger_id", FOLDS))
-    per_fold = None
-    for fold in range(FOLDS):
-        models = fit_candidates(train.where(F.col("fold") != fold), run.candidates, "label", run.parallelism)
-        part = weighted_f1_by_candidate(models, train.where(F.col("fold") == fold), "label").withColumn(
-            "fold", F.lit(fold)
+    try:
+        train = run.train.withColumn("fold", salted_bucket("fold", "passenger_id", FOLDS))
+        per_fold = None
+        for fold in range(FOLDS):
+            models = fit_candidates(
+                train.where(F.col("fold") != fold), run.candidates, "label", run.parallelism
+            )
+            part = weighted_f1_by_candidate(models, train.where(F.col("fold") == fold), "label")
+            part = part.withColumn("fold", F.lit(fold))
+            per_fold = part if per_fold is None else per_fold.unionByName(part)
+        scores = (
+            per_fold.groupBy("candidate")
+            .agg(F.array_sort(F.collect_list(F.struct("fold", "weighted_f1"))).alias("__f"))
+            .select("candidate", F.transform("__f", lambda s: s["weighted_f1"]).alias("fold_f1"))
+            .withColumn("mean_f1", F.aggregate("fold_f1", F.lit(0.0), lambda a, x: a + x) / F.size("fold_f1"))
         )
-        per_fold = part if per_fold is None else per_fold.unionByName(part)
-    scores = per_fold.groupBy("candidate").agg(
-        F.array_sort(F.collect_list(F.struct("fold", "weighted_f1"))).alias("__f")
-    ).select(
-        "candidate",
-        F.transform("__f", lambda s: s["weighted_f1"]).alias("fold_f1"),
-    ).withColumn(
-        "mean_f1", F.aggregate("fold_f1", F.lit(0.0), lambda a, x: a + x) / F.size("fold_f1")
-    )
-    table = mark_best(candidates_frame(spark, run.candidates).join(scores, "candidate", "left"), "mean_f1")
-    best_number = table.where("is_best").select("candidate").first()["candidate"]
-    best = next(c for c in run.candidates if c.number == best_number)
-    logistic(label="label", **best.params).fit(run.train).write().save(new_output_dir(spark, "crossval_model"))
-    return table.orderBy("candidate")
+        table = mark_best(candidates_frame(spark, run.candidates).join(scores, "candidate", "left"), "mean_f1")
+        # Sixteen result rows: kept on the driver so the fits are not repeated.
+        table = spark.createDataFrame(table.orderBy("candidate").collect(), table.schema)
+        best_number = table.where("is_best").select("candidate").first()["candidate"]
+        best = next(c for c in run.candidates if c.number == best_number)
+        model = logistic(label="label", **best.params).fit(run.train)
+    finally:
+        run.close()
+    model.write().save(new_output_dir(spark, "crossval_model"))
+    return table
 
 
 def train_tune_evaluate(spark: SparkSession, root: str) -> DataFrame:
@@ -238,7 +265,7 @@ def submission_trained_model(spark: SparkSession, root: str) -> DataFrame:
     new = with_titles(current_new_passengers(spark, root), read_table(spark, root, "title_map"))
     features = run.state.apply(new, with_label=False)
     vec = with_vector(features, FEATURE_COLUMNS)
-    scored = margin_probability(run.model.transform(vec)).select(
+    scored = margin_probability(run.fitted().transform(vec)).select(
         "passenger_id", F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("survived")
     )
     result = features.select("passenger_id").join(scored, "passenger_id", "left")
@@ -256,9 +283,11 @@ def reproduce_model_runs(spark: SparkSession, root: str) -> DataFrame:
     differ. The fits are distributed jobs launched from a small thread pool.
     """
     runs = read_table(spark, root, "model_runs").collect()
-    features = with_vector(feature_frame(spark, root), FEATURE_COLUMNS).withColumn(
+    path = new_output_dir(spark, "reproduce_features")
+    with_vector(feature_frame(spark, root), FEATURE_COLUMNS).withColumn(
         "label", F.col("survived").cast("double")
-    ).persist()
+    ).write.parquet(path)
+    features = spark.read.parquet(path)
     scores = read_table(spark, root, "scores").where(F.col("score").isNotNull() & ~F.isnan("score")).dropDuplicates(
         ["run_id", "passenger_id"]
     )

@@ -76,18 +76,22 @@ def index_categories(
     the value: adaptive execution broadcasts the dictionary when its measured size
     is small and falls back to a shuffle join otherwise.
     """
-    out = df
+    # Entries per dictionary, as one row with a column per dictionary (a proven bound).
+    sizes = dictionary.agg(
+        *[
+            F.count_if(F.col("column_name") == name).cast("double").alias(f"__size_{target}")
+            for name, (_, target) in columns.items()
+        ]
+    )
+    out = df.crossJoin(F.broadcast(sizes))
     for name, (source, target) in columns.items():
-        entries = dictionary.where(F.col("column_name") == name)
-        size = entries.agg(F.count(F.lit(1)).cast("double").alias(f"__size_{target}"))
-        lookup = entries.select(
+        lookup = dictionary.where(F.col("column_name") == name).select(
             F.col("value").alias(f"__value_{target}"), F.col("index").alias(f"__index_{target}")
         )
         src = F.col(source) if isinstance(source, str) else source
         out = (
             out.withColumn(f"__key_{target}", src.cast("string"))
             .join(lookup, F.col(f"__key_{target}") == F.col(f"__value_{target}"), "left")
-            .crossJoin(F.broadcast(size))
             .withColumn(target, F.coalesce(F.col(f"__index_{target}"), F.col(f"__size_{target}")))
             .drop(f"__key_{target}", f"__value_{target}", f"__index_{target}", f"__size_{target}")
         )

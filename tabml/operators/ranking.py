@@ -25,10 +25,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.functions import safe_divide
+from tabml.session import work_dir
 
 DEFAULT_BUCKETS = 64
 
 
+def with_count_at_most(df: DataFrame, bounds: str, value: Column, size: int, out: str) -> DataFrame:
+    """Add ``out`` = number of elements of the ascending array ``bounds`` (``size``
+    long) that are <= ``value``, by binary search: log2(size) steps of one array
+    lookup and one comparison each, instead of comparing against every bound."""
+    df = df.withColumn(out, F.lit(0))
+    step = 1 << max(size.bit_length() - 1, 0)
+    while step >= 1:
+        candidate = F.col(out) + F.lit(step)
+        df = df.withColumn(
+            out,
+            F.when(F.get(F.col(bounds), candidate - 1) <= value, candidate).otherwise(F.col(out)),
+        )
+        step >>= 1
+    return df
+
+
 def score_label_counts(
     df: DataFrame, group_cols: Sequence[str] = (), score: str = "score", label: str = "label"
 ) -> DataFrame:
@@ -59,15 +76,17 @@ def cumulative_counts(
     ``next_p`` and ``next_n`` (counts of the next lower score, NULL for the lowest),
     ``is_first`` (highest score) and ``is_last`` (lowest score).
     """
-    c, g = _with_group(counts, group_cols)
+    # The counts are read three times (range bounds, range totals, running sums), so
+    # they are checkpointed once instead of recomputing their whole input each time.
+    work_dir(counts.sparkSession)
+    c, g = _with_group(counts.checkpoint(eager=True), group_cols)
     s = F.col(score)
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         bounds = c.groupBy(*g).agg(F.percentile_approx(s, probs, accuracy).alias("__bounds"))
         # bucket 0 holds the highest scores; equal scores share a bucket.
-        c = c.join(bounds, g, "left").withColumn(
-            "__bucket", F.size(F.filter(F.col("__bounds"), lambda b: b > s))
-        ).drop("__bounds")
+        c = with_count_at_most(c.join(bounds, g, "left"), "__bounds", s, len(probs), "__le")
+        c = c.withColumn("__bucket", F.lit(len(probs)) - F.col("__le")).drop("__bounds", "__le")
     else:
         c = c.withColumn("__bucket", F.lit(0))
 
@@ -226,7 +245,7 @@ def approx_auc_binned(
     score: str = "score",
     label: str = "label",
     max_thresholds: int = 1000,
-    accuracy: int = 100000,
+    accuracy: int = 10000,
 ) -> DataFrame:
     """Approximate ROC area from at most ``max_thresholds`` score thresholds per group.
 
@@ -236,14 +255,15 @@ def approx_auc_binned(
     ``max_thresholds`` rows per group. Groups with a single class are left out.
     Returns ``auc_approx, thresholds``.
     """
-    c, g = _with_group(df, group_cols)
+    work_dir(df.sparkSession)
+    c, g = _with_group(df.select(*group_cols, score, label).checkpoint(eager=True), group_cols)
     probs = [i / max_thresholds for i in range(1, max_thresholds)]
     bounds = c.groupBy(*g).agg(F.percentile_approx(F.col(score), probs, accuracy).alias("__bounds"))
     s = F.col(score)
     y = F.col(label).cast("double")
     binned = (
-        c.join(bounds, g, "left")
-        .withColumn("__bin", F.size(F.filter(F.col("__bounds"), lambda b: b > s)))
+        with_count_at_most(c.join(bounds, g, "left"), "__bounds", s, len(probs), "__le")
+        .withColumn("__bin", F.lit(len(probs)) - F.col("__le"))
         .groupBy(*g, "__bin")
         .agg(F.count_if(y == 1).alias("p"), F.count_if(y == 0).alias("n"))
     )

@@ -116,19 +116,36 @@ class FeatureState:
 
 
 def fit_feature_state(spark: SparkSession, root: str) -> tuple[DataFrame, FeatureState]:
-    """Prepared current passengers (titles, constant fills) and the fitted dictionaries."""
+    """Prepared current passengers (titles, constant fills) and the fitted dictionaries.
+
+    The dictionaries are written under the work folder and read back, so every later
+    lookup reads a small table instead of re-running the passenger merge.
+    """
     titled = titled_current(spark, root)
     age_defaults = read_table(spark, root, "age_defaults")
     prepared = with_filled_embarked_constant(with_constant_age_fill(titled, age_defaults))
-    return prepared, FeatureState(fit_dictionary(prepared), age_defaults)
+    path = new_output_dir(spark, "category_dictionary")
+    fit_dictionary(prepared).write.parquet(path)
+    return prepared, FeatureState(spark.read.parquet(path), age_defaults)
 
 
 def feature_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The ten features of every current passenger (no table is written)."""
+    """The ten features of every current passenger (a plan; no feature table is written)."""
     prepared, state = fit_feature_state(spark, root)
     return encode_features(prepared, state.dictionary)
 
 
+def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The ten features of every current passenger, written once and read back.
+
+    Jobs that read the features several times (scoring, metrics, curves) start from
+    this short lineage rather than from the whole feature plan.
+    """
+    path = new_output_dir(spark, "feature_table")
+    feature_frame(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_passenger_frame(spark: SparkSession, root: str) -> DataFrame:
     """The ten features of every current unlabelled passenger, encoded with the
     dictionaries learned from the labelled passengers."""
@@ -149,10 +166,8 @@ def fixed_scores(features: DataFrame) -> DataFrame:
 
 def category_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Learn and persist the category dictionaries; return them as a table."""
-    prepared, state = fit_feature_state(spark, root)
-    path = new_output_dir(spark, "category_dictionary")
-    state.dictionary.write.parquet(path)
-    return spark.read.parquet(path)
+    _, state = fit_feature_state(spark, root)
+    return state.dictionary
 
 
 DICTIONARY_INPUT_SQL = f"""
@@ -466,7 +481,7 @@ def prepare_features_fitted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_fixed_model(spark: SparkSession, root: str) -> DataFrame:
-    return fixed_scores(feature_frame(spark, root)).select(
+    return fixed_scores(feature_table(spark, root)).select(
         "passenger_id", "survived", "margin", "probability", "prediction"
     )
 
@@ -480,7 +495,7 @@ def positive_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout_scored(spark: SparkSession, root: str) -> DataFrame:
     """Fixed-model scores of labelled test passengers with a margin."""
-    scored = keyed_split(fixed_scores(feature_frame(spark, root)), "passenger_id", SPLIT_SEED)
+    scored = keyed_split(fixed_scores(feature_table(spark, root)), "passenger_id", SPLIT_SEED)
     return scored.where(
         (F.col("split") == "test") & F.col("survived").isin(0, 1) & F.col("margin").isNotNull()
     ).withColumn("label", F.col("survived").cast("double"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions import TITLE_PATTERN, extract_title, is_missing, known
+from tabml.functions import extract_title, is_missing, known
 from tabml.operators.clean import (
     GroupMeanFill,
     ModeFill,

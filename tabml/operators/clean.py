@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 from tabml.functions import extract_title, known
 
 
+def extract_pattern(df: DataFrame, col: str, pattern: str, out: str, group: int = 1) -> DataFrame:
+    """Add ``out``: the given group of the first match of ``pattern`` in ``col``
+    ('' when nothing matches, NULL when ``col`` is NULL)."""
+    return df.withColumn(out, F.regexp_extract(F.col(col), pattern, group))
+
+
 def add_title(df: DataFrame, name_col: str = "name", out: str = "title") -> DataFrame:
     """Add the title extracted from ``name_col`` (see :func:`tabml.functions.extract_title`)."""
     return df.withColumn(out, extract_title(name_col))
@@ -76,6 +82,20 @@ def fill_by_key_constants(
     )
 
 
+def fill_by_group(df: DataFrame, col: str, key: str, values: Mapping[str, float], out: str | None = None) -> DataFrame:
+    """Fill missing ``col`` (NULL or NaN) with a constant chosen by the value of ``key``.
+
+    One expression, ``coalesce(col, CASE key WHEN ... END)``; keys without a constant
+    stay missing (a NaN becomes NULL).
+    """
+    choice = None
+    for k, v in values.items():
+        choice = (F.when(F.col(key) == k, F.lit(float(v))) if choice is None
+                  else choice.when(F.col(key) == k, F.lit(float(v))))
+    fill = choice if choice is not None else F.lit(None).cast("double")
+    return df.withColumn(out or col, F.coalesce(known(col), fill))
+
+
 def fill_constant(df: DataFrame, values: Mapping[str, object], out: Mapping[str, str] | None = None) -> DataFrame:
     """Fill NULL cells per column with a constant (NaN too for floating columns).
 

@@ -102,3 +102,19 @@ def test_submission_covers_every_new_passenger(spark, sf001):
     assert same_frames(sub.select("passenger_id"), ids)
     labelled = FP.current_passengers(spark, sf001).select("passenger_id")
     assert sub.join(labelled, "passenger_id").count() == 0
+
+
+def test_single_pass_candidate_scoring_matches_model_transform(spark, sf001):
+    from tabml.operators.metrics import confusion_counts, weighted_f1_expr
+    from tabml.operators.training import fit_candidates, weighted_f1_by_candidate
+
+    run = MP.ModelRun(spark, sf001)
+    try:
+        models = fit_candidates(run.train, run.candidates[:3], "label", 3)
+        mine = {r.candidate: r.weighted_f1 for r in weighted_f1_by_candidate(models, run.train).collect()}
+        for number, model in models.items():
+            pred = model.transform(run.train)
+            ref = confusion_counts(pred, [], "label", "prediction").select(weighted_f1_expr().alias("f")).first().f
+            assert mine[number] == pytest.approx(ref, abs=1e-12)
+    finally:
+        run.close()

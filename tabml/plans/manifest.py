@@ -1,10 +1,13 @@
 """Manifest ingest jobs: typed passenger loads, quarantine and per-file audit.
 
-:func:`ingest` is the restartable batch job. It skips files already recorded as
-processed, writes parsed rows and rejected lines partitioned by file with dynamic
-partition overwrite (so re-running a file replaces its rows instead of adding
-copies), and records the processed files last. A crash between the steps therefore
-never duplicates rows: the next run redoes the unrecorded files and overwrites them.
+:func:`ingest` is the restartable batch job. Each batch of files writes its parsed
+rows and rejected lines into its own ``batch=<key>`` folders, and only then records
+its files under ``processed_files/batch=<key>``; that record is the batch's commit.
+Readers keep only committed batches, so a batch that crashed half-way is invisible
+and its files are simply taken again by the next run. A batch replayed under the
+same key overwrites its own folders, and files already committed by another batch
+are skipped, so a file delivered twice is ingested once. The number of folders grows
+with the number of batches, not with the number of files.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabml.session import new_output_dir
 from tabml.sources.manifest import (
@@ -33,38 +37,75 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _overwrite_by_file(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(path)
-    )
+def _committed(spark: SparkSession, out: str) -> DataFrame | None:
+    """(batch, file_name) of every committed batch, or None before the first commit."""
+    path = os.path.join(out, "processed_files")
+    if not _exists(spark, path):
+        return None
+    return spark.read.parquet(path)
 
 
-def write_batch(spark: SparkSession, lines: DataFrame, out: str) -> None:
-    """Parse one batch of manifest lines (whole files) and write its results idempotently."""
-    classified = classify_lines(lines).persist()
-    _overwrite_by_file(parsed_rows(classified), os.path.join(out, "passenger_loads"))
-    _overwrite_by_file(rejected_lines(classified), os.path.join(out, "quarantine"))
-    classified.select("file_name").distinct().write.mode("append").parquet(os.path.join(out, "processed_files"))
-    classified.unpersist()
+def unprocessed(spark: SparkSession, lines: DataFrame, out: str, batch_key: str | None = None) -> DataFrame:
+    """Lines of files not committed by another batch (a replay of ``batch_key`` keeps its own)."""
+    done = _committed(spark, out)
+    if done is None:
+        return lines
+    if batch_key is not None:
+        done = done.where(F.col("batch") != batch_key)
+    return lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
+
+
+def batch_key_of(lines: DataFrame) -> str:
+    """A key determined by the set of files in ``lines``: the sum of their 64-bit
+    hashes, computed by one small aggregate (no file list reaches the driver)."""
+    total = (
+        lines.select("file_name").distinct()
+        .agg(F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("k"), F.count(F.lit(1)).alias("n"))
+        .first()
+    )
+    return f"f{total['n']}h{total['k'] if total['k'] is not None else 0}".replace("-", "m")
 
 
-def ingest(spark: SparkSession, lines: DataFrame, out: str) -> None:
-    """Ingest the files of ``lines`` not yet recorded under ``out``."""
-    processed = os.path.join(out, "processed_files")
-    if _exists(spark, processed):
-        lines = lines.join(spark.read.parquet(processed), "file_name", "left_anti")
-    write_batch(spark, lines, out)
+def write_batch(spark: SparkSession, lines: DataFrame, out: str, batch_key: str) -> None:
+    """Parse one batch of manifest lines (whole files) and commit it under ``batch_key``."""
+    classified = classify_lines(lines).persist()
+    try:
+        part = f"batch={batch_key}"
+        parsed_rows(classified).write.mode("overwrite").parquet(os.path.join(out, "passenger_loads", part))
+        rejected_lines(classified).write.mode("overwrite").parquet(os.path.join(out, "quarantine", part))
+        classified.select("file_name").distinct().write.mode("overwrite").parquet(
+            os.path.join(out, "processed_files", part)
+        )
+    finally:
+        classified.unpersist()
+
+
+def ingest(spark: SparkSession, lines: DataFrame, out: str) -> str | None:
+    """Ingest the files of ``lines`` not yet committed under ``out``; return the batch key."""
+    todo = unprocessed(spark, lines, out)
+    if todo.isEmpty():
+        return None
+    key = batch_key_of(todo)
+    write_batch(spark, todo, out, key)
+    return key
+
+
+def _committed_only(spark: SparkSession, out: str, table: str) -> DataFrame:
+    rows = spark.read.parquet(os.path.join(out, table))
+    done = _committed(spark, out)
+    if done is None:
+        return rows.limit(0)
+    return rows.join(done.select("batch").distinct(), "batch", "left_semi")
 
 
 def read_loads(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "passenger_loads")).select(*OUTPUT_COLUMNS)
+    """Parsed passenger rows of every committed batch."""
+    return _committed_only(spark, out, "passenger_loads").select(*OUTPUT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "quarantine")).select(*REJECT_COLUMNS)
+    """Rejected lines of every committed batch."""
+    return _committed_only(spark, out, "quarantine").select(*REJECT_COLUMNS)
 
 
 def ingest_manifest_files(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ from tabml.operators.metrics import confusion_counts
 from tabml.operators.profile import missing_long, missing_wide
 from tabml.operators.ranking import area_summary, cumulative_counts
 from tabml.plans.features import FEATURE_COLUMNS, fixed_scores, index_outputs, with_filled_embarked_constant
-from tabml.plans.manifest import write_batch
+from tabml.plans.manifest import unprocessed, write_batch
 from tabml.plans.passengers import with_constant_age_fill, with_titles
 
 
@@ -68,14 +68,19 @@ def run_manifest_ingest(
 ) -> StreamingQuery:
     """Parse manifest lines as they arrive; append rows and rejects idempotently.
 
-    Each micro-batch holds whole files (a file's lines land together). Parsed rows and
-    rejected lines are written partitioned by file with dynamic overwrite, so a file
-    delivered twice, or a batch replayed after a restart, rewrites the same rows.
+    Each micro-batch holds whole files (a file's lines land together) and is committed
+    under its batch id (see :mod:`tabml.plans.manifest`): a batch replayed after a
+    restart overwrites its own output, and a file already committed by an earlier
+    batch, such as a second delivery, is skipped.
     """
     lines = _source(spark, source, schema, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.sparkSession, batch, out)
+        session = batch.sparkSession
+        key = f"s{batch_id}"
+        todo = unprocessed(session, batch, out, key)
+        if not todo.isEmpty():
+            write_batch(session, todo, out, key)
 
     return _run(lines.writeStream.foreachBatch(handle), checkpoint, once)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import duckdb
 
@@ -89,11 +90,22 @@ def test_table_matches_reference(spark, any_root):
 def test_ingest_skips_processed_files_and_is_idempotent(spark, tmp_path):
     out = str(tmp_path / "ingest")
     first = [l for l in LINES if l[0] == "a.csv"]
-    M.ingest(spark, _frame(spark, first), out)
+    key_a = M.ingest(spark, _frame(spark, first), out)
     M.ingest(spark, _frame(spark, LINES), out)  # a.csv is skipped, b is added
-    M.write_batch(spark, _frame(spark, first), out)  # a replayed batch overwrites
+    assert M.ingest(spark, _frame(spark, LINES), out) is None  # nothing left to do
+    M.write_batch(spark, _frame(spark, first), out, key_a)  # a replayed batch overwrites
     loads = M.read_loads(spark, out)
     keys = [(r.file_name, r.line_no) for r in loads.collect()]
     assert len(keys) == len(set(keys))
     ref = classify(LINES)
     assert set(keys) == {k for k, v in ref.items() if v[0] == "data"}
+
+
+def test_uncommitted_batch_is_invisible(spark, tmp_path):
+    out = str(tmp_path / "ingest")
+    classified = classify_lines(_frame(spark, LINES))
+    # A batch that wrote its rows but crashed before committing.
+    parsed_rows(classified).write.parquet(os.path.join(out, "passenger_loads", "batch=crashed"))
+    M.ingest(spark, _frame(spark, LINES), out)
+    keys = [(r.file_name, r.line_no) for r in M.read_loads(spark, out).collect()]
+    assert len(keys) == len(set(keys)) == len(parsed_rows(classified).collect())

@@ -19,6 +19,7 @@ is exact because equal scores always fall in the same bucket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +28,11 @@ from pyspark.sql import functions as F
 from tabml.functions import safe_divide
 from tabml.session import work_dir
 
+# Score ranges per group for the running sums: at least DEFAULT_BUCKETS, more when a
+# group is large, so that no range holds much more than ROWS_PER_BUCKET distinct scores.
 DEFAULT_BUCKETS = 64
+MAX_BUCKETS = 8192
+ROWS_PER_BUCKET = 2_000_000
 
 
 def with_count_at_most(df: DataFrame, bounds: str, value: Column, size: int, out: str) -> DataFrame:
@@ -62,11 +67,20 @@ def _with_group(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, li
     return df.withColumn("__all", F.lit(0)), ["__all"]
 
 
+def buckets_for(counts: DataFrame, group_cols: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Number of score ranges so that the largest group's ranges hold about
+    ``rows_per_bucket`` distinct scores each (at least ``DEFAULT_BUCKETS``, at most
+    ``MAX_BUCKETS``). One small aggregate; only a single number reaches the driver."""
+    sizes = counts.groupBy(*group_cols).count() if group_cols else counts.select(F.count(F.lit(1)).alias("count"))
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, math.ceil(largest / rows_per_bucket))))
+
+
 def cumulative_counts(
     counts: DataFrame,
     group_cols: Sequence[str] = (),
     score: str = "score",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     accuracy: int = 10000,
 ) -> DataFrame:
     """Running counts over distinct scores in descending order, per group.
@@ -80,6 +94,9 @@ def cumulative_counts(
     # they are checkpointed once instead of recomputing their whole input each time.
     work_dir(counts.sparkSession)
     c, g = _with_group(counts.checkpoint(eager=True), group_cols)
+    if buckets is None:
+        buckets = buckets_for(c, g)
+    accuracy = max(accuracy, 10 * buckets)
     s = F.col(score)
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
@@ -218,7 +235,7 @@ def binary_metrics(
     group_cols: Sequence[str] = (),
     score: str = "score",
     label: str = "label",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact ROC and precision-recall areas with class counts, per group."""
     counts = score_label_counts(df, group_cols, score, label)
@@ -231,7 +248,7 @@ def roc_curve(
     score: str = "score",
     label: str = "label",
     drop_intermediate: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact ROC curve per group (see :func:`roc_points`)."""
     counts = score_label_counts(df, group_cols, score, label)

@@ -43,7 +43,7 @@ from tabml.plans.passengers import (
     with_constant_age_fill,
     with_titles,
 )
-from tabml.session import new_output_dir
+from tabml.session import new_output_dir, work_dir
 from tabml.sources.tables import read_table, write_csv
 
 FEATURE_COLUMNS = (
@@ -448,29 +448,53 @@ def fit_on_training(train_titled: DataFrame) -> FittedFeatureState:
     return FittedFeatureState(age_fill, embarked_fill, fit_dictionary(filled))
 
 
+def save_state(spark: SparkSession, state: FittedFeatureState, out: str) -> FittedFeatureState:
+    """Write the learned fills and dictionaries under ``out`` and return the same state
+    reading from those tables, so applying it never re-runs the fitting."""
+    state.age_fill.means.write.parquet(f"{out}/age_means")
+    state.age_fill.overall.write.parquet(f"{out}/age_overall")
+    state.embarked_fill.mode.write.parquet(f"{out}/embarked_mode")
+    state.dictionary.write.parquet(f"{out}/dictionary")
+    return FittedFeatureState(
+        GroupMeanFill(
+            state.age_fill.keys,
+            state.age_fill.col,
+            spark.read.parquet(f"{out}/age_means"),
+            spark.read.parquet(f"{out}/age_overall"),
+        ),
+        ModeFill(state.embarked_fill.col, spark.read.parquet(f"{out}/embarked_mode")),
+        spark.read.parquet(f"{out}/dictionary"),
+    )
+
+
 def split_titled(spark: SparkSession, root: str) -> DataFrame:
     return keyed_split(titled_current(spark, root), "passenger_id", SPLIT_SEED)
 
 
-def fitted_feature_frame(spark: SparkSession, root: str) -> tuple[DataFrame, FittedFeatureState]:
-    """Features of every current passenger with ``split``, learned on training rows."""
-    titled = split_titled(spark, root)
-    state = fit_on_training(titled.where(F.col("split") == "train"))
+def fitted_feature_frame(
+    spark: SparkSession, root: str, out: str | None = None
+) -> tuple[DataFrame, FittedFeatureState]:
+    """Features of every current passenger with ``split``, learned on training rows.
+
+    The split passengers are checkpointed once, since every fit and the final encoding
+    read them; the learned state is saved under ``out`` (a fresh folder by default).
+    """
+    out = out or new_output_dir(spark, "fitted_state")
+    work_dir(spark)
+    titled = split_titled(spark, root).checkpoint(eager=True)
+    state = save_state(spark, fit_on_training(titled.where(F.col("split") == "train")), out)
     prepared = state.age_fill.transform(titled, out="age_filled")
     prepared = state.embarked_fill.transform(prepared, out="embarked_filled")
-    out = derive_family_features(prepared)
-    out = index_categories(out, state.dictionary, index_outputs()).withColumn("fare", known("fare"))
-    return out.select("passenger_id", "split", "survived", *FEATURE_COLUMNS), state
+    frame = derive_family_features(prepared)
+    frame = index_categories(frame, state.dictionary, index_outputs()).withColumn("fare", known("fare"))
+    return frame.select("passenger_id", "split", "survived", *FEATURE_COLUMNS), state
 
 
 def prepare_features_fitted(spark: SparkSession, root: str) -> DataFrame:
     """Leakage-free feature job: persists the learned fills and dictionaries and writes
     the train and test feature tables (one table partitioned by split)."""
     out = new_output_dir(spark, "fitted_features")
-    frame, state = fitted_feature_frame(spark, root)
-    state.age_fill.table().write.parquet(f"{out}/age_means")
-    state.embarked_fill.mode.write.parquet(f"{out}/embarked_mode")
-    state.dictionary.write.parquet(f"{out}/dictionary")
+    frame, _ = fitted_feature_frame(spark, root, out)
     frame.write.partitionBy("split").parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features").select(
         "passenger_id", "split", "survived", *FEATURE_COLUMNS

@@ -175,14 +175,11 @@ def validate_rows(df: DataFrame) -> DataFrame:
 
 
 def validate_passenger_rows(spark: SparkSession, root: str) -> DataFrame:
-    return validate_rows(current_passengers(spark, root))
-
-
-def write_violations(spark: SparkSession, root: str) -> str:
-    """Write the rule violations to a data-quality table and return its path."""
+    """Write the rule violations of the current passengers to a data-quality table and
+    return it; the passenger tables are only read."""
     path = new_output_dir(spark, "passenger_violations")
-    validate_passenger_rows(spark, root).write.parquet(path)
-    return path
+    validate_rows(current_passengers(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def passenger_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -373,9 +370,19 @@ def fit_age_group_means(df: DataFrame) -> GroupMeanFill:
 
 
 def fill_age_by_group_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Fill ages from the rounded group means, keeping the fitted means as a table."""
     titled = titled_current(spark, root)
     fill = fit_age_group_means(titled)
-    return fill.transform(titled, out="age_filled").select("passenger_id", "mapped_title", "age_filled")
+    path = new_output_dir(spark, "age_group_means")
+    fill.table().write.parquet(path)
+    means = spark.read.parquet(path)
+    saved = GroupMeanFill(
+        fill.keys,
+        fill.col,
+        means.where(~F.col("is_overall")).select("mapped_title", F.col("mean").alias("__mean")),
+        means.where(F.col("is_overall")).select(F.col("mean").alias("__overall")),
+    )
+    return saved.transform(titled, out="age_filled").select("passenger_id", "mapped_title", "age_filled")
 
 
 FILL_AGE_BY_GROUP_MEAN_SQL = f"""
@@ -402,8 +409,11 @@ SELECT passenger_id, coalesce(embarked, 'S') AS embarked_filled FROM ({CURRENT_P
 
 
 def fill_embarked_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Fill ports with the most frequent port, keeping the fitted mode as a table."""
     cur = current_passengers(spark, root)
-    fill = ModeFill.fit(cur, "embarked")
+    path = new_output_dir(spark, "embarked_mode")
+    ModeFill.fit(cur, "embarked").mode.write.parquet(path)
+    fill = ModeFill("embarked", spark.read.parquet(path))
     return fill.transform(cur, out="embarked_filled").select("passenger_id", "embarked_filled")
 
 

@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions import salted_bucket
+from tabml.functions import salted_bucket, sigmoid
 from tabml.operators.metrics import classification_summary
 from tabml.operators.ranking import binary_metrics, roc_curve
 from tabml.operators.split import keyed_split
@@ -27,6 +27,7 @@ from tabml.operators.training import (
     fit_candidates,
     grid_candidates,
     logistic,
+    margin_expr,
     margin_probability,
     mark_best,
     weighted_f1_by_candidate,
@@ -309,12 +310,12 @@ def reproduce_model_runs(spark: SparkSession, root: str) -> DataFrame:
 
     with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
         fitted = list(pool.map(refit, runs))
-    refits = None
-    for run_id, model in fitted:
-        part = margin_probability(model.transform(features)).select(
-            F.lit(run_id).cast("bigint").alias("run_id"), "passenger_id", F.col("probability").alias("refit_score")
-        )
-        refits = part if refits is None else refits.unionByName(part)
+    # Every refit model scores every passenger in a single pass over the features.
+    entries = [
+        F.struct(F.lit(run_id).cast("bigint").alias("run_id"), sigmoid(margin_expr(model)).alias("refit_score"))
+        for run_id, model in fitted
+    ]
+    refits = features.select("passenger_id", F.inline(F.array(*entries)))
     parts = scores.select("run_id", "passenger_id", "score").join(refits, ["run_id", "passenger_id"], "left")
     diff = F.abs(F.col("score") - F.col("refit_score"))
     stats = parts.groupBy("run_id").agg(

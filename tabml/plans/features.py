@@ -299,9 +299,9 @@ def build_feature_table(spark: SparkSession, loads: DataFrame, root: str, out: s
     )
     dictionary = fit_dictionary(prepared)
     dictionary.write.parquet(f"{out}/dictionary")
-    current.repartition("bucket").write.partitionBy("bucket").parquet(f"{out}/current")
+    current.write.partitionBy("bucket").parquet(f"{out}/current")
     features = encode_features(prepared, spark.read.parquet(f"{out}/dictionary"))
-    features.withColumn("bucket", _bucket()).repartition("bucket").write.partitionBy("bucket").parquet(
+    features.withColumn("bucket", _bucket()).write.partitionBy("bucket").parquet(
         f"{out}/features"
     )
 
@@ -330,8 +330,8 @@ def refresh_features(spark: SparkSession, load: DataFrame, root: str, out: str,
         .join(ids, "passenger_id", "left_anti")
     )
     stage = f"{out}/staging/{step}"
-    merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{stage}/current")
-    kept.unionByName(fresh).repartition("bucket").write.partitionBy("bucket").parquet(f"{stage}/features")
+    merged.write.partitionBy("bucket").parquet(f"{stage}/current")
+    kept.unionByName(fresh).write.partitionBy("bucket").parquet(f"{stage}/features")
     for name in ("current", "features"):
         spark.read.parquet(f"{stage}/{name}").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"

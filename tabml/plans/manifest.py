@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.session import new_output_dir
+from tabml.session import new_output_dir, path_exists
 from tabml.sources.manifest import (
     OUTPUT_COLUMNS,
     classify_lines,
@@ -30,17 +30,10 @@ from tabml.sources.tables import read_table
 REJECT_COLUMNS = ("file_name", "line_no", "line", "loaded_at", "reason")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def _committed(spark: SparkSession, out: str) -> DataFrame | None:
     """(batch, file_name) of every committed batch, or None before the first commit."""
     path = os.path.join(out, "processed_files")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path)
 

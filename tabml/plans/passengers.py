@@ -20,12 +20,12 @@ from tabml.operators.clean import (
     normalize_titles,
 )
 from tabml.operators.columns import head
-from tabml.operators.dedup import latest_per_key, upsert_latest
+from tabml.operators.dedup import latest_per_key
 from tabml.operators.features import derive_family_features
 from tabml.operators.profile import missing_counts as profile_missing
 from tabml.operators.profile import sparse_columns as profile_sparse
 from tabml.operators.profile import value_counts
-from tabml.session import new_output_dir
+from tabml.session import new_output_dir, path_exists
 from tabml.sources.tables import read_table
 
 PASSENGER_COLUMNS = (
@@ -90,24 +90,53 @@ def titled_current(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- merging and checks
 
 
-def merge_passenger_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the passenger loads into a fresh current table and return that table.
+# Hash buckets of the current passenger table: an upsert rewrites only the buckets
+# its load touches.
+CURRENT_BUCKETS = 64
+
+
+def passenger_bucket() -> Column:
+    return F.pmod(F.xxhash64("passenger_id"), F.lit(CURRENT_BUCKETS)).cast("int")
 
-    The table is written under the work folder; :func:`apply_load` applies further
-    loads to it as upserts.
+
+def upsert_current(spark: SparkSession, table: str, load: DataFrame, stage: str) -> None:
+    """Upsert one load of passenger records into the current table at ``table``.
+
+    The table is partitioned by a hash bucket of ``passenger_id``. Only the buckets the
+    load touches are read, merged with the load (latest version per passenger) and
+    staged under ``stage``; dynamic partition overwrite then swaps them in, leaving
+    every other bucket untouched. Merging is order-free and idempotent, so loads may
+    come in any order and a replayed load changes nothing.
     """
-    current = upsert_latest(None, passengers(spark, root), "passenger_id", "loaded_at")
-    path = new_output_dir(spark, "current_passengers")
-    current.write.parquet(path)
-    return spark.read.parquet(path)
+    load = load.select(*PASSENGER_COLUMNS).withColumn("bucket", passenger_bucket())
+    if not path_exists(spark, table):
+        current_of(load).write.partitionBy("bucket").parquet(table)
+        return
+    touched = load.select("bucket").distinct()
+    old = spark.read.parquet(table).join(touched, "bucket", "left_semi").select(*PASSENGER_COLUMNS, "bucket")
+    current_of(old.unionByName(load)).write.partitionBy("bucket").parquet(stage)
+    (
+        spark.read.parquet(stage)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table)
+    )
+
 
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).select(*PASSENGER_COLUMNS)
 
-def apply_load(spark: SparkSession, current_path: str | None, load: DataFrame, out_path: str) -> DataFrame:
-    """Apply one load to the current table at ``current_path`` and write the new
-    version to ``out_path``. A replayed load leaves the table unchanged."""
-    current = spark.read.parquet(current_path) if current_path else None
-    upsert_latest(current, load.select(*PASSENGER_COLUMNS), "passenger_id", "loaded_at").write.parquet(out_path)
-    return spark.read.parquet(out_path)
+
+def merge_passenger_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the passenger loads into a fresh current table and return that table.
+
+    The table is written under the work folder; :func:`upsert_current` applies
+    further loads to it.
+    """
+    table = new_output_dir(spark, "current_passengers")
+    upsert_current(spark, table, passengers(spark, root), new_output_dir(spark, "current_stage"))
+    return read_current(spark, table)
 
 
 MERGE_PASSENGER_LOADS_SQL = CURRENT_PASSENGERS_SQL

@@ -54,3 +54,11 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a Parquet table stored as ``<root>/<name>.parquet``."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

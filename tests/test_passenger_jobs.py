@@ -47,14 +47,16 @@ def test_upsert_is_order_free_and_idempotent(spark, odd, tmp_path):
     cut = loads.approxQuantile("passenger_id", [0.5], 0.0)[0]
     first, second = loads.where(F.col("passenger_id") < cut), loads.where(F.col("passenger_id") >= cut)
     early, late = loads.where(F.dayofyear("loaded_at") < 200), loads.where(F.dayofyear("loaded_at") >= 200)
-    a = P.apply_load(spark, None, late, str(tmp_path / "a1"))
-    a = P.apply_load(spark, str(tmp_path / "a1"), early, str(tmp_path / "a2"))
-    a = P.apply_load(spark, str(tmp_path / "a2"), early, str(tmp_path / "a3"))  # replayed load
-    b = P.apply_load(spark, None, first, str(tmp_path / "b1"))
-    b = P.apply_load(spark, str(tmp_path / "b1"), second, str(tmp_path / "b2"))
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    P.upsert_current(spark, a, late, str(tmp_path / "sa1"))
+    P.upsert_current(spark, a, early, str(tmp_path / "sa2"))
+    P.upsert_current(spark, a, early, str(tmp_path / "sa3"))  # replayed load
+    P.upsert_current(spark, b, first, str(tmp_path / "sb1"))
+    P.upsert_current(spark, b, second, str(tmp_path / "sb2"))
     want = P.current_of(loads)
     cols = sorted(want.columns)
-    for got in (a, b):
+    for table in (a, b):
+        got = P.read_current(spark, table)
         assert same_frames(got.select(cols), want.select(cols))
 
 

@@ -36,6 +36,7 @@ from tabml.operators.split import keyed_split, kfold_assignment
 from tabml.plans.passengers import (
     CURRENT_PASSENGERS_SQL,
     current_of,
+    nan_sql,
     DEFAULT_PORT,
     current_new_passengers,
     current_passengers,
@@ -188,17 +189,20 @@ FROM ({DICTIONARY_INPUT_SQL}) WHERE value IS NOT NULL GROUP BY column_name, valu
 """
 
 
-# The ten features of every current passenger, with survived.
-FEATURES_SQL = f"""
+def features_sql(source_sql: str, with_label: bool = True) -> str:
+    """The ten features of the passengers of ``source_sql``, encoded with the
+    dictionaries learned from the current labelled passengers, in portable SQL."""
+    label = "t.survived, " if with_label else ""
+    return f"""
 WITH t AS (
   SELECT c.*, coalesce(m.mapped_title, regexp_extract(c.name, '([A-Za-z]+)\\.', 1)) AS mapped_title
-  FROM ({CURRENT_PASSENGERS_SQL}) c
+  FROM ({source_sql}) c
   LEFT JOIN title_map m ON m.title = regexp_extract(c.name, '([A-Za-z]+)\\.', 1)),
 d AS ({CATEGORY_DICTIONARY_SQL}),
 sz AS (SELECT column_name, CAST(count(*) AS DOUBLE) AS n FROM d GROUP BY column_name)
-SELECT t.passenger_id, t.survived, t.pclass,
-       CASE WHEN t.age IS NOT NULL AND NOT CAST(t.age AS VARCHAR) IN ('nan', '-nan') THEN t.age ELSE a.age END AS age_filled,
-       t.sib_sp, t.parch, CASE WHEN CAST(t.fare AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE t.fare END AS fare,
+SELECT t.passenger_id, {label}t.pclass,
+       CASE WHEN t.age IS NOT NULL AND NOT {nan_sql("t.age")} THEN t.age ELSE a.age END AS age_filled,
+       t.sib_sp, t.parch, CASE WHEN {nan_sql("t.fare")} THEN NULL ELSE t.fare END AS fare,
        t.sib_sp + t.parch AS family_size,
        CASE WHEN t.sib_sp + t.parch = 0 THEN 1 ELSE 0 END AS alone,
        coalesce(ds.index, (SELECT n FROM sz WHERE column_name = 'sex'), 0) AS sex_index,
@@ -211,17 +215,24 @@ LEFT JOIN d de ON de.column_name = 'embarked' AND de.value = coalesce(t.embarked
 LEFT JOIN d dt ON dt.column_name = 'title' AND dt.value = t.mapped_title
 """
 
+
+# The ten features of every current passenger, with survived.
+FEATURES_SQL = features_sql(CURRENT_PASSENGERS_SQL)
+
+# The ten features of every current unlabelled passenger.
+PREPARE_NEW_PASSENGER_FEATURES_SQL = features_sql("SELECT DISTINCT * FROM new_passengers", with_label=False)
+
 INDEX_CATEGORIES_SQL = f"SELECT passenger_id, sex_index, embarked_index, title_index FROM ({FEATURES_SQL})"
 
 PREPARE_FEATURES_SQL = FEATURES_SQL
 
-# Margin of the fixed-weight model over the features.
+# Margin of the fixed-weight model over the feature columns.
+FIXED_MARGIN_SQL = """0.25 - 0.5 * pclass - age_filled / 128 - sib_sp / 16 + parch / 32 + fare / 512
+        - family_size / 32 + alone / 8 + 2 * sex_index + embarked_index / 16 + title_index / 8"""
+
 SCORE_FIXED_MODEL_SQL = f"""
 WITH f AS ({FEATURES_SQL}),
-m AS (SELECT passenger_id, survived,
-        0.25 - 0.5 * pclass - age_filled / 128 - sib_sp / 16 + parch / 32 + fare / 512
-        - family_size / 32 + alone / 8 + 2 * sex_index + embarked_index / 16 + title_index / 8 AS margin
-      FROM f)
+m AS (SELECT passenger_id, survived, {FIXED_MARGIN_SQL} AS margin FROM f)
 SELECT passenger_id, survived, margin, 1 / (1 + exp(-margin)) AS probability,
        CASE WHEN margin IS NULL THEN NULL WHEN margin > 0 THEN 1.0 ELSE 0.0 END AS prediction
 FROM m
@@ -233,6 +244,103 @@ FROM ({SCORE_FIXED_MODEL_SQL}) WHERE probability IS NOT NULL AND survived IN (0,
 """
 
 
+SUBMISSION_FIXED_MODEL_SQL = f"""
+SELECT passenger_id, CASE WHEN m IS NULL THEN NULL WHEN m > 0 THEN 1 ELSE 0 END AS survived
+FROM (SELECT passenger_id, {FIXED_MARGIN_SQL} AS m FROM ({PREPARE_NEW_PASSENGER_FEATURES_SQL}))
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT passenger_id, survived,
+  CASE WHEN pclass IS NULL OR age_filled IS NULL OR sib_sp IS NULL OR parch IS NULL OR fare IS NULL
+         OR family_size IS NULL OR alone IS NULL OR sex_index IS NULL OR embarked_index IS NULL
+         OR title_index IS NULL THEN NULL
+       ELSE [CAST(pclass AS DOUBLE), age_filled, CAST(sib_sp AS DOUBLE), CAST(parch AS DOUBLE), fare,
+             CAST(family_size AS DOUBLE), CAST(alone AS DOUBLE), sex_index, embarked_index, title_index] END
+       AS features
+FROM ({FEATURES_SQL})
+"""
+
+DECODE_CATEGORY_INDEXES_SQL = f"""
+WITH f AS ({FEATURES_SQL}), d AS ({CATEGORY_DICTIONARY_SQL})
+SELECT f.passenger_id, ds.value AS sex, de.value AS embarked, dt.value AS title
+FROM f
+LEFT JOIN d ds ON ds.column_name = 'sex' AND ds.index = f.sex_index
+LEFT JOIN d de ON de.column_name = 'embarked' AND de.index = f.embarked_index
+LEFT JOIN d dt ON dt.column_name = 'title' AND dt.index = f.title_index
+"""
+
+# Labelled test passengers of the keyed split with a fixed-model margin.
+_HOLDOUT_SQL = f"""
+SELECT s.passenger_id, s.margin AS score, CAST(s.survived AS DOUBLE) AS label, s.prediction
+FROM ({SCORE_FIXED_MODEL_SQL}) s
+WHERE CAST('0x' || substr(md5('42:' || CAST(s.passenger_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 >= 80
+  AND s.survived IN (0, 1) AND s.margin IS NOT NULL
+"""
+
+# Running counts over the distinct scores of one set, in portable SQL.
+_HOLDOUT_CUMULATIVE_SQL = f"""
+WITH c AS (SELECT score, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n
+           FROM ({_HOLDOUT_SQL}) GROUP BY score)
+SELECT *,
+  sum(p) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+  sum(n) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+  sum(p) OVER () AS pos_total, sum(n) OVER () AS neg_total,
+  lead(p) OVER (ORDER BY score DESC) AS next_p, lead(n) OVER (ORDER BY score DESC) AS next_n,
+  row_number() OVER (ORDER BY score DESC) AS rn
+FROM c
+"""
+
+FIXED_MODEL_HOLDOUT_METRICS_SQL = f"""
+WITH h AS ({_HOLDOUT_SQL}),
+k AS (SELECT count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+             count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+             count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+             count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn, count(*) AS n FROM h),
+c AS (SELECT tn + fp AS s0, tn + fn AS p0, tn AS c0, tp + fn AS s1, tp + fp AS p1, tp AS c1, n FROM k),
+m AS (SELECT *, CASE WHEN p0 = 0 THEN 0.0 ELSE c0 / p0 END AS pr0, CASE WHEN s0 = 0 THEN 0.0 ELSE c0 / s0 END AS re0,
+             CASE WHEN p1 = 0 THEN 0.0 ELSE c1 / p1 END AS pr1, CASE WHEN s1 = 0 THEN 0.0 ELSE c1 / s1 END AS re1 FROM c),
+a AS (SELECT CASE WHEN max(pos_total) = 0 OR max(neg_total) = 0 THEN NULL
+                  ELSE sum(n * (2 * tp - p)) / (2.0 * max(pos_total) * max(neg_total)) END AS auc
+      FROM ({_HOLDOUT_CUMULATIVE_SQL}))
+SELECT n AS test_rows, (c0 + c1) / n AS accuracy,
+       s0 / n * pr0 + s1 / n * pr1 AS weighted_precision,
+       s0 / n * CASE WHEN pr0 + re0 = 0 THEN 0.0 ELSE 2 * pr0 * re0 / (pr0 + re0) END
+     + s1 / n * CASE WHEN pr1 + re1 = 0 THEN 0.0 ELSE 2 * pr1 * re1 / (pr1 + re1) END AS weighted_f1,
+       (SELECT auc FROM a) AS auc
+FROM m
+"""
+
+FIXED_MODEL_ROC_CURVE_SQL = f"""
+WITH r AS ({_HOLDOUT_CUMULATIVE_SQL})
+SELECT NULL::DOUBLE AS threshold, 0::BIGINT AS tp, 0::BIGINT AS fp,
+       CASE WHEN max(neg_total) = 0 THEN NULL ELSE 0.0 END AS fpr,
+       CASE WHEN max(pos_total) = 0 THEN NULL ELSE 0.0 END AS tpr
+FROM r
+UNION ALL
+SELECT score, tp::BIGINT, fp::BIGINT,
+       CASE WHEN neg_total = 0 THEN NULL ELSE fp / neg_total END,
+       CASE WHEN pos_total = 0 THEN NULL ELSE tp / pos_total END
+FROM r WHERE rn = 1 OR next_p IS NULL OR p <> next_p OR n <> next_n
+"""
+
+GENDER_BASELINE_METRICS_SQL = f"""
+WITH h AS (SELECT CAST(survived AS DOUBLE) AS label, CASE WHEN sex = 'female' THEN 1.0 ELSE 0.0 END AS prediction
+           FROM ({CURRENT_PASSENGERS_SQL}) WHERE survived IN (0, 1)),
+k AS (SELECT count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+             count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+             count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+             count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn, count(*) AS n FROM h),
+c AS (SELECT tn + fp AS s0, tn + fn AS p0, tn AS c0, tp + fn AS s1, tp + fp AS p1, tp AS c1, n FROM k),
+m AS (SELECT *, CASE WHEN p0 = 0 THEN 0.0 ELSE c0 / p0 END AS pr0, CASE WHEN s0 = 0 THEN 0.0 ELSE c0 / s0 END AS re0,
+             CASE WHEN p1 = 0 THEN 0.0 ELSE c1 / p1 END AS pr1, CASE WHEN s1 = 0 THEN 0.0 ELSE c1 / s1 END AS re1 FROM c)
+SELECT n AS rows, (c0 + c1) / n AS accuracy,
+       s0 / n * pr0 + s1 / n * pr1 AS weighted_precision,
+       s0 / n * CASE WHEN pr0 + re0 = 0 THEN 0.0 ELSE 2 * pr0 * re0 / (pr0 + re0) END
+     + s1 / n * CASE WHEN pr1 + re1 = 0 THEN 0.0 ELSE 2 * pr1 * re1 / (pr1 + re1) END AS weighted_f1
+FROM m
+"""
+
+
 def index_categories_job(spark: SparkSession, root: str) -> DataFrame:
     return feature_frame(spark, root).select("passenger_id", "sex_index", "embarked_index", "title_index")
 

@@ -173,6 +173,25 @@ def passenger_load_conflicts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+_CHANGED_FIELDS_SQL = ",\n".join(
+    f"    CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in VERSIONED_FIELDS
+)
+
+PASSENGER_LOAD_CONFLICTS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM passengers),
+f AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY loaded_at) = 1),
+l AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY loaded_at DESC) = 1),
+n AS (SELECT passenger_id, count(DISTINCT loaded_at) AS versions, min(loaded_at) AS first_loaded_at,
+             max(loaded_at) AS last_loaded_at
+      FROM v GROUP BY passenger_id HAVING count(DISTINCT loaded_at) > 1)
+SELECT n.passenger_id, n.versions, n.first_loaded_at, n.last_loaded_at,
+  list_filter([
+{_CHANGED_FIELDS_SQL}
+  ], lambda x: x IS NOT NULL) AS changed_fields
+FROM n JOIN f USING (passenger_id) JOIN l USING (passenger_id)
+"""
+
+
 def passenger_rule_checks(df: DataFrame) -> list[tuple[str, Column, Column]]:
     """(rule, fails, offending value as text) for the field rules the model needs."""
     def txt(c: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.profile import missing_counts
+from tabml.plans.passengers import PASSENGER_COLUMNS, nan_sql
 from tabml.sources.tables import WORKLOAD_TABLES, read_table
 
 
@@ -28,3 +29,45 @@ def missing_counts_all_tables(
     return reduce(DataFrame.unionByName, parts).select(
         "table_name", "column_name", F.col("missing").cast("bigint"), F.col("rows").cast("bigint")
     )
+
+
+def missing_counts_sql(tables: dict[str, list[tuple[str, str]]]) -> str:
+    """The same profile in portable SQL for tables of known columns ``(name, type)``;
+    only DOUBLE and FLOAT columns are tested for NaN."""
+    parts = []
+    for table, columns in tables.items():
+        for name, dtype in columns:
+            test = f"{name} IS NULL"
+            if dtype.upper() in ("DOUBLE", "FLOAT"):
+                test += f" OR {nan_sql(name)}"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+                f"CAST(count(*) FILTER (WHERE {test}) AS BIGINT) AS missing, CAST(count(*) AS BIGINT) AS rows "
+                f"FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Columns of the workload tables, for the SQL statement of the all-table profile.
+WORKLOAD_COLUMNS = {
+    "passengers": [(c, "DOUBLE" if c in ("age", "fare") else "OTHER") for c in PASSENGER_COLUMNS],
+    "new_passengers": [
+        (c, "DOUBLE" if c in ("age", "fare") else "OTHER")
+        for c in (
+            "passenger_id", "pclass", "name", "sex", "age", "sib_sp", "parch", "ticket", "fare",
+            "cabin", "embarked", "booked_at", "loaded_at",
+        )
+    ],
+    "manifest_lines": [(c, "OTHER") for c in ("file_name", "line_no", "line", "loaded_at")],
+    "model_runs": [
+        ("run_id", "OTHER"), ("model_name", "OTHER"), ("reg_param", "DOUBLE"), ("max_iter", "OTHER"),
+        ("tol", "DOUBLE"), ("elastic_net_param", "DOUBLE"), ("split_seed", "OTHER"),
+        ("train_ratio", "DOUBLE"), ("started_at", "OTHER"), ("notes", "OTHER"),
+    ],
+    "scores": [("run_id", "OTHER"), ("passenger_id", "OTHER"), ("score", "DOUBLE"), ("scored_at", "OTHER")],
+    "title_map": [("title", "OTHER"), ("mapped_title", "OTHER")],
+    "age_defaults": [("title", "OTHER"), ("age", "DOUBLE")],
+    "grid_values": [("param_name", "OTHER"), ("value_order", "OTHER"), ("value", "DOUBLE")],
+}
+
+MISSING_COUNTS_ALL_TABLES_SQL = missing_counts_sql(WORKLOAD_COLUMNS)

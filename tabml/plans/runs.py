@@ -359,3 +359,14 @@ SELECT run_id, day, sum(p + n)::BIGINT AS rows, max(pos_total)::BIGINT AS positi
             ELSE sum(n * (2 * tp - p)) / (2.0 * max(pos_total) * max(neg_total)) END AS auc
 FROM r GROUP BY run_id, day
 """
+
+
+RUN_METRICS_SUMMARY_SQL = f"""
+WITH ids AS (SELECT run_id FROM model_runs UNION SELECT run_id FROM scores),
+a AS ({ACCURACY_BY_RUN_SQL}), wp AS ({WEIGHTED_PRECISION_BY_RUN_SQL}), wf AS ({WEIGHTED_F1_BY_RUN_SQL}),
+b AS ({BINARY_METRICS_BY_RUN_SQL})
+SELECT ids.run_id, m.model_name, m.reg_param, m.elastic_net_param, coalesce(a.rows, 0) AS rows,
+       a.accuracy, wp.weighted_precision, wf.weighted_f1, b.roc_auc, b.pr_auc
+FROM ids LEFT JOIN model_runs m USING (run_id) LEFT JOIN a USING (run_id) LEFT JOIN wp USING (run_id)
+LEFT JOIN wf USING (run_id) LEFT JOIN b USING (run_id)
+"""

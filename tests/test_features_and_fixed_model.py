@@ -22,6 +22,13 @@ CASES = [
     (FP.split_summary, FP.SPLIT_SUMMARY_SQL),
     (FP.kfold_assignment_job, FP.KFOLD_ASSIGNMENT_SQL),
     (FP.gender_baseline_submission, FP.GENDER_BASELINE_SUBMISSION_SQL),
+    (FP.prepare_new_passenger_features, FP.PREPARE_NEW_PASSENGER_FEATURES_SQL),
+    (FP.submission_fixed_model, FP.SUBMISSION_FIXED_MODEL_SQL),
+    (FP.assemble_features_job, FP.ASSEMBLE_FEATURES_SQL),
+    (FP.decode_category_indexes, FP.DECODE_CATEGORY_INDEXES_SQL),
+    (FP.fixed_model_holdout_metrics, FP.FIXED_MODEL_HOLDOUT_METRICS_SQL),
+    (FP.fixed_model_roc_curve, FP.FIXED_MODEL_ROC_CURVE_SQL),
+    (FP.gender_baseline_metrics, FP.GENDER_BASELINE_METRICS_SQL),
 ]
 
 

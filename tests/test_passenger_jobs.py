@@ -26,6 +26,7 @@ CASES = [
     (P.fill_embarked_constant, P.FILL_EMBARKED_CONSTANT_SQL),
     (P.fill_embarked_mode, P.FILL_EMBARKED_MODE_SQL),
     (P.derive_family_features_job, P.DERIVE_FAMILY_FEATURES_SQL),
+    (P.passenger_load_conflicts, P.PASSENGER_LOAD_CONFLICTS_SQL),
 ]
 
 
@@ -118,3 +119,11 @@ def test_validation_rules(spark):
         (3, "name_title"),
         (4, "name_title"), (4, "sex_value"), (4, "age_invalid"), (4, "fare_invalid"), (4, "embarked_value"),
     ])
+
+
+def test_profile_of_every_table(spark, any_root):
+    from tabml.plans import profiles
+
+    assert_same_rows(
+        profiles.missing_counts_all_tables(spark, any_root), duck(any_root), profiles.MISSING_COUNTS_ALL_TABLES_SQL
+    )

@@ -32,6 +32,7 @@ CASES = [
     (R.top_runs_by_auc, R.TOP_RUNS_BY_AUC_SQL),
     (R.score_histogram_by_run, R.SCORE_HISTOGRAM_BY_RUN_SQL),
     (R.run_auc_by_day, R.RUN_AUC_BY_DAY_SQL),
+    (R.run_metrics_summary, R.RUN_METRICS_SUMMARY_SQL),
 ]
 
 

@@ -82,18 +82,23 @@ def cumulative_counts(
     score: str = "score",
     buckets: int | None = None,
     accuracy: int = 10000,
+    materialize: bool = True,
 ) -> DataFrame:
     """Running counts over distinct scores in descending order, per group.
 
     Input: one row per (group, score) with ``p`` and ``n``. Output adds ``tp`` and
     ``fp`` (counts at this score or above), ``pos_total`` and ``neg_total`` (group totals),
     ``next_p`` and ``next_n`` (counts of the next lower score, NULL for the lowest),
-    ``is_first`` (highest score) and ``is_last`` (lowest score).
+    ``is_first`` (highest score) and ``is_last`` (lowest score). ``buckets`` defaults to
+    a count sized from the largest group (:func:`buckets_for`).
     """
     # The counts are read three times (range bounds, range totals, running sums), so
-    # they are checkpointed once instead of recomputing their whole input each time.
-    work_dir(counts.sparkSession)
-    c, g = _with_group(counts.checkpoint(eager=True), group_cols)
+    # they are checkpointed once instead of recomputing their whole input each time;
+    # ``materialize=False`` skips that when the counts are already a stored table.
+    if materialize:
+        work_dir(counts.sparkSession)
+        counts = counts.checkpoint(eager=True)
+    c, g = _with_group(counts, group_cols)
     if buckets is None:
         buckets = buckets_for(c, g)
     accuracy = max(accuracy, 10 * buckets)

@@ -2,6 +2,7 @@
 
 from tabml.streaming.jobs import (
     label_table,
+    read_run_areas,
     read_sink,
     run_auc_stream,
     run_confusion_stream,
@@ -12,6 +13,7 @@ from tabml.streaming.jobs import (
 
 __all__ = [
     "label_table",
+    "read_run_areas",
     "read_sink",
     "run_auc_stream",
     "run_confusion_stream",

@@ -16,6 +16,7 @@ from tabml.plans import runs as R
 from tabml.sources.tables import read_table
 from tabml.streaming import (
     label_table,
+    read_run_areas,
     run_auc_stream,
     run_confusion_stream,
     run_manifest_ingest,
@@ -91,7 +92,7 @@ def test_run_metric_streams(spark, odd, tmp_path):
     assert same(spark.read.parquet(conf), R.confusion_counts_job(spark, odd))
     auc = two_runs(scores, "scored_at", str(tmp_path / "a"),
                    lambda s, o, c: run_auc_stream(spark, s, scores.schema, labels, o, c, 1))
-    got = {r.run_id: r for r in spark.read.parquet(auc).collect()}
+    got = {r.run_id: r for r in read_run_areas(spark, auc).collect()}
     for r in R.roc_auc_by_run(spark, odd).collect():
         g = got[r.run_id]
         assert (g.positives, g.negatives) == (r.positives, r.negatives)

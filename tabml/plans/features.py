@@ -52,7 +52,7 @@ FEATURE_COLUMNS = (
     "family_size", "alone", "sex_index", "embarked_index", "title_index",
 )
 
-# Fixed weights of the reference model: intercept and one weight per feature. Every
+# Fixed weights of the baseline scoring model: intercept and one weight per feature. Every
 # weight is plus or minus a power of two, so the margin is exact in any summation order.
 FIXED_INTERCEPT = 0.25
 FIXED_WEIGHTS = {

@@ -1,4 +1,4 @@
-"""A plain-Python statement of the manifest line rules, used to check the Spark parser."""
+"""The manifest line rules written as plain Python, used to check the Spark parser."""
 
 from __future__ import annotations
 

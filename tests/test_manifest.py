@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-from manifest_reference import NAMES, classify
+from manifest_rules import NAMES, classify
 from tabml.plans import manifest as M
 from tabml.sources.manifest import classify_lines, file_summary, parsed_rows, rejected_lines
 
@@ -79,7 +79,7 @@ def test_summary_law(spark):
         assert r.parsed_rows + r.rejected_lines + r.header_lines + r.blank_lines == r.lines
 
 
-def test_table_matches_reference(spark, any_root):
+def test_table_matches_plain_python_rules(spark, any_root):
     table = M.read_table(spark, any_root, "manifest_lines")
     raw = duckdb.connect().execute(
         f"SELECT file_name, line_no, line FROM read_parquet('{any_root}/manifest_lines.parquet')"

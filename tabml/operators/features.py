@@ -3,6 +3,7 @@ feature arrays and quantile bins."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -35,9 +36,8 @@ def fit_category_dictionary(df: DataFrame, columns: Mapping[str, Column | str])
     Returns ``column_name, value, index, count``: indexes 0, 1, 2, ... by descending
     count, ties by ascending value (code-point order). NULL gets no entry.
 
-    All columns are counted in one pass with a partial aggregate. The ranking window
-    runs per dictionary over its distinct values only, whose number is the category
-    cardinality, not the row count.
+    All columns are counted in one pass with a partial aggregate, then ranked by
+    :func:`rank_values` over the distinct values only.
     """
     pairs = F.array(
         *[
@@ -54,11 +54,46 @@ def fit_category_dictionary(df: DataFrame, columns: Mapping[str, Column | str])
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))
-    return counts.select(
+    return rank_values(counts)
+
+
+# Distinct values ranked in one task per dictionary before the ranking is split.
+VALUES_PER_RANGE = 2_000_000
+
+
+def rank_values(counts: DataFrame, values_per_range: int = VALUES_PER_RANGE) -> DataFrame:
+    """Index each (column_name, value) by descending count, ties by ascending value.
+
+    A dictionary of ordinary size is ranked by one window per dictionary. A dictionary
+    with more than ``values_per_range`` values is cut into ranges of counts at
+    approximate quantiles (equal counts share a range): each range is ranked by its own
+    window and offset by the number of values in the ranges of higher counts, so no
+    single task holds a whole dictionary.
+    """
+    largest = counts.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
+    ranges = math.ceil(largest / values_per_range)
+    if ranges <= 1:
+        w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))
+        return counts.select(
+            "column_name", "value", (F.row_number().over(w) - 1).cast("double").alias("index"), "count"
+        )
+    probs = [i / ranges for i in range(1, ranges)]
+    bounds = counts.groupBy("column_name").agg(
+        F.percentile_approx("count", probs, max(10000, 10 * ranges)).alias("__bounds")
+    )
+    c = counts.join(bounds, "column_name").withColumn(
+        "__range", F.size(F.filter("__bounds", lambda b: b > F.col("count")))
+    ).drop("__bounds")
+    sizes = c.groupBy("column_name", "__range").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy("column_name").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "column_name", "__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
+    )
+    w = Window.partitionBy("column_name", "__range").orderBy(F.desc("count"), F.asc("value"))
+    return c.join(offsets, ["column_name", "__range"]).select(
         "column_name",
         "value",
-        (F.row_number().over(w) - 1).cast("double").alias("index"),
+        (F.col("__offset") + F.row_number().over(w) - 1).cast("double").alias("index"),
         "count",
     )
 

@@ -187,3 +187,17 @@ def test_gender_baseline_small_answer(spark):
     assert r.accuracy == pytest.approx(0.75)
     assert r.weighted_precision == pytest.approx(0.5625)
     assert r.weighted_f1 == pytest.approx(0.642857142857)
+
+
+def test_ranking_split_into_count_ranges_matches_one_window(spark):
+    from tabml.operators.features import rank_values
+
+    # Invented value counts with many ties, made up for this test.
+    counts = spark.createDataFrame(
+        [("a", f"v{i:04d}", (i * 7) % 13) for i in range(600)] + [("b", f"w{i}", i % 3) for i in range(50)],
+        "column_name string, value string, count bigint",
+    )
+    one = sorted(tuple(r) for r in rank_values(counts).collect())
+    split = sorted(tuple(r) for r in rank_values(counts, values_per_range=40).collect())
+    assert one == split
+    assert sorted(r[2] for r in one if r[0] == "a") == [float(i) for i in range(600)]

@@ -52,7 +52,7 @@ CONVERGED_MAX_ITER = 10000
 CONVERGED_TOL = 1e-12
 INNER_SPLIT_SALT = "inner42"
 INNER_TRAIN_PERCENT = 80
-PARALLELISM = 4
+PARALLELISM = 8
 
 
 def training_vectors(frame: DataFrame) -> DataFrame:

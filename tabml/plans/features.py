@@ -598,6 +598,42 @@ def fitted_feature_frame(
     return frame.select("passenger_id", "split", "survived", *FEATURE_COLUMNS), state
 
 
+# Leakage-free features: fills and dictionaries learned from the keyed training split.
+PREPARE_FEATURES_FITTED_SQL = f"""
+WITH t AS (
+  SELECT c.*, coalesce(m.mapped_title, regexp_extract(c.name, '([A-Za-z]+)\\.', 1)) AS mapped_title,
+         CASE WHEN CAST('0x' || substr(md5('42:' || CAST(c.passenger_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 >= 80
+              THEN 'test' ELSE 'train' END AS split,
+         CASE WHEN c.age IS NULL OR {nan_sql("c.age")} THEN NULL ELSE c.age END AS known_age
+  FROM ({CURRENT_PASSENGERS_SQL}) c
+  LEFT JOIN title_map m ON m.title = regexp_extract(c.name, '([A-Za-z]+)\\.', 1)),
+tr AS (SELECT * FROM t WHERE split = 'train'),
+g AS (SELECT mapped_title, round(avg(known_age)) AS mean_age FROM tr GROUP BY mapped_title),
+o AS (SELECT round(avg(known_age)) AS mean_age FROM tr),
+mo AS (SELECT embarked FROM tr WHERE embarked IS NOT NULL GROUP BY embarked ORDER BY count(*) DESC, embarked LIMIT 1),
+f AS (SELECT t.*, coalesce(t.embarked, (SELECT embarked FROM mo)) AS embarked_filled FROM t),
+di AS (SELECT 'sex' AS column_name, sex AS value FROM f WHERE split = 'train'
+       UNION ALL SELECT 'embarked', embarked_filled FROM f WHERE split = 'train'
+       UNION ALL SELECT 'title', mapped_title FROM f WHERE split = 'train'),
+d AS (SELECT column_name, value,
+             CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value ASC) - 1 AS DOUBLE) AS index
+      FROM di WHERE value IS NOT NULL GROUP BY column_name, value),
+sz AS (SELECT column_name, CAST(count(*) AS DOUBLE) AS n FROM d GROUP BY column_name)
+SELECT f.passenger_id, f.split, f.survived, f.pclass,
+       coalesce(f.known_age, g.mean_age, (SELECT mean_age FROM o)) AS age_filled,
+       f.sib_sp, f.parch, CASE WHEN {nan_sql("f.fare")} THEN NULL ELSE f.fare END AS fare,
+       f.sib_sp + f.parch AS family_size, CASE WHEN f.sib_sp + f.parch = 0 THEN 1 ELSE 0 END AS alone,
+       coalesce(ds.index, (SELECT n FROM sz WHERE column_name = 'sex'), 0) AS sex_index,
+       coalesce(de.index, (SELECT n FROM sz WHERE column_name = 'embarked'), 0) AS embarked_index,
+       coalesce(dt.index, (SELECT n FROM sz WHERE column_name = 'title'), 0) AS title_index
+FROM f
+LEFT JOIN g ON g.mapped_title IS NOT DISTINCT FROM f.mapped_title
+LEFT JOIN d ds ON ds.column_name = 'sex' AND ds.value = f.sex
+LEFT JOIN d de ON de.column_name = 'embarked' AND de.value = f.embarked_filled
+LEFT JOIN d dt ON dt.column_name = 'title' AND dt.value = f.mapped_title
+"""
+
+
 def prepare_features_fitted(spark: SparkSession, root: str) -> DataFrame:
     """Leakage-free feature job: persists the learned fills and dictionaries and writes
     the train and test feature tables (one table partitioned by split)."""

@@ -41,6 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     """
     reader = (
         spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("timestampFormat", TIMESTAMP_FORMAT)
@@ -52,10 +54,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a headed CSV folder (one file per partition) and return the path."""
+    """Write ``df`` as a headed CSV folder (one file per partition) and return the path.
+
+    Leading and trailing spaces are kept (Spark's CSV writer trims them by default).
+    """
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("timestampFormat", TIMESTAMP_FORMAT)

@@ -29,6 +29,7 @@ CASES = [
     (FP.fixed_model_holdout_metrics, FP.FIXED_MODEL_HOLDOUT_METRICS_SQL),
     (FP.fixed_model_roc_curve, FP.FIXED_MODEL_ROC_CURVE_SQL),
     (FP.gender_baseline_metrics, FP.GENDER_BASELINE_METRICS_SQL),
+    (FP.prepare_features_fitted, FP.PREPARE_FEATURES_FITTED_SQL),
 ]
 
 
@@ -201,3 +202,12 @@ def test_ranking_split_into_count_ranges_matches_one_window(spark):
     split = sorted(tuple(r) for r in rank_values(counts, values_per_range=40).collect())
     assert one == split
     assert sorted(r[2] for r in one if r[0] == "a") == [float(i) for i in range(600)]
+
+
+def test_csv_round_trip(spark, odd, tmp_path):
+    from tabml.sources.tables import read_csv, write_csv
+
+    current = FP.current_passengers(spark, odd)
+    path = write_csv(current, str(tmp_path / "csv"))
+    back = read_csv(spark, path, current.schema)
+    assert same_frames(back, current)

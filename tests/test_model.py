@@ -118,3 +118,13 @@ def test_single_pass_candidate_scoring_matches_model_transform(spark, sf001):
             assert mine[number] == pytest.approx(ref, abs=1e-12)
     finally:
         run.close()
+
+
+def test_reproduce_model_runs_reports_every_run(spark, sf001):
+    rows = MP.reproduce_model_runs(spark, sf001).collect()
+    runs = MP.read_table(spark, sf001, "model_runs").count()
+    assert len(rows) == runs
+    for r in rows:
+        if r.stored_scores is not None:
+            assert 0 <= r.compared <= r.stored_scores
+            assert 0.0 <= r.share_within_1e3 <= 1.0

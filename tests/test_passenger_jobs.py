@@ -127,3 +127,35 @@ def test_profile_of_every_table(spark, any_root):
     assert_same_rows(
         profiles.missing_counts_all_tables(spark, any_root), duck(any_root), profiles.MISSING_COUNTS_ALL_TABLES_SQL
     )
+
+
+def test_validation_matches_row_by_row_rules(spark, odd):
+    import math
+    import re
+
+    def fails(r):
+        out = []
+        if r.survived is None:
+            out.append("survived_missing")
+        elif r.survived not in (0, 1):
+            out.append("survived_range")
+        if r.pclass not in (1, 2, 3):
+            out.append("pclass_range")
+        if r.sex not in ("male", "female"):
+            out.append("sex_value")
+        for col, rule in (("age", "age_invalid"), ("fare", "fare_invalid")):
+            v = r[col]
+            if v is not None and (math.isnan(v) or v < 0):
+                out.append(rule)
+        if r.embarked is not None and r.embarked not in ("S", "C", "Q"):
+            out.append("embarked_value")
+        for col in ("sib_sp", "parch"):
+            if r[col] is None or r[col] < 0:
+                out.append(f"{col}_range")
+        if r.name is None or not re.search(r"[A-Za-z]\.", r.name):
+            out.append("name_title")
+        return out
+
+    want = sorted((r.passenger_id, rule) for r in P.current_passengers(spark, odd).collect() for rule in fails(r))
+    got = sorted((r.passenger_id, r.rule) for r in P.validate_passenger_rows(spark, odd).collect())
+    assert got == want

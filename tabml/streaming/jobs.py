@@ -43,10 +43,32 @@ def _source(spark: SparkSession, path: str, schema: StructType, max_files: int |
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str, once: bool, interval: str = "1 minute") -> StreamingQuery:
+def _run(
+    writer,
+    checkpoint: str,
+    once: bool,
+    state_partitions: int | None = None,
+    interval: str = "1 minute",
+) -> StreamingQuery:
+    """Start ``writer``; with ``once`` process what is available and wait.
+
+    ``state_partitions`` fixes the number of state-store partitions of a new query (it
+    is recorded in the checkpoint and kept across restarts); by default the session's
+    ``spark.sql.shuffle.partitions`` is used.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
-    query = writer.start()
+    if state_partitions is None:
+        query = writer.start()
+    else:
+        spark = SparkSession.getActiveSession()
+        key = "spark.sql.shuffle.partitions"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, str(state_partitions))
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set(key, previous)
     if once:
         query.awaitTermination()
         exc = query.exception()
@@ -66,6 +88,7 @@ def run_manifest_ingest(
     checkpoint: str,
     max_files: int | None = None,
     once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Parse manifest lines as they arrive; append rows and rejects idempotently.
 
@@ -83,7 +106,7 @@ def run_manifest_ingest(
         if not todo.isEmpty():
             write_batch(session, todo, out, key)
 
-    return _run(lines.writeStream.foreachBatch(handle), checkpoint, once)
+    return _run(lines.writeStream.foreachBatch(handle), checkpoint, once, state_partitions)
 
 
 # ---------------------------------------------------------------- missing profile
@@ -97,6 +120,7 @@ def run_missing_profile(
     checkpoint: str,
     max_files: int | None = None,
     once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running missing-cell counts per column over every arriving row.
 
@@ -110,7 +134,7 @@ def run_missing_profile(
     def handle(batch: DataFrame, batch_id: int) -> None:
         missing_long(batch, names).write.mode("overwrite").parquet(out)
 
-    return _run(wide.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, once)
+    return _run(wide.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, once, state_partitions)
 
 
 # ---------------------------------------------------------------- scoring arrivals
@@ -127,6 +151,7 @@ def run_score_arrivals(
     checkpoint: str,
     max_files: int | None = None,
     once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Score unlabelled passengers with the fixed weights as they arrive.
 
@@ -145,7 +170,7 @@ def run_score_arrivals(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
-    return _run(result.writeStream.foreachBatch(handle), checkpoint, once)
+    return _run(result.writeStream.foreachBatch(handle), checkpoint, once, state_partitions)
 
 
 def _encode_with_booking_time(prepared: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -186,6 +211,7 @@ def run_confusion_stream(
     checkpoint: str,
     max_files: int | None = None,
     once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per-run confusion counts kept current as score rows arrive.
 
@@ -199,7 +225,7 @@ def run_confusion_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, once)
+    return _run(counts.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, once, state_partitions)
 
 
 def run_auc_stream(
@@ -211,6 +237,7 @@ def run_auc_stream(
     checkpoint: str,
     max_files: int | None = None,
     once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Exact per-run ROC area kept current as score rows arrive.
 
@@ -255,7 +282,7 @@ def run_auc_stream(
             ).parquet(path)
         changed.unpersist()
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, once)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, once, state_partitions)
 
 
 def read_run_areas(spark: SparkSession, out: str) -> DataFrame:

@@ -283,7 +283,12 @@ def reproduce_model_runs(spark: SparkSession, root: str) -> DataFrame:
     run scored; the comparison reports how many scores matched and by how much they
     differ. The fits are distributed jobs launched from a small thread pool.
     """
-    runs = read_table(spark, root, "model_runs").collect()
+    # One small row of settings per recorded run (the free-text notes stay behind).
+    runs = (
+        read_table(spark, root, "model_runs")
+        .select("run_id", "reg_param", "max_iter", "tol", "elastic_net_param", "split_seed", "train_ratio")
+        .collect()
+    )
     path = new_output_dir(spark, "reproduce_features")
     with_vector(feature_frame(spark, root), FEATURE_COLUMNS).withColumn(
         "label", F.col("survived").cast("double")

@@ -33,6 +33,8 @@ from tabml.session import work_dir
 DEFAULT_BUCKETS = 64
 MAX_BUCKETS = 8192
 ROWS_PER_BUCKET = 2_000_000
+# Largest (groups x buckets) table of range bounds or offsets that is broadcast.
+BROADCAST_ENTRIES = 1_000_000
 
 
 def with_count_at_most(df: DataFrame, bounds: str, value: Column, size: int, out: str) -> DataFrame:
@@ -67,12 +69,16 @@ def _with_group(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, li
     return df.withColumn("__all", F.lit(0)), ["__all"]
 
 
-def buckets_for(counts: DataFrame, group_cols: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+def group_sizes(counts: DataFrame, group_cols: Sequence[str]) -> tuple[int, int]:
+    """(number of groups, rows of the largest group) from one small aggregate."""
+    row = counts.groupBy(*group_cols).count().agg(F.count(F.lit(1)), F.max("count")).first()
+    return int(row[0] or 0), int(row[1] or 0)
+
+
+def buckets_for(largest: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Number of score ranges so that the largest group's ranges hold about
     ``rows_per_bucket`` distinct scores each (at least ``DEFAULT_BUCKETS``, at most
-    ``MAX_BUCKETS``). One small aggregate; only a single number reaches the driver."""
-    sizes = counts.groupBy(*group_cols).count() if group_cols else counts.select(F.count(F.lit(1)).alias("count"))
-    largest = sizes.agg(F.max("count")).first()[0] or 0
+    ``MAX_BUCKETS``)."""
     return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, math.ceil(largest / rows_per_bucket))))
 
 
@@ -99,15 +105,19 @@ def cumulative_counts(
         work_dir(counts.sparkSession)
         counts = counts.checkpoint(eager=True)
     c, g = _with_group(counts, group_cols)
+    groups, largest = group_sizes(c, g)
     if buckets is None:
-        buckets = buckets_for(c, g)
+        buckets = buckets_for(largest)
     accuracy = max(accuracy, 10 * buckets)
+    # The per-group range bounds and range offsets hold groups x buckets entries. They
+    # are broadcast when that is provably small; beyond it they are joined by shuffle.
+    small = F.broadcast if groups * buckets <= BROADCAST_ENTRIES else (lambda df: df)
     s = F.col(score)
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         bounds = c.groupBy(*g).agg(F.percentile_approx(s, probs, accuracy).alias("__bounds"))
         # bucket 0 holds the highest scores; equal scores share a bucket.
-        c = with_count_at_most(c.join(bounds, g, "left"), "__bounds", s, len(probs), "__le")
+        c = with_count_at_most(c.join(small(bounds), g, "left"), "__bounds", s, len(probs), "__le")
         c = c.withColumn("__bucket", F.lit(len(probs)) - F.col("__le")).drop("__bounds", "__le")
     else:
         c = c.withColumn("__bucket", F.lit(0))
@@ -134,7 +144,7 @@ def cumulative_counts(
     upto = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nxt = F.coalesce(F.lead(F.struct(F.col("p"), F.col("n"))).over(wb), F.col("__next_first"))
     out = (
-        c.join(offsets, [*g, "__bucket"], "left")
+        c.join(small(offsets), [*g, "__bucket"], "left")
         .withColumn("tp", F.col("__tp0") + F.sum("p").over(upto))
         .withColumn("fp", F.col("__fp0") + F.sum("n").over(upto))
         .withColumn("__next", nxt)
@@ -281,6 +291,9 @@ def approx_auc_binned(
     c, g = _with_group(df.select(*group_cols, score, label).checkpoint(eager=True), group_cols)
     probs = [i / max_thresholds for i in range(1, max_thresholds)]
     bounds = c.groupBy(*g).agg(F.percentile_approx(F.col(score), probs, accuracy).alias("__bounds"))
+    groups, _ = group_sizes(c, g)
+    if groups * max_thresholds <= BROADCAST_ENTRIES:
+        bounds = F.broadcast(bounds)
     s = F.col(score)
     y = F.col(label).cast("double")
     binned = (

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabml.functions import extract_title, known
+from tabml.operators.joins import broadcast_if_small
 
 
 def extract_pattern(df: DataFrame, col: str, pattern: str, out: str, group: int = 1) -> DataFrame:
@@ -139,8 +140,9 @@ class GroupMeanFill:
     def transform(self, df: DataFrame, out: str | None = None) -> DataFrame:
         """Known values stay; missing ones take the group mean, else the overall mean.
 
-        Group keys are matched null-safely, so NULL keys form one group. The overall
-        mean is a single row (a proven bound) and is broadcast.
+        Group keys are matched null-safely, so NULL keys form one group. The group
+        means are broadcast when there are at most a million groups; the overall mean
+        is a single row and is always broadcast.
         """
         target = out or self.col
         # Keys are renamed so the join never confuses them with the input's own
@@ -152,7 +154,7 @@ class GroupMeanFill:
         for i, k in enumerate(self.keys):
             c = F.col(k).eqNullSafe(F.col(f"__key{i}"))
             cond = c if cond is None else cond & c
-        joined = df.join(m, cond, "left").drop(*[f"__key{i}" for i in range(len(self.keys))])
+        joined = df.join(broadcast_if_small(m), cond, "left").drop(*[f"__key{i}" for i in range(len(self.keys))])
         joined = joined.crossJoin(F.broadcast(self.overall))
         return joined.withColumn(
             target, F.coalesce(known(self.col), F.col("__mean"), F.col("__overall"))

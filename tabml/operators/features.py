@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.functions import known
+from tabml.operators.joins import broadcast_if_small
 
 
 def derive_family_features(
@@ -108,8 +109,8 @@ def index_categories(
     ``columns`` maps a dictionary name to ``(input column or expression, output column)``.
     A value is looked up exactly (case and spaces count); NULL and unseen values get
     the dictionary's size, one index past the last. Each lookup is an equi-join on
-    the value: adaptive execution broadcasts the dictionary when its measured size
-    is small and falls back to a shuffle join otherwise.
+    the value; the dictionary is broadcast when it has at most a million entries and
+    joined by shuffle otherwise.
     """
     # Entries per dictionary, as one row with a column per dictionary (a proven bound).
     sizes = dictionary.agg(
@@ -119,6 +120,7 @@ def index_categories(
         ]
     )
     out = df.crossJoin(F.broadcast(sizes))
+    dictionary = broadcast_if_small(dictionary)
     for name, (source, target) in columns.items():
         lookup = dictionary.where(F.col("column_name") == name).select(
             F.col("value").alias(f"__value_{target}"), F.col("index").alias(f"__index_{target}")
@@ -141,6 +143,7 @@ def decode_categories(
     """Turn indexes back into values: ``columns`` maps a dictionary name to
     ``(index column, output column)``. An index without an entry gives NULL."""
     out = df
+    dictionary = broadcast_if_small(dictionary)
     for name, (source, target) in columns.items():
         lookup = dictionary.where(F.col("column_name") == name).select(
             F.col("index").alias(f"__index_{target}"), F.col("value").alias(f"__value_{target}")

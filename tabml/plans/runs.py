@@ -336,9 +336,13 @@ def run_auc_by_day(spark: SparkSession, root: str) -> DataFrame:
     lab = labelled(spark, root, keep_time=True).withColumn("day", F.to_date("scored_at"))
     groups = ["run_id", "day"]
     areas = area_summary(_cumulative(lab, groups), groups)
-    rows = lab.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"))
-    return rows.join(areas, groups).select(
-        "run_id", "day", F.col("rows").cast("bigint").alias("rows"), "positives", F.col("roc_auc").alias("auc")
+    # Every labelled score is a positive or a negative, so the day's rows are their sum.
+    return areas.select(
+        "run_id",
+        "day",
+        (F.col("positives") + F.col("negatives")).cast("bigint").alias("rows"),
+        "positives",
+        F.col("roc_auc").alias("auc"),
     )
 
 

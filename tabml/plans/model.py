@@ -25,12 +25,14 @@ from tabml.operators.training import (
     candidates_frame,
     coefficient_rows,
     fit_candidates,
+    fit_fold_candidates,
     grid_candidates,
     logistic,
     margin_expr,
     margin_probability,
     mark_best,
     weighted_f1_by_candidate,
+    weighted_f1_by_fold,
     with_vector,
 )
 from tabml.plans.features import (
@@ -197,14 +199,8 @@ def tune_crossval(spark: SparkSession, root: str) -> DataFrame:
     run = ModelRun(spark, root)
     try:
         train = run.train.withColumn("fold", salted_bucket("fold", "passenger_id", FOLDS))
-        per_fold = None
-        for fold in range(FOLDS):
-            models = fit_candidates(
-                train.where(F.col("fold") != fold), run.candidates, "label", run.parallelism
-            )
-            part = weighted_f1_by_candidate(models, train.where(F.col("fold") == fold), "label")
-            part = part.withColumn("fold", F.lit(fold))
-            per_fold = part if per_fold is None else per_fold.unionByName(part)
+        models = fit_fold_candidates(train, run.candidates, FOLDS, "fold", "label", run.parallelism)
+        per_fold = weighted_f1_by_fold(models, train, "fold", "label")
         scores = (
             per_fold.groupBy("candidate")
             .agg(F.array_sort(F.collect_list(F.struct("fold", "weighted_f1"))).alias("__f"))

@@ -128,3 +128,23 @@ def test_reproduce_model_runs_reports_every_run(spark, sf001):
         if r.stored_scores is not None:
             assert 0 <= r.compared <= r.stored_scores
             assert 0.0 <= r.share_within_1e3 <= 1.0
+
+
+def test_fold_scores_match_separate_evaluation(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tabml.functions import salted_bucket
+    from tabml.operators.training import fit_fold_candidates, weighted_f1_by_candidate, weighted_f1_by_fold
+
+    run = MP.ModelRun(spark, sf001)
+    try:
+        train = run.train.withColumn("fold", salted_bucket("fold", "passenger_id", 3))
+        models = fit_fold_candidates(train, run.candidates[:2], 3, "fold", "label", 4)
+        got = {(r.candidate, r.fold): r.weighted_f1 for r in weighted_f1_by_fold(models, train).collect()}
+        for fold in range(3):
+            held = train.where(F.col("fold") == fold)
+            mine = {n: m for (f, n), m in models.items() if f == fold}
+            for r in weighted_f1_by_candidate(mine, held).collect():
+                assert got[(r.candidate, fold)] == pytest.approx(r.weighted_f1, abs=1e-12)
+    finally:
+        run.close()

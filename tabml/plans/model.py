@@ -33,6 +33,7 @@ from tabml.operators.training import (
     mark_best,
     weighted_f1_by_candidate,
     weighted_f1_by_fold,
+    with_feature_array,
     with_vector,
 )
 from tabml.plans.features import (
@@ -316,7 +317,7 @@ def reproduce_model_runs(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit(run_id).cast("bigint").alias("run_id"), sigmoid(margin_expr(model)).alias("refit_score"))
         for run_id, model in fitted
     ]
-    refits = features.select("passenger_id", F.inline(F.array(*entries)))
+    refits = with_feature_array(features).select("passenger_id", F.inline(F.array(*entries)))
     parts = scores.select("run_id", "passenger_id", "score").join(refits, ["run_id", "passenger_id"], "left")
     diff = F.abs(F.col("score") - F.col("refit_score"))
     stats = parts.groupBy("run_id").agg(

@@ -32,7 +32,7 @@ from tabml.operators.metrics import classification_summary
 from tabml.operators.profile import drop_sparse_columns, missing_counts
 from tabml.operators.ranking import binary_metrics, roc_curve
 from tabml.operators.scoring import score_linear
-from tabml.operators.split import keyed_split, kfold_assignment
+from tabml.operators.split import keyed_split, kfold_assignment, random_split
 from tabml.plans.passengers import (
     CURRENT_PASSENGERS_SQL,
     current_of,
@@ -527,8 +527,6 @@ FROM ({KEYED_SPLIT_SQL}) WHERE split = 'train'
 
 
 def random_split_rows(spark: SparkSession, root: str) -> DataFrame:
-    from tabml.operators.split import random_split
-
     return random_split(feature_frame(spark, root), (0.8, 0.2), SPLIT_SEED).select("passenger_id", "split")
 
 

@@ -15,6 +15,7 @@ TITLE_PATTERN = r"([A-Za-z]+)\."
 
 
 def is_floating(dtype: DataType) -> bool:
+    """Whether a column type is float or double (the types that can hold NaN)."""
     return isinstance(dtype, (DoubleType, FloatType))
 
 
@@ -54,6 +55,7 @@ def extract_title(name: str | Column) -> Column:
 
 
 def sigmoid(margin: Column) -> Column:
+    """The logistic function of a margin: the class-1 probability."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 

@@ -27,6 +27,7 @@ def add_sum(df: DataFrame, cols: Sequence[str], out: str) -> DataFrame:
 
 
 def add_constant(df: DataFrame, out: str, value) -> DataFrame:
+    """Add a column holding the same value on every row."""
     return df.withColumn(out, F.lit(value))
 
 

@@ -81,6 +81,7 @@ def dictionary_inputs(embarked_col: str = "embarked_filled") -> dict:
 
 
 def index_outputs(embarked_col: str = "embarked_filled") -> dict:
+    """Dictionary name -> (column it encodes, index column it produces)."""
     return {
         "sex": ("sex", "sex_index"),
         "embarked": (embarked_col, "embarked_index"),
@@ -89,6 +90,7 @@ def index_outputs(embarked_col: str = "embarked_filled") -> dict:
 
 
 def with_filled_embarked_constant(df: DataFrame) -> DataFrame:
+    """Add ``embarked_filled``: the port, or 'S' where it is missing."""
     return df.withColumn("embarked_filled", F.coalesce(F.col("embarked"), F.lit(DEFAULT_PORT)))
 
 
@@ -342,10 +344,12 @@ FROM m
 
 
 def index_categories_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sex, filled port and mapped title of every current passenger as dictionary indexes."""
     return feature_frame(spark, root).select("passenger_id", "sex_index", "embarked_index", "title_index")
 
 
 def decode_category_indexes(spark: SparkSession, root: str) -> DataFrame:
+    """Turn each passenger's category indexes back into their values through the dictionary."""
     prepared, state = fit_feature_state(spark, root)
     indexed = index_categories(prepared, state.dictionary, index_outputs()).select(
         "passenger_id", "sex_index", "embarked_index", "title_index"
@@ -468,6 +472,7 @@ def refresh_feature_table(spark: SparkSession, root: str, backfill_share: float
 
 
 def assemble_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten features of every current passenger as one ordered array (NULL if any is missing)."""
     return feature_frame(spark, root).select(
         "passenger_id", "survived", assemble_array(FEATURE_COLUMNS).alias("features")
     )
@@ -482,6 +487,7 @@ def quantile_bins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_new_passenger_features(spark: SparkSession, root: str) -> DataFrame:
+    """Features of the unlabelled passengers, encoded with the labelled passengers' dictionaries."""
     return new_passenger_frame(spark, root)
 
 
@@ -489,6 +495,7 @@ def prepare_new_passenger_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_split_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each current passenger's hash bucket and train/test split."""
     return keyed_split(current_passengers(spark, root), "passenger_id", SPLIT_SEED).select(
         "passenger_id", "bucket", "split"
     )
@@ -503,6 +510,7 @@ FROM ({CURRENT_PASSENGERS_SQL})
 
 
 def split_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers per split and label, to check the balance of the split."""
     split = keyed_split(current_passengers(spark, root), "passenger_id", SPLIT_SEED)
     return split.groupBy("split", "survived").agg(F.count(F.lit(1)).alias("passengers"))
 
@@ -515,6 +523,7 @@ GROUP BY s.split, c.survived
 
 
 def kfold_assignment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Three hashed cross-validation folds over the training passengers."""
     split = keyed_split(current_passengers(spark, root), "passenger_id", SPLIT_SEED)
     train = split.where(F.col("split") == "train")
     return kfold_assignment(train, "passenger_id", FOLDS).select("passenger_id", "fold")
@@ -527,6 +536,7 @@ FROM ({KEYED_SPLIT_SQL}) WHERE split = 'train'
 
 
 def random_split_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Unkeyed random 80/20 split of the feature rows (changes with partitioning)."""
     return random_split(feature_frame(spark, root), (0.8, 0.2), SPLIT_SEED).select("passenger_id", "split")
 
 
@@ -548,6 +558,7 @@ class FittedFeatureState:
 
 
 def fit_on_training(train_titled: DataFrame) -> FittedFeatureState:
+    """Learn the age means, the port mode and the dictionaries from training rows."""
     age_fill = GroupMeanFill.fit(train_titled, "age", ["mapped_title"], digits=0)
     embarked_fill = ModeFill.fit(train_titled, "embarked")
     filled = embarked_fill.transform(train_titled, out="embarked_filled")
@@ -574,6 +585,7 @@ def save_state(spark: SparkSession, state: FittedFeatureState, out: str) -> Fitt
 
 
 def split_titled(spark: SparkSession, root: str) -> DataFrame:
+    """Current passengers with titles and their keyed split."""
     return keyed_split(titled_current(spark, root), "passenger_id", SPLIT_SEED)
 
 
@@ -647,12 +659,14 @@ def prepare_features_fitted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_fixed_model(spark: SparkSession, root: str) -> DataFrame:
+    """Margin, probability and prediction of the fixed-weight model for every passenger."""
     return fixed_scores(feature_table(spark, root)).select(
         "passenger_id", "survived", "margin", "probability", "prediction"
     )
 
 
 def positive_scores(spark: SparkSession, root: str) -> DataFrame:
+    """(score, label) pairs of the labelled, scored passengers."""
     scored = score_fixed_model(spark, root)
     return scored.where(F.col("probability").isNotNull() & F.col("survived").isin(0, 1)).select(
         "passenger_id", F.col("probability").alias("score"), F.col("survived").cast("double").alias("label")
@@ -668,6 +682,7 @@ def holdout_scored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fixed_model_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, weighted precision and F1 and ROC area of the fixed-weight model on the test split."""
     test = holdout_scored(spark, root)
     summary = classification_summary(test, [], "label", "prediction")
     areas = binary_metrics(test, [], "margin", "label")
@@ -681,6 +696,7 @@ def fixed_model_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fixed_model_roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """ROC curve of the fixed-weight model's margins on the test split."""
     test = holdout_scored(spark, root)
     return roc_curve(test, [], "margin", "label").select("threshold", "tp", "fp", "fpr", "tpr")
 
@@ -713,6 +729,7 @@ def gender_prediction(df: DataFrame) -> DataFrame:
 
 
 def gender_baseline_submission(spark: SparkSession, root: str) -> DataFrame:
+    """Submission of the one-rule baseline: female passengers survive."""
     result = gender_prediction(current_new_passengers(spark, root)).select(
         "passenger_id", F.col("prediction").alias("survived")
     )
@@ -726,6 +743,7 @@ SELECT DISTINCT passenger_id, CASE WHEN sex = 'female' THEN 1 ELSE 0 END AS surv
 
 
 def gender_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of the one-rule baseline on labelled passengers, the bar a model must beat."""
     labelled = gender_prediction(current_passengers(spark, root)).where(F.col("survived").isin(0, 1))
     return classification_summary(labelled, [], "survived", "prediction").select(
         F.col("rows").cast("bigint").alias("rows"), "accuracy", "weighted_precision", "weighted_f1"

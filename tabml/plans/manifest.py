@@ -116,6 +116,7 @@ def quarantine_manifest_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manifest_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of every manifest file: lines, headers, blanks, parsed and rejected lines, passengers, deliveries."""
     lines = read_table(spark, root, "manifest_lines")
     return file_summary(lines, classify_lines(lines))
 

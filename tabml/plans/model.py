@@ -70,6 +70,7 @@ def candidates(spark: SparkSession, root: str) -> list[Candidate]:
 
 
 def param_grid_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """The sixteen tuning candidates in grid order."""
     return candidates_frame(spark, candidates(spark, root))
 
 
@@ -190,6 +191,7 @@ def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tune_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """Validation weighted F1 of every candidate on the inner split; the winner is refitted and saved."""
     run = ModelRun(spark, root)
     run.fitted()  # tunes, then refits and saves the winner
     return run.holdout
@@ -243,6 +245,7 @@ def train_tune_evaluate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_trained_model(spark: SparkSession, root: str) -> DataFrame:
+    """Margin, probability and class of the tuned model for each test passenger."""
     return ModelRun(spark, root).predictions()
 
 

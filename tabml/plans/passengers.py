@@ -66,6 +66,7 @@ LEFT JOIN title_map m ON m.title = regexp_extract(c.name, '([A-Za-z]+)\\.', 1)
 
 
 def passengers(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored passenger load."""
     return read_table(spark, root, "passengers")
 
 
@@ -75,6 +76,7 @@ def current_of(loads: DataFrame) -> DataFrame:
 
 
 def current_passengers(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of every passenger."""
     return current_of(passengers(spark, root))
 
 
@@ -84,6 +86,7 @@ def with_titles(df: DataFrame, title_map: DataFrame) -> DataFrame:
 
 
 def titled_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current passengers with ``title`` and ``mapped_title``."""
     return with_titles(current_passengers(spark, root), read_table(spark, root, "title_map"))
 
 
@@ -96,6 +99,7 @@ CURRENT_BUCKETS = 64
 
 
 def passenger_bucket() -> Column:
+    """Hash bucket of the passenger id in the current table."""
     return F.pmod(F.xxhash64("passenger_id"), F.lit(CURRENT_BUCKETS)).cast("int")
 
 
@@ -125,6 +129,7 @@ def upsert_current(spark: SparkSession, table: str, load: DataFrame, stage: str)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current passenger table written by :func:`upsert_current`."""
     return spark.read.parquet(table).select(*PASSENGER_COLUMNS)
 
 
@@ -274,6 +279,7 @@ SPARSE_COLUMNS_SQL = (
 
 
 def category_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Current passengers per value of sex, embarked, pclass and survived (NULL is a value)."""
     return value_counts(current_passengers(spark, root), CATEGORICAL_COLUMNS)
 
 
@@ -288,6 +294,7 @@ CATEGORY_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
 
 
 def extract_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Each current passenger's title as written in the name."""
     return current_passengers(spark, root).select("passenger_id", "name", extract_title("name").alias("title"))
 
 
@@ -298,6 +305,7 @@ FROM ({CURRENT_PASSENGERS_SQL})
 
 
 def normalize_titles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each current passenger's title and its mapped title."""
     return titled_current(spark, root).select("passenger_id", "title", "mapped_title")
 
 
@@ -305,6 +313,7 @@ NORMALIZE_TITLES_SQL = f"SELECT passenger_id, title, mapped_title FROM ({TITLED_
 
 
 def title_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Current passengers per (title, mapped title)."""
     return titled_current(spark, root).groupBy("title", "mapped_title").agg(F.count(F.lit(1)).alias("passengers"))
 
 
@@ -314,6 +323,7 @@ SELECT title, mapped_title, count(*) AS passengers FROM ({TITLED_PASSENGERS_SQL}
 
 
 def mean_age_by_title(spark: SparkSession, root: str) -> DataFrame:
+    """Mean known age per mapped title: the statistic behind the age constants."""
     age = known("age")
     return titled_current(spark, root).groupBy("mapped_title").agg(
         F.count(F.lit(1)).alias("passengers"),
@@ -385,6 +395,7 @@ LEFT JOIN a ON a.embarked IS NOT DISTINCT FROM k.embarked
 
 
 def survival_rate_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Survival rate per mapped title, class and sex among labelled passengers."""
     labelled = titled_current(spark, root).where(F.col("survived").isin(0, 1))
     return labelled.groupBy("mapped_title", "pclass", "sex").agg(
         F.count(F.lit(1)).alias("passengers"),
@@ -405,6 +416,7 @@ FROM ({TITLED_PASSENGERS_SQL}) WHERE survived IN (0, 1) GROUP BY mapped_title, p
 
 
 def fill_age_by_title_constants(spark: SparkSession, root: str) -> DataFrame:
+    """Ages filled with the constant of the passenger's mapped title."""
     filled = with_constant_age_fill(titled_current(spark, root), read_table(spark, root, "age_defaults"))
     return filled.select("passenger_id", "mapped_title", "age_filled")
 
@@ -445,6 +457,7 @@ FROM t LEFT JOIN g ON g.mapped_title IS NOT DISTINCT FROM t.mapped_title CROSS J
 
 
 def fill_embarked_constant(spark: SparkSession, root: str) -> DataFrame:
+    """Ports filled with 'S' where missing."""
     cur = current_passengers(spark, root)
     return fill_constant(cur, {"embarked": DEFAULT_PORT}, out={"embarked": "embarked_filled"}).select(
         "passenger_id", "embarked_filled"
@@ -474,6 +487,7 @@ SELECT c.passenger_id, coalesce(c.embarked, (SELECT embarked FROM m)) AS embarke
 
 
 def derive_family_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """Family size and the travelling-alone flag of every current passenger."""
     return derive_family_features(current_passengers(spark, root)).select("passenger_id", "family_size", "alone")
 
 

@@ -31,6 +31,7 @@ THRESHOLD = 0.5
 
 
 def valid_score() -> F.Column:
+    """A score that is neither NULL nor NaN."""
     return F.col("score").isNotNull() & ~F.isnan("score")
 
 
@@ -59,10 +60,12 @@ def labelled_scores_of(scores: DataFrame, current: DataFrame, keep_time: bool =
 
 
 def labelled(spark: SparkSession, root: str, keep_time: bool = False) -> DataFrame:
+    """Labelled scores of every run (optionally with ``scored_at``)."""
     return labelled_scores_of(read_table(spark, root, "scores"), current_passengers(spark, root), keep_time)
 
 
 def labelled_scores(spark: SparkSession, root: str) -> DataFrame:
+    """One labelled score per (run, passenger): the input of every run metric."""
     return labelled(spark, root)
 
 
@@ -121,10 +124,12 @@ FROM j JOIN st USING (run_id) GROUP BY j.run_id
 
 
 def confusion_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts per run at threshold 0.5."""
     return confusion_counts(labelled(spark, root), ["run_id"], "label", "prediction")
 
 
 def confusion_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts per run at threshold 0.5."""
     return confusion_by_run(spark, root)
 
 
@@ -143,18 +148,22 @@ def _summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accuracy_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled scores and accuracy per run."""
     return _summary(spark, root).select("run_id", F.col("rows").cast("bigint").alias("rows"), "accuracy")
 
 
 def weighted_precision_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Label-weighted precision per run."""
     return _summary(spark, root).select("run_id", "weighted_precision")
 
 
 def weighted_f1_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Label-weighted F1 per run (the tuning metric)."""
     return _summary(spark, root).select("run_id", "weighted_f1")
 
 
 def class_metrics_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Support, predicted count, precision, recall and F1 per run and class."""
     return class_metrics(confusion_by_run(spark, root), ["run_id"])
 
 
@@ -209,14 +218,17 @@ def _areas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roc_auc_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC area per run, ties counting one half."""
     return _areas(spark, root).select("run_id", "positives", "negatives", F.col("roc_auc").alias("auc"))
 
 
 def pr_auc_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Area under the precision-recall curve per run."""
     return _areas(spark, root).select("run_id", "pr_auc")
 
 
 def binary_metrics_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Class counts, distinct scores and both areas per run."""
     return _areas(spark, root)
 
 
@@ -311,15 +323,18 @@ WHERE a.auc IS NOT NULL ORDER BY a.auc DESC, a.run_id LIMIT 10
 
 
 def approx_auc_binned_job(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate ROC area per run from at most 1000 score thresholds."""
     return approx_auc_binned(labelled(spark, root), ["run_id"], "score", "label", 1000)
 
 
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th score percentiles per run."""
     scores = read_table(spark, root, "scores").where(valid_score()).dropDuplicates(["run_id", "passenger_id"])
     return approx_quantiles(scores, ["run_id"], "score", [0.1, 0.5, 0.9], ["p10", "p50", "p90"])
 
 
 def score_histogram_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Positives, negatives and mean score in ten equal-width score bins per run."""
     return score_histogram(labelled(spark, root), ["run_id"], "score", "label", 10)
 
 

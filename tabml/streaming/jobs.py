@@ -293,5 +293,6 @@ def read_run_areas(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_sink(spark: SparkSession, out: str) -> DataFrame:
+    """A sink table written by one of the streaming jobs."""
     return spark.read.parquet(out)
 

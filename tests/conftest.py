@@ -25,9 +25,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from tabml.session import RECOMMENDED_CONF
+
     scratch = tempfile.mkdtemp(prefix="tabml-test-")
+    builder = SparkSession.builder
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
     session = (
-        SparkSession.builder.master("local[4]")
+        builder.master("local[4]")
         .appName("tabml-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

@@ -20,7 +20,7 @@ from tabml.operators.clean import (
     normalize_titles,
 )
 from tabml.operators.columns import head
-from tabml.operators.dedup import latest_per_key
+from tabml.operators.dedup import latest_per_key, one_per_key
 from tabml.operators.features import derive_family_features
 from tabml.operators.profile import missing_counts as profile_missing
 from tabml.operators.profile import sparse_columns as profile_sparse
@@ -503,7 +503,7 @@ FROM ({CURRENT_PASSENGERS_SQL})
 
 def current_new_passengers(spark: SparkSession, root: str) -> DataFrame:
     """One row per unlabelled passenger; rows sharing an id are exact copies."""
-    return read_table(spark, root, "new_passengers").dropDuplicates(["passenger_id"])
+    return one_per_key(read_table(spark, root, "new_passengers"), ["passenger_id"])
 
 
 def dedup_new_passengers(spark: SparkSession, root: str) -> DataFrame:

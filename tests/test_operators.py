@@ -93,3 +93,16 @@ def test_model_pipeline_fits_and_scores(spark, sf001):
     model = model_pipeline(FP.FEATURE_COLUMNS, reg_param=0.01, max_iter=10).fit(frame)
     scored = model.transform(frame)
     assert scored.count() > 0 and not math.isnan(scored.select(F.avg("prediction")).first()[0])
+
+
+def test_upsert_latest_is_order_free(spark):
+    from tabml.operators.dedup import upsert_latest
+
+    # Invented record versions, made up for this test.
+    a = spark.createDataFrame([(1, 1, "x"), (2, 1, "y")], "k int, t int, v string")
+    b = spark.createDataFrame([(1, 2, "x2"), (3, 1, "z")], "k int, t int, v string")
+    one = upsert_latest(upsert_latest(None, a, "k", "t"), b, "k", "t")
+    two = upsert_latest(upsert_latest(upsert_latest(None, b, "k", "t"), a, "k", "t"), a, "k", "t")
+    want = [(1, 2, "x2"), (2, 1, "y"), (3, 1, "z")]
+    assert sorted(map(tuple, one.collect())) == want
+    assert sorted(map(tuple, two.collect())) == want

@@ -50,6 +50,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that the sources have their target shares of words."""
     taken = mix_sources(docs).where("repeats > 0").select(F.col("doc_id").alias("_taken"), "repeats")
+    taken = taken.dropDuplicates(["_taken"])
     return (
         docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken"]))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(docs.columns)

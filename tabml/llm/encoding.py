@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-MOST_WORDS = 400_000  # words remembered at a time; then the memory starts anew
+# How byte-level tokenizers part a text before they merge bytes.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MOST_WORDS = 800_000  # words remembered at a time; then the memory starts anew
 RUN_CHARS = 2_000_000  # characters of text handled at a time
 
 
@@ -19,6 +23,24 @@ def load_tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+def fast_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The same byte-level tokenizer for a library that is quicker on short texts.
+
+    It needs a vocabulary whose ids are in order of the merges.
+    """
+    model = json.loads(tokenizer.to_str())
+    added = {token["content"]: token["id"] for token in model["added_tokens"]}
+    # The vocabulary writes printable bytes as themselves and the others as letters from U+0100 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte_of[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in added}
+    merged = [model["model"]["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's ids are not in order of its merges")
+    return tiktoken.Encoding("from_file", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=added)
+
+
 class SpacedEncoder:
     """Token ids of texts for a byte-level tokenizer that joins a space to the word after it.
 
@@ -30,6 +52,7 @@ class SpacedEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
+        self.fast = fast_encoding(self.tokenizer)
         self._forget()
 
     def _forget(self) -> None:
@@ -56,7 +79,8 @@ class SpacedEncoder:
 
     def _learn(self, new: list[str]) -> None:
         """Encode parts that were not seen yet and append their ids to the tables."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        plain, special = self.fast.encode_ordinary, self.fast.encode
+        encoded = [special(part, allowed_special="all") if "<|" in part else plain(part) for part in new]
         first, last = len(self.known), len(self.known) + len(new)
         while last > len(self.starts):
             for name in ("starts", "lengths", "blank_start", "blank_end"):

@@ -10,11 +10,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.llm.embedding_duplicates import embedding_duplicates
+from tabml.llm.main_text import TRAINING_PAGES, extract_main_text
 from tabml.llm.mixing import mix_sources
 from tabml.llm.near_duplicates import near_duplicates
+from tabml.llm.neighbours import nearest_neighbours
 from tabml.llm.packing import pack_documents
 from tabml.llm.quality import score_quality
 from tabml.llm.secret_scan import BASE_KINDS, find_secrets, listed
+from tabml.llm.sharding import assign_shards
+from tabml.llm.token_counts import count_tokens
+from tabml.llm.vectors import sample
 from tabml.session import table_path
 
 
@@ -32,7 +38,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where the secrets of each document are, with a hash of the positions of the plain patterns."""
     found = find_secrets(spark.read.parquet(table_path(root, "documents")).select("doc_id", "text", "source"))
     base = F.filter("secrets", lambda one: one["kind"].isin(*BASE_KINDS))
-    counts = [F.size(F.filter("secrets", lambda one, k=k: one["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    kinds = F.transform("secrets", lambda one: one["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     live = F.size(F.filter("secrets", lambda one: one["live"])).cast("long")
     return found.select(
         "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
@@ -60,3 +67,43 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = spark.read.parquet(table_path(root, "embeddings"))
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 2,048."""
+    counted = count_tokens(spark.read.parquet(table_path(root, "documents")), tokenizer_file("word_bpe_49k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return embedding_duplicates(spark.read.parquet(table_path(root, "embeddings")))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 40 shards of equal row counts, equal texts together."""
+    placed = assign_shards(spark.read.parquet(table_path(root, "documents")), 40)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page.
+
+    A page's address names the document that was made from it, so documents are the known
+    main texts that the model is trained on.
+    """
+    pages, documents = (spark.read.parquet(table_path(root, name)) for name in ("pages", "documents"))
+    some = sample(pages.select("page_id", "url"), TRAINING_PAGES).select("page_id").distinct()
+    some = pages.join(some, "page_id", "left_semi").select("url", "html")
+    some = some.withColumn("doc_id", F.regexp_extract("url", r"/(\d+)(?:\D*$|[.?#])", 1).try_cast("long"))
+    labelled = some.join(documents.select("doc_id", F.col("text").alias("main_text")), "doc_id").select("html", "main_text")
+    found = extract_main_text(pages.select("page_id", "url", "html"), labelled)
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))

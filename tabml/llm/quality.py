@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabml.llm import words
 from tabml.llm.stored import stored
+from tabml.llm.vectors import sample
 
 FEATURES = (
     "log_words", "log_word_length", "upper", "digits", "marks", "odd_marks", "foreign",
@@ -47,8 +48,7 @@ def score_quality(
     """The chance that each document is good, and whether it is kept.
 
     ``labels`` has the ids of some documents with a label 0 or 1; other labels are left
-    out. The classifier is fitted on ``training_rows`` of them, picked by a hash of the
-    id; everything else covers all documents. Returns one row for each document: the id,
+    out. The classifier is fitted on about ``training_rows`` of them, picked by a hash; everything else covers all documents. Returns one row for each document: the id,
     ``text_score`` (from the text alone), ``site_rate``, ``section_rate``, ``score`` (both
     combined) and ``kept`` (``score`` is at least ``least_score``).
 
@@ -63,8 +63,8 @@ def score_quality(
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in own.schema.fields[:3])
     features = stored(own.mapInArrow(_features, f"{kinds}, features array<double>"), "text_features")
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).where("label in (0, 1)")
-    sample = features.join(known, "id").orderBy(F.xxhash64("id"), "id").limit(training_rows).select("features", "label")
-    mean, spread, weights, base = _fit(np.array([(*r.features, r.label) for r in sample.collect()], float))
+    training = sample(features.join(known, "id").select("id", "features", "label"), training_rows)
+    mean, spread, weights, base = _fit(np.array([(*r.features, r.label) for r in training.collect()], float))
     terms = [(F.col("features")[i] - float(m)) / float(s) * float(w) for i, (m, s, w) in enumerate(zip(mean, spread, weights[1:]))]
     evidence = sum(terms, F.lit(float(weights[0])))
     scored = features.select("id", "site", "section", evidence.alias("evidence"))

@@ -74,7 +74,8 @@ def _targets(totals: DataFrame, weights: Sequence[float], share: float, most: in
     budget = share * F.sum("source_size").over(everything)
     level = (budget - F.coalesce(F.sum("most").over(before), F.lit(0.0))) / F.sum("weight").over(onwards)
     ranked = ranked.withColumn("level", level).withColumn("full", F.col("most") <= F.col("level") * F.col("weight"))
-    ranked = ranked.withColumn("level", F.min(F.when(~F.col("full"), F.col("level"))).over(everything))
+    # Levels fall after the first source that isn't full; its own is the right one.
+    ranked = ranked.withColumn("level", F.max(F.when(~F.col("full"), F.col("level"))).over(everything))
     target = F.when(F.col("full"), F.col("most")).otherwise(F.col("level") * F.col("weight"))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     return ranked.select("source", "source_size", target.alias("target")).withColumn("whole", whole).withColumn(

@@ -25,9 +25,13 @@ def wanted(sizes, weights, share, most):
     return target
 
 
-def test_targets_and_taken_words(spark):
+UNEVEN = ["a"] * 300 + ["b"] * 40 + ["ß", "Z", None, "z"] * 25 + ["empty"]
+ALIKE = [f"s{i % 20}" for i in range(600)]
+
+
+@pytest.mark.parametrize("sources", [UNEVEN, ALIKE])
+def test_targets_and_taken_words(spark, sources):
     draw = random.Random(3)
-    sources = ["a"] * 300 + ["b"] * 40 + ["ß", "Z", None, "z"] * 25 + ["empty"]
     rows = [(i, s, "" if s == "empty" else "w " * draw.randrange(60)) for i, s in enumerate(sources)] + [(None, "a", None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     got = mix_sources(docs).collect()

@@ -2,7 +2,7 @@
 
 Vectors are dealt to the lists of their nearest coarse centres and stored as codes: for
 each part of the vector, the nearest of 256 centres of what the coarse centre leaves over.
-A vector is compared with every list that can hold a close enough partner. Distances to
+A vector is compared with every list whose cell comes close enough to it. Distances to
 the codes are sums of table entries; as the error of each code is stored too, they rule
 out only vectors that are too far away. The cosines of the others are then computed.
 """
@@ -22,9 +22,10 @@ from tabml.llm.stored import stored
 from tabml.llm.vectors import common_width, matrix, sample, usable
 
 TRAINING_ROWS = 8_000
-LIST_ROWS = 500  # rows for each coarse centre; at most MOST_LISTS centres
+LIST_ROWS = 1_000  # rows for each coarse centre; at most MOST_LISTS centres
 MOST_LISTS = 4_096
 BLOCK_ROWS = 2_000
+SPREAD = 3.0
 PART_WIDTH = 8
 CODES = 256
 
@@ -36,6 +37,7 @@ def embedding_duplicates(
     cosine: float = 0.95,
     training_rows: int = TRAINING_ROWS,
     block_rows: int = BLOCK_ROWS,
+    spread: float = SPREAD,
 ) -> DataFrame:
     """Link vectors with a cosine of at least ``cosine``, in double precision.
 
@@ -45,6 +47,11 @@ def embedding_duplicates(
     length than most link with nothing. Repeated rows link with each other. An empty table
     gives no rows.
 
+    Lists are searched as far as ``spread`` standard deviations of the way between partners
+    that lie in a random direction from each other: with 3, of pairs at the very limit one
+    in some thousands is missed, of closer ones none that tests have shown. From the square
+    root of the vectors' length on, no pair can be missed, but many lists are searched.
+
     The centres are fitted on about ``training_rows`` rows; every vector is indexed. Equal
     vectors are compared once, whatever their number, and a list too long for one task is
     compared in blocks of about ``block_rows``.
@@ -59,7 +66,7 @@ def embedding_duplicates(
     total = nodes.count()
     training = np.array([r.vector for r in sample(nodes.select("vector"), training_rows).collect()]).reshape(-1, width or 1)
     model = fit_codes(training, min(MOST_LISTS, max(1, total // LIST_ROWS)))
-    reach = float(np.sqrt(2 - 2 * cosine))
+    reach = float(np.sqrt(2 - 2 * cosine) * min(1.0, spread / np.sqrt(width or 1)))
     dealt = nodes.select("node", "copies", "vector").mapInArrow(
         partial(_deal, model=model, width=width, reach=reach), "list int, home boolean, node long, copies long, vector array<double>"
     )
@@ -116,10 +123,10 @@ def fit_codes(training: np.ndarray, lists: int) -> dict[str, list[np.ndarray] |
 
 
 def _deal(batches: Iterator[pa.RecordBatch], model: dict, width: int, reach: float) -> Iterator[pa.RecordBatch]:
-    """Each vector in its home list, and as a query in every list that can hold a partner.
+    """Each vector in its home list, and as a query in every list within ``reach``.
 
-    A partner within ``reach`` is nearer to its own list's centre than to this vector's. So
-    this vector lies at most ``reach`` beyond the plane half way between the two centres.
+    A partner in another list lies beyond the plane half way between the two centres, so
+    the distance to that plane is what counts.
     """
     coarse = model["coarse"]
     squares = (coarse**2).sum(1)

@@ -13,6 +13,7 @@ Two preparations exist:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -366,6 +367,10 @@ def decode_category_indexes(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select("passenger_id", "sex", "embarked", "title")
 
 
+# Columns that the features are made from; they stay however sparse they are.
+FEATURE_SOURCES = ["passenger_id", "survived", "pclass", "name", "sex", "age", "sib_sp", "parch", "fare", "embarked"]
+
+
 def prepare_features(spark: SparkSession, root: str) -> DataFrame:
     """The whole feature job.
 
@@ -376,7 +381,7 @@ def prepare_features(spark: SparkSession, root: str) -> DataFrame:
     out = new_output_dir(spark, "features")
     current = current_passengers(spark, root)
     missing_counts(current).write.parquet(f"{out}/missing_profile")
-    kept = drop_sparse_columns(current, 0.5, keep=["passenger_id", "survived", "age", "fare", "embarked", "sex"])
+    kept = drop_sparse_columns(current, 0.5, keep=FEATURE_SOURCES)
     titled = with_titles(kept, read_table(spark, root, "title_map"))
     prepared = with_filled_embarked_constant(
         with_constant_age_fill(titled, read_table(spark, root, "age_defaults"))
@@ -441,7 +446,7 @@ def refresh_features(spark: SparkSession, load: DataFrame, root: str, out: str,
         .join(touched, "bucket", "left_semi")
         .join(ids, "passenger_id", "left_anti")
     )
-    stage = f"{out}/staging/{step}"
+    stage = f"{out}/staging/{step}-{uuid.uuid4().hex}"  # a replay stages anew
     merged.write.partitionBy("bucket").parquet(f"{stage}/current")
     kept.unionByName(fresh).write.partitionBy("bucket").parquet(f"{stage}/features")
     for name in ("current", "features"):

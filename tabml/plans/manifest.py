@@ -6,13 +6,15 @@ its files under ``processed_files/batch=<key>``; that record is the batch's comm
 Readers keep only committed batches, so a batch that crashed half-way is invisible
 and its files are simply taken again by the next run. A batch replayed under the
 same key overwrites its own folders, and files already committed by another batch
-are skipped, so a file delivered twice is ingested once. The number of folders grows
-with the number of batches, not with the number of files.
+are skipped line by line: a file delivered twice is ingested once, and a file that
+reaches two batches in parts is ingested whole. Its first line has to be in the first
+part. The number of folders grows with the number of batches, not of files.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ REJECT_COLUMNS = ("file_name", "line_no", "line", "loaded_at", "reason")
 
 
 def _committed(spark: SparkSession, out: str) -> DataFrame | None:
-    """(batch, file_name) of every committed batch, or None before the first commit."""
+    """(batch, file_name, labelled) of every committed batch, or None before the first commit."""
     path = os.path.join(out, "processed_files")
     if not path_exists(spark, path):
         return None
@@ -39,34 +41,45 @@ def _committed(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def unprocessed(spark: SparkSession, lines: DataFrame, out: str, batch_key: str | None = None) -> DataFrame:
-    """Lines of files not committed by another batch (a replay of ``batch_key`` keeps its own)."""
+    """Lines not committed by another batch (a replay of ``batch_key`` keeps its own)."""
     done = _committed(spark, out)
     if done is None:
         return lines
     if batch_key is not None:
         done = done.where(F.col("batch") != batch_key)
-    return lines.join(done.select("file_name").distinct(), "file_name", "left_anti")
+    again = done.join(lines.select("file_name").distinct(), "file_name", "left_semi").select("batch", "file_name").distinct()
+    taken = [
+        spark.read.parquet(os.path.join(out, table)).select("batch", "file_name", "line_no")
+        .join(again, ["batch", "file_name"], "left_semi").select("file_name", "line_no")
+        for table in ("passenger_loads", "quarantine", "other_lines")
+    ]
+    return lines.join(reduce(DataFrame.unionAll, taken), ["file_name", "line_no"], "left_anti")
 
 
 def batch_key_of(lines: DataFrame) -> str:
-    """A key determined by the set of files in ``lines``: the sum of their 64-bit
-    hashes, computed by one small aggregate (no file list reaches the driver)."""
+    """A key determined by the set of lines: the sum of the 64-bit hashes of their file
+    names and numbers, computed by one aggregate (no list reaches the driver)."""
     total = (
-        lines.select("file_name").distinct()
-        .agg(F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("k"), F.count(F.lit(1)).alias("n"))
+        lines.select("file_name", "line_no").distinct()
+        .agg(F.sum(F.xxhash64("file_name", "line_no").cast("decimal(38,0)")).alias("k"), F.count(F.lit(1)).alias("n"))
         .first()
     )
     return f"f{total['n']}h{total['k'] if total['k'] is not None else 0}".replace("-", "m")
 
 
 def write_batch(spark: SparkSession, lines: DataFrame, out: str, batch_key: str) -> None:
-    """Parse one batch of manifest lines (whole files) and commit it under ``batch_key``."""
-    classified = classify_lines(lines).persist()
+    """Parse one batch of manifest lines and commit it under ``batch_key``."""
+    known = _committed(spark, out)
+    if known is not None:
+        known = known.where(F.col("batch") != batch_key)
+    classified = classify_lines(lines, known).persist()
     try:
         part = f"batch={batch_key}"
         parsed_rows(classified).write.mode("overwrite").parquet(os.path.join(out, "passenger_loads", part))
         rejected_lines(classified).write.mode("overwrite").parquet(os.path.join(out, "quarantine", part))
-        classified.select("file_name").distinct().write.mode("overwrite").parquet(
+        others = classified.where(F.col("kind").isin("header", "blank")).select("file_name", "line_no")
+        others.write.mode("overwrite").parquet(os.path.join(out, "other_lines", part))
+        classified.select("file_name", "labelled").distinct().write.mode("overwrite").parquet(
             os.path.join(out, "processed_files", part)
         )
     finally:

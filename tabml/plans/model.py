@@ -50,8 +50,8 @@ from tabml.sources.tables import read_table
 # Parameters of the single converged fit: penalty strength and L1 share.
 FIT_REG_PARAM = 0.1
 FIT_ELASTIC_NET = 0.25
-# "To convergence": an iteration cap far above what the solver needs, a tight tolerance.
-CONVERGED_MAX_ITER = 10000
+# To convergence: the solver's largest number of iterations and a tight tolerance.
+CONVERGED_MAX_ITER = 2**31 - 1
 CONVERGED_TOL = 1e-12
 INNER_SPLIT_SALT = "inner42"
 INNER_TRAIN_PERCENT = 80
@@ -164,7 +164,8 @@ class ModelRun:
             self.close()
 
     def test_rows(self) -> DataFrame:
-        test = self.frame.where((F.col("split") == "test") & F.col("survived").isin(0, 1))
+        """Test passengers with all features, those without a label included."""
+        test = self.frame.where(F.col("split") == "test")
         return with_vector(test, FEATURE_COLUMNS).withColumn("label", F.col("survived").cast("double"))
 
     def predictions(self) -> DataFrame:
@@ -172,6 +173,11 @@ class ModelRun:
         return scored.select("passenger_id", "survived", "margin", "probability", "prediction")
 
 
+def labelled(predictions: DataFrame) -> DataFrame:
+    """Predictions that can be compared with a label."""
+    return predictions.where(F.col("survived").isin(0, 1))
+
+
 def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Fit the elastic-net regression to convergence; return and save its coefficients."""
     run = ModelRun(spark, root)
@@ -225,7 +231,7 @@ def tune_crossval(spark: SparkSession, root: str) -> DataFrame:
 def train_tune_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """Tune, refit, score the test split, write the predictions and report metrics."""
     run = ModelRun(spark, root)
-    predictions = run.predictions()
+    predictions = labelled(run.predictions())
     out = new_output_dir(spark, "test_predictions")
     predictions.write.parquet(out)
     predictions = spark.read.parquet(out).withColumn("label", F.col("survived").cast("double"))
@@ -251,7 +257,7 @@ def predict_trained_model(spark: SparkSession, root: str) -> DataFrame:
 
 def roc_report(spark: SparkSession, root: str) -> DataFrame:
     """ROC curve and area of the tuned model over the test split, written as a table."""
-    preds = ModelRun(spark, root).predictions().withColumn("label", F.col("survived").cast("double"))
+    preds = labelled(ModelRun(spark, root).predictions()).withColumn("label", F.col("survived").cast("double"))
     curve = roc_curve(preds, [], "probability", "label")
     area = binary_metrics(preds, [], "probability", "label").select(F.col("roc_auc").alias("auc"))
     result = curve.crossJoin(F.broadcast(area)).select("threshold", "fpr", "tpr", "auc")

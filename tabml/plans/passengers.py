@@ -8,6 +8,8 @@ run them in DuckDB and compare.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,6 +120,7 @@ def upsert_current(spark: SparkSession, table: str, load: DataFrame, stage: str)
         return
     touched = load.select("bucket").distinct()
     old = spark.read.parquet(table).join(touched, "bucket", "left_semi").select(*PASSENGER_COLUMNS, "bucket")
+    stage = f"{stage}/{uuid.uuid4().hex}"  # a replay stages anew
     current_of(old.unionByName(load)).write.partitionBy("bucket").parquet(stage)
     (
         spark.read.parquet(stage)
@@ -136,11 +139,15 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 def merge_passenger_loads(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the passenger loads into a fresh current table and return that table.
 
-    The table is written under the work folder; :func:`upsert_current` applies
-    further loads to it.
+    The earlier half of the loads makes the table, the later half is merged into it. The
+    table is written under the work folder; :func:`upsert_current` applies further loads.
     """
-    table = new_output_dir(spark, "current_passengers")
-    upsert_current(spark, table, passengers(spark, root), new_output_dir(spark, "current_stage"))
+    table, stage = new_output_dir(spark, "current_passengers"), new_output_dir(spark, "current_stage")
+    loads = passengers(spark, root)
+    middle = loads.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    later = F.coalesce(F.col("loaded_at") > F.lit(middle), F.lit(False))
+    for part in (loads.where(~later), loads.where(later)):
+        upsert_current(spark, table, part, stage)
     return read_current(spark, table)
 
 

@@ -47,11 +47,9 @@ OUTPUT_COLUMNS = ("file_name", "line_no") + tuple(f[1] for f in FIELDS) + ("load
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-# A comma followed by an even number of quotes up to the end of the text. Applied to
-# the reversed line, it finds the commas preceded by an even number of quotes in the
-# original line, i.e. the commas outside quoted fields.
-_OUTSIDE_QUOTES_REVERSED = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-_SEPARATOR = "\u0001"
+# Stands for the commas between fields. Where a line holds it itself, it is written as
+# the escape character and a letter while the line is split.
+_SEPARATOR, _ESCAPE = "\u0001", "\u0002"
 
 
 def clean_line(line: Column) -> Column:
@@ -60,9 +58,20 @@ def clean_line(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Raw fields of a CSV line: split on commas outside double quotes."""
-    marked = F.reverse(F.regexp_replace(F.reverse(text), _OUTSIDE_QUOTES_REVERSED, _SEPARATOR))
-    return F.split(marked, _SEPARATOR, -1)
+    """Raw fields of a CSV line: split on commas outside double quotes.
+
+    Of the pieces between quotes, the first, third and so on lie outside quoted fields.
+    """
+    lit = F.lit
+    escaped = F.replace(F.replace(text, lit(_ESCAPE), lit(_ESCAPE + "e")), lit(_SEPARATOR), lit(_ESCAPE + "s"))
+    pieces = F.transform(
+        F.split(escaped, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, lit(","), lit(_SEPARATOR))).otherwise(piece),
+    )
+    return F.transform(
+        F.split(F.array_join(pieces, '"'), _SEPARATOR, -1),
+        lambda field: F.replace(F.replace(field, lit(_ESCAPE + "s"), lit(_SEPARATOR)), lit(_ESCAPE + "e"), lit(_ESCAPE)),
+    )
 
 
 def unquote(field: Column) -> Column:
@@ -76,10 +85,13 @@ def unquote(field: Column) -> Column:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, known_files: DataFrame | None = None) -> DataFrame:
     """Every distinct (file_name, line_no) with its parse: ``kind`` is one of
     'header', 'blank', 'data' or 'rejected', ``reason`` is set for rejected lines,
-    and the typed passenger columns are set for data lines."""
+    and the typed passenger columns are set for data lines.
+
+    ``known_files`` (``file_name``, ``labelled``) tells the header kind of files whose
+    first lines were read earlier."""
     distinct = lines.dropDuplicates(["file_name", "line_no"])
     text = clean_line(F.col("line"))
     staged = distinct.withColumn("__text", text)
@@ -87,6 +99,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     files = staged.groupBy("file_name").agg(
         F.max(F.when(F.col("line_no") == 1, F.col("__text") == LABELLED_HEADER)).alias("__labelled")
     )
+    if known_files is not None:
+        known = known_files.groupBy("file_name").agg(F.max("labelled").alias("__known"))
+        files = files.join(known, "file_name", "left").select(
+            "file_name", F.coalesce("__labelled", "__known").alias("__labelled")
+        )
     staged = staged.join(files, "file_name", "left").withColumn(
         "__labelled", F.coalesce(F.col("__labelled"), F.lit(False))
     )

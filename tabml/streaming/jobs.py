@@ -92,10 +92,10 @@ def run_manifest_ingest(
 ) -> StreamingQuery:
     """Parse manifest lines as they arrive; append rows and rejects idempotently.
 
-    Each micro-batch holds whole files (a file's lines land together) and is committed
-    under its batch id (see :mod:`tabml.plans.manifest`): a batch replayed after a
-    restart overwrites its own output, and a file already committed by an earlier
-    batch, such as a second delivery, is skipped.
+    Each micro-batch is committed under its batch id (see :mod:`tabml.plans.manifest`): a
+    batch replayed after a restart overwrites its own output, and lines already committed
+    by an earlier batch, such as a second delivery, are skipped. A file's lines may be
+    spread over several micro-batches if its first line is in the first of them.
     """
     lines = _source(spark, source, schema, max_files)
 

@@ -74,7 +74,7 @@ def test_model_job_agrees_with_tuning(spark, sf001, holdout):
     for m in (report.accuracy, report.weighted_precision, report.weighted_f1):
         assert 0 <= m <= 1
     preds = MP.predict_trained_model(spark, sf001).collect()
-    assert len(preds) == report.test_rows
+    assert sum(r.survived in (0, 1) for r in preds) == report.test_rows
     for r in preds:
         assert r.probability == pytest.approx(1 / (1 + np.exp(-r.margin)))
         assert r.prediction == (1.0 if r.probability > 0.5 else 0.0)

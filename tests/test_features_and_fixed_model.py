@@ -211,3 +211,15 @@ def test_csv_round_trip(spark, odd, tmp_path):
     path = write_csv(current, str(tmp_path / "csv"))
     back = read_csv(spark, path, current.schema)
     assert same_frames(back, current)
+
+
+def test_sparse_feature_columns_stay(spark, sf001, tmp_path):
+    """A column that the features need is kept though most of its values are missing."""
+    for name in ("title_map", "age_defaults"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = spark.read.parquet(f"{sf001}/passengers.parquet")
+    rows.selectExpr(*(c if c != "parch" else "if(passenger_id % 10 < 7, null, parch) as parch" for c in rows.columns)).write.parquet(
+        f"{tmp_path}/passengers.parquet"
+    )
+    features = FP.prepare_features(spark, str(tmp_path))
+    assert "parch" in features.columns and features.count() == rows.select("passenger_id").distinct().count()

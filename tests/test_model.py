@@ -148,3 +148,10 @@ def test_fold_scores_match_separate_evaluation(spark, sf001):
                 assert got[(r.candidate, fold)] == pytest.approx(r.weighted_f1, abs=1e-12)
     finally:
         run.close()
+
+
+def test_unlabelled_test_passengers_are_scored(spark, odd):
+    frame = MP.fitted_feature_frame(spark, odd)[0].where("split = 'test'").dropna(subset=MP.FEATURE_COLUMNS)
+    want = {(r.passenger_id, r.survived) for r in frame.select("passenger_id", "survived").collect()}
+    got = {(r.passenger_id, r.survived) for r in MP.predict_trained_model(spark, odd).collect()}
+    assert got == want and any(label not in (0, 1) for _, label in got)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabml.llm.stored import stored
+
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{32,}"
@@ -85,6 +87,7 @@ def find_secrets(
         "id", "owner", "repository", F.xxhash64("text").alias("text_key"),
         F.explode(F.concat(*(_spans(F.col("text"), rank) for rank in range(len(KINDS))))).alias("span"),
     ).select("id", "text_key", "owner", "repository", "span.*").withColumn("value", F.sha2("value", 256))
+    found = stored(found, "found")  # read twice below
     held = (
         found.groupBy("value", "owner", "repository").agg(F.lit(1))
         .groupBy("value", "owner").agg(F.count("*").alias("repositories"))

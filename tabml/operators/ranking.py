@@ -6,34 +6,31 @@ would put a whole group -- possibly a third of all rows -- into one task. Instea
 running sums are computed in two levels:
 
 1. rows are first reduced to one row per (group, distinct score) with counts ``p, n``;
-2. each group's distinct scores are cut into score ranges ("buckets") at approximate
-   quantiles, so every bucket holds a similar share of the group;
-3. the per-bucket totals (groups x buckets rows, a small table) are accumulated with a
-   window per group, giving each bucket the counts of all higher buckets;
-4. the running sums inside a bucket come from a window partitioned by (group, bucket),
-   offset by the bucket's starting counts.
-
-All four steps are DataFrame operations, distributed by (group, bucket); the result
-is exact because equal scores always fall in the same bucket.
+2. one in ``RANGE_SCORES`` of these rows, picked by a hash of the score, ends a range of
+   scores: a group gets as many ranges as its own size asks for, a small one a single range;
+3. the totals of the ranges are accumulated with a window per group, giving each range
+   the counts of all higher ranges;
+4. the running sums inside a range come from a window partitioned by (group, range),
+   offset by the range's starting counts.
+
+All four steps are DataFrame operations, distributed by (group, range); the result
+is exact because equal scores always fall in the same range.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.functions import safe_divide
+from tabml.operators.joins import broadcast_if_small
 from tabml.session import work_dir
 
-# Score ranges per group for the running sums: at least DEFAULT_BUCKETS, more when a
-# group is large, so that no range holds much more than ROWS_PER_BUCKET distinct scores.
-DEFAULT_BUCKETS = 64
-MAX_BUCKETS = 8192
-ROWS_PER_BUCKET = 2_000_000
-# Largest (groups x buckets) table of range bounds or offsets that is broadcast.
+# Distinct scores in a range of the running sums, on average.
+RANGE_SCORES = 200_000
+# Largest table of range bounds or offsets that is broadcast.
 BROADCAST_ENTRIES = 1_000_000
 
 
@@ -69,25 +66,29 @@ def _with_group(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, li
     return df.withColumn("__all", F.lit(0)), ["__all"]
 
 
-def group_sizes(counts: DataFrame, group_cols: Sequence[str]) -> tuple[int, int]:
-    """(number of groups, rows of the largest group) from one small aggregate."""
-    row = counts.groupBy(*group_cols).count().agg(F.count(F.lit(1)), F.max("count")).first()
-    return int(row[0] or 0), int(row[1] or 0)
-
-
-def buckets_for(largest: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Number of score ranges so that the largest group's ranges hold about
-    ``rows_per_bucket`` distinct scores each (at least ``DEFAULT_BUCKETS``, at most
-    ``MAX_BUCKETS``)."""
-    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, math.ceil(largest / rows_per_bucket))))
+def _with_range(c: DataFrame, g: list[str], score: str, rows: int, range_scores: int) -> tuple[DataFrame, int]:
+    """Add ``__range`` (0 for a group's highest scores) and return the number of bounds."""
+    if rows <= range_scores:
+        return c.withColumn("__range", F.lit(0)), 0
+    # Beyond BROADCAST_ENTRIES bounds the ranges get longer instead of the table larger.
+    every = max(range_scores, rows // BROADCAST_ENTRIES)
+    picked = c.where(F.pmod(F.xxhash64(score), F.lit(every)) == 0)
+    bounds = picked.groupBy(*g).agg(F.sort_array(F.collect_list(score)).alias("__bounds")).checkpoint(eager=True)
+    total, longest = bounds.agg(F.sum(F.size("__bounds")), F.max(F.size("__bounds"))).first()
+    if not total:
+        return c.withColumn("__range", F.lit(0)), 0
+    same = [F.col(k).eqNullSafe(F.col(f"__b_{k}")) for k in g]
+    bounds = bounds.select(*(F.col(k).alias(f"__b_{k}") for k in g), "__bounds")
+    c = c.join(F.broadcast(bounds), same, "left").drop(*(f"__b_{k}" for k in g))
+    c = with_count_at_most(c, "__bounds", F.col(score), longest, "__le")
+    return c.withColumn("__range", F.lit(longest) - F.col("__le")).drop("__bounds", "__le"), total
 
 
 def cumulative_counts(
     counts: DataFrame,
     group_cols: Sequence[str] = (),
     score: str = "score",
-    buckets: int | None = None,
-    accuracy: int = 10000,
+    range_scores: int = RANGE_SCORES,
     materialize: bool = True,
 ) -> DataFrame:
     """Running counts over distinct scores in descending order, per group.
@@ -95,59 +96,54 @@ def cumulative_counts(
     Input: one row per (group, score) with ``p`` and ``n``. Output adds ``tp`` and
     ``fp`` (counts at this score or above), ``pos_total`` and ``neg_total`` (group totals),
     ``next_p`` and ``next_n`` (counts of the next lower score, NULL for the lowest),
-    ``is_first`` (highest score) and ``is_last`` (lowest score). ``buckets`` defaults to
-    a count sized from the largest group (:func:`buckets_for`).
+    ``is_first`` (highest score) and ``is_last`` (lowest score). A task sums about
+    ``range_scores`` distinct scores of a group at once.
     """
-    # The counts are read three times (range bounds, range totals, running sums), so
+    # The counts are read several times (range bounds, range totals, running sums), so
     # they are checkpointed once instead of recomputing their whole input each time;
     # ``materialize=False`` skips that when the counts are already a stored table.
+    work_dir(counts.sparkSession)
     if materialize:
-        work_dir(counts.sparkSession)
         counts = counts.checkpoint(eager=True)
     c, g = _with_group(counts, group_cols)
-    groups, largest = group_sizes(c, g)
-    if buckets is None:
-        buckets = buckets_for(largest)
-    accuracy = max(accuracy, 10 * buckets)
-    # The per-group range bounds and range offsets hold groups x buckets entries. They
-    # are broadcast when that is provably small; beyond it they are joined by shuffle.
-    small = F.broadcast if groups * buckets <= BROADCAST_ENTRIES else (lambda df: df)
     s = F.col(score)
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = c.groupBy(*g).agg(F.percentile_approx(s, probs, accuracy).alias("__bounds"))
-        # bucket 0 holds the highest scores; equal scores share a bucket.
-        c = with_count_at_most(c.join(small(bounds), g, "left"), "__bounds", s, len(probs), "__le")
-        c = c.withColumn("__bucket", F.lit(len(probs)) - F.col("__le")).drop("__bounds", "__le")
+    c, bounds = _with_range(c, g, score, c.count(), range_scores)
+
+    wr = Window.partitionBy(*g, "__range").orderBy(s.desc())
+    upto = wr.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = F.lead(F.struct(F.col("p"), F.col("n"))).over(wr)
+    if bounds:
+        totals = c.groupBy(*g, "__range").agg(
+            F.sum("p").alias("__bp"),
+            F.sum("n").alias("__bn"),
+            F.max_by(F.struct(F.col("p"), F.col("n")), s).alias("__first"),
+        )
+        wg = Window.partitionBy(*g).orderBy("__range")
+        before = wg.rowsBetween(Window.unboundedPreceding, -1)
+        whole = Window.partitionBy(*g)
+        offsets = totals.select(
+            *(F.col(k).alias(f"__o_{k}") for k in g),
+            F.col("__range").alias("__o_range"),
+            F.coalesce(F.sum("__bp").over(before), F.lit(0)).alias("__tp0"),
+            F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__fp0"),
+            F.lead("__first").over(wg).alias("__next_first"),
+            F.sum("__bp").over(whole).alias("pos_total"),
+            F.sum("__bn").over(whole).alias("neg_total"),
+        )
+        # One row for each range: many keys of bounded size, whichever way they are joined.
+        same = [F.col(k).eqNullSafe(F.col(f"__o_{k}")) for k in [*g]] + [F.col("__range") == F.col("__o_range")]
+        c = c.join(broadcast_if_small(offsets, BROADCAST_ENTRIES), same, "left")
+        following = F.coalesce(following, F.col("__next_first"))
     else:
-        c = c.withColumn("__bucket", F.lit(0))
-
-    totals = c.groupBy(*g, "__bucket").agg(
-        F.sum("p").alias("__bp"),
-        F.sum("n").alias("__bn"),
-        F.max_by(F.struct(F.col("p"), F.col("n")), s).alias("__first"),
-    )
-    wg = Window.partitionBy(*g).orderBy("__bucket")
-    before = wg.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*g)
-    offsets = totals.select(
-        *g,
-        "__bucket",
-        F.coalesce(F.sum("__bp").over(before), F.lit(0)).alias("__tp0"),
-        F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__fp0"),
-        F.lead("__first").over(wg).alias("__next_first"),
-        F.sum("__bp").over(whole).alias("pos_total"),
-        F.sum("__bn").over(whole).alias("neg_total"),
-    )
-
-    wb = Window.partitionBy(*g, "__bucket").orderBy(s.desc())
-    upto = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    nxt = F.coalesce(F.lead(F.struct(F.col("p"), F.col("n"))).over(wb), F.col("__next_first"))
+        whole = Window.partitionBy(*g, "__range")
+        c = c.select(
+            "*", F.lit(0).alias("__tp0"), F.lit(0).alias("__fp0"),
+            F.sum("p").over(whole).alias("pos_total"), F.sum("n").over(whole).alias("neg_total"),
+        )
     out = (
-        c.join(small(offsets), [*g, "__bucket"], "left")
-        .withColumn("tp", F.col("__tp0") + F.sum("p").over(upto))
+        c.withColumn("tp", F.col("__tp0") + F.sum("p").over(upto))
         .withColumn("fp", F.col("__fp0") + F.sum("n").over(upto))
-        .withColumn("__next", nxt)
+        .withColumn("__next", following)
         .select(
             *g,
             score,
@@ -250,11 +246,10 @@ def binary_metrics(
     group_cols: Sequence[str] = (),
     score: str = "score",
     label: str = "label",
-    buckets: int | None = None,
 ) -> DataFrame:
     """Exact ROC and precision-recall areas with class counts, per group."""
     counts = score_label_counts(df, group_cols, score, label)
-    return area_summary(cumulative_counts(counts, group_cols, score, buckets), group_cols)
+    return area_summary(cumulative_counts(counts, group_cols, score), group_cols)
 
 
 def roc_curve(
@@ -263,11 +258,10 @@ def roc_curve(
     score: str = "score",
     label: str = "label",
     drop_intermediate: bool = True,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Exact ROC curve per group (see :func:`roc_points`)."""
     counts = score_label_counts(df, group_cols, score, label)
-    cum = cumulative_counts(counts, group_cols, score, buckets)
+    cum = cumulative_counts(counts, group_cols, score)
     return roc_points(cum, group_cols, score, drop_intermediate)
 
 
@@ -291,9 +285,7 @@ def approx_auc_binned(
     c, g = _with_group(df.select(*group_cols, score, label).checkpoint(eager=True), group_cols)
     probs = [i / max_thresholds for i in range(1, max_thresholds)]
     bounds = c.groupBy(*g).agg(F.percentile_approx(F.col(score), probs, accuracy).alias("__bounds"))
-    groups, _ = group_sizes(c, g)
-    if groups * max_thresholds <= BROADCAST_ENTRIES:
-        bounds = F.broadcast(bounds)
+    bounds = broadcast_if_small(bounds, BROADCAST_ENTRIES // max_thresholds)
     s = F.col(score)
     y = F.col(label).cast("double")
     binned = (

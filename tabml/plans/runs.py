@@ -23,7 +23,7 @@ from tabml.operators.ranking import (
     score_label_counts,
 )
 from tabml.plans.passengers import CURRENT_PASSENGERS_SQL, current_passengers
-from tabml.session import new_output_dir
+from tabml.session import new_output_dir, work_dir
 from tabml.sources.tables import read_table
 
 # Scores above this are predicted as class 1.
@@ -200,6 +200,23 @@ WHERE support > 0 OR predicted > 0
 # ---------------------------------------------------------------- ranking metrics
 
 
+def _score_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Positives and negatives per run and distinct score, stored for several readers."""
+    work_dir(spark)
+    return score_label_counts(labelled(spark, root), ["run_id"]).checkpoint(eager=True)
+
+
+def _confusion_above(threshold: F.Column) -> list[F.Column]:
+    """Confusion counts from counts per score; scores above ``threshold`` are class 1."""
+    above = F.col("score") > threshold
+    return [
+        F.sum(F.when(above, F.col("p")).otherwise(0)).alias("tp"),
+        F.sum(F.when(above, F.col("n")).otherwise(0)).alias("fp"),
+        F.sum(F.when(above, 0).otherwise(F.col("n"))).alias("tn"),
+        F.sum(F.when(above, 0).otherwise(F.col("p"))).alias("fn"),
+    ]
+
+
 def _cumulative(labelled_df: DataFrame, groups: list[str]) -> DataFrame:
     counts = score_label_counts(labelled_df, groups, "score", "label")
     return cumulative_counts(counts, groups, "score")
@@ -284,10 +301,11 @@ def run_metrics_summary(spark: SparkSession, root: str) -> DataFrame:
     """One evaluation row per run found in ``model_runs`` or ``scores``; written as a table."""
     runs = read_table(spark, root, "model_runs")
     scores = read_table(spark, root, "scores")
-    lab = labelled_scores_of(scores, current_passengers(spark, root))
+    # Every metric follows from the counts per distinct score, so labels are joined once.
+    counts = _score_counts(spark, root)
     ids = runs.select("run_id").unionByName(scores.select("run_id")).distinct()
-    summary = with_class_metrics(confusion_counts(lab, ["run_id"], "label", "prediction"))
-    areas = binary_metrics(lab, ["run_id"], "score", "label")
+    summary = with_class_metrics(counts.groupBy("run_id").agg(*_confusion_above(F.lit(THRESHOLD))))
+    areas = area_summary(cumulative_counts(counts, ["run_id"], materialize=False), ["run_id"])
     out = (
         ids.join(runs.select("run_id", "model_name", "reg_param", "elastic_net_param"), "run_id", "left")
         .join(summary.select("run_id", "rows", "accuracy", "weighted_precision", "weighted_f1"), "run_id", "left")
@@ -346,6 +364,112 @@ FROM ({LABELLED_SCORES_SQL}) GROUP BY 1, 2
 """
 
 
+def calibration_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Mean score against the observed survival rate in ten equal-width score bins per run."""
+    rows = F.col("positives") + F.col("negatives")
+    return score_histogram_by_run(spark, root).select(
+        "run_id", "bin", rows.alias("rows"), "mean_score", (F.col("positives") / rows).alias("survival_rate")
+    )
+
+
+CALIBRATION_BY_RUN_SQL = f"""
+SELECT run_id, bin, positives + negatives AS rows, mean_score, positives / (positives + negatives) AS survival_rate
+FROM ({SCORE_HISTOGRAM_BY_RUN_SQL})
+"""
+
+
+# Thresholds that the sweep compares.
+SWEEP_THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+
+
+def threshold_sweep_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and weighted F1 per run if scores above each threshold counted as class 1.
+
+    Rows are reduced to counts per distinct score first; only those meet every threshold.
+    """
+    counts = score_label_counts(labelled(spark, root), ["run_id"])
+    thresholds = F.explode(F.array(*map(F.lit, SWEEP_THRESHOLDS))).alias("threshold")
+    swept = counts.select("*", thresholds).groupBy("run_id", "threshold").agg(*_confusion_above(F.col("threshold")))
+    return with_class_metrics(swept).select("run_id", "threshold", "accuracy", "weighted_f1")
+
+
+THRESHOLD_SWEEP_BY_RUN_SQL = f"""
+WITH l AS ({LABELLED_SCORES_SQL}),
+t AS (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[]) AS threshold),
+k AS (SELECT run_id, threshold, count(*) AS n,
+        count(*) FILTER (WHERE label = 1 AND score > threshold) AS tp, count(*) FILTER (WHERE label = 0 AND score > threshold) AS fp,
+        count(*) FILTER (WHERE label = 0 AND score <= threshold) AS tn, count(*) FILTER (WHERE label = 1 AND score <= threshold) AS fn
+      FROM l, t GROUP BY run_id, threshold)
+SELECT run_id, threshold, (tp + tn) / n AS accuracy,
+       (tp + fn) / n * CASE WHEN tp = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END
+     + (tn + fp) / n * CASE WHEN tn = 0 THEN 0 ELSE 2 * tn / (2 * tn + fp + fn) END AS weighted_f1
+FROM k
+"""
+
+
+PRODUCTION_RUN = 1
+
+
+def compare_runs_to_production(spark: SparkSession, root: str, production: int = PRODUCTION_RUN) -> DataFrame:
+    """Each run against the production run on the passengers that both have scored.
+
+    Both sides' areas and accuracies count shared passengers only. A run that shares none
+    has a row with ``shared`` 0 and no metrics.
+    """
+    work_dir(spark)
+    scored = labelled(spark, root)
+    base = scored.where(F.col("run_id") == production).select(
+        "passenger_id", F.col("score").alias("base_score"), F.col("prediction").alias("base_prediction")
+    )
+    right, base_right = F.col("prediction") == F.col("label"), F.col("base_prediction") == F.col("label")
+    pairs = (
+        scored.where(F.col("run_id") != production).join(base, "passenger_id", "left")
+        .select("run_id", "label", "score", "base_score", right.alias("right"), base_right.alias("base_right"))
+        .checkpoint(eager=True)
+    )
+    shared = F.count("base_score")
+    counts = pairs.groupBy("run_id").agg(
+        shared.alias("shared"),
+        (F.count_if(F.col("right") & F.col("base_right").isNotNull()) / F.nullif(shared, F.lit(0))).alias("run_accuracy"),
+        (F.count_if("base_right") / F.nullif(shared, F.lit(0))).alias("production_accuracy"),
+        F.count_if(F.col("right") & ~F.col("base_right")).alias("only_run_right"),
+        F.count_if(~F.col("right") & F.col("base_right")).alias("only_production_right"),
+    )
+    sides = pairs.where(F.col("base_score").isNotNull()).select(
+        "run_id", "label", F.posexplode(F.array("score", "base_score")).alias("side", "score")
+    )
+    areas = binary_metrics(sides, ["run_id", "side"]).groupBy("run_id").agg(
+        F.max(F.when(F.col("side") == 0, F.col("roc_auc"))).alias("run_auc"),
+        F.max(F.when(F.col("side") == 1, F.col("roc_auc"))).alias("production_auc"),
+    )
+    return counts.join(areas, "run_id", "left").select(
+        "run_id", "shared", "run_auc", "production_auc", "run_accuracy", "production_accuracy",
+        "only_run_right", "only_production_right",
+    )
+
+
+COMPARE_RUNS_TO_PRODUCTION_SQL = f"""
+WITH l AS ({LABELLED_SCORES_SQL}),
+j AS (SELECT l.run_id, l.label, l.score, b.score AS base_score, l.prediction = l.label AS ok, b.prediction = b.label AS base_ok
+      FROM l LEFT JOIN (SELECT * FROM l WHERE run_id = 1) b USING (passenger_id) WHERE l.run_id <> 1),
+s AS (SELECT run_id, 0 AS side, label, score FROM j WHERE base_score IS NOT NULL
+      UNION ALL SELECT run_id, 1, label, base_score FROM j WHERE base_score IS NOT NULL),
+r AS (SELECT *, rank() OVER (PARTITION BY run_id, side ORDER BY score)
+             + (count(*) OVER (PARTITION BY run_id, side, score) - 1) / 2.0 AS mean_rank FROM s),
+a AS (SELECT run_id, side, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n,
+             sum(mean_rank) FILTER (WHERE label = 1) AS ranks FROM r GROUP BY run_id, side),
+u AS (SELECT run_id, side, CASE WHEN p > 0 AND n > 0 THEN (ranks - p * (p + 1) / 2.0) / p / n END AS auc FROM a)
+SELECT j.run_id, count(base_score) AS shared,
+       (SELECT auc FROM u WHERE u.run_id = j.run_id AND side = 0) AS run_auc,
+       (SELECT auc FROM u WHERE u.run_id = j.run_id AND side = 1) AS production_auc,
+       count(*) FILTER (WHERE ok AND base_ok IS NOT NULL) / nullif(count(base_score), 0) AS run_accuracy,
+       count(*) FILTER (WHERE base_ok) / nullif(count(base_score), 0) AS production_accuracy,
+       count(*) FILTER (WHERE ok AND NOT base_ok) AS only_run_right,
+       count(*) FILTER (WHERE NOT ok AND base_ok) AS only_production_right
+FROM j GROUP BY j.run_id
+"""
+
+
 def run_auc_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC area per run and calendar day of ``scored_at`` (no time-zone shift)."""
     lab = labelled(spark, root, keep_time=True).withColumn("day", F.to_date("scored_at"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck
 from tabml.operators.ranking import (
     approx_auc_binned,
+    area_summary,
     binary_metrics,
     cumulative_counts,
     roc_curve,
@@ -33,6 +34,9 @@ CASES = [
     (R.score_histogram_by_run, R.SCORE_HISTOGRAM_BY_RUN_SQL),
     (R.run_auc_by_day, R.RUN_AUC_BY_DAY_SQL),
     (R.run_metrics_summary, R.RUN_METRICS_SUMMARY_SQL),
+    (R.calibration_by_run, R.CALIBRATION_BY_RUN_SQL),
+    (R.threshold_sweep_by_run, R.THRESHOLD_SWEEP_BY_RUN_SQL),
+    (R.compare_runs_to_production, R.COMPARE_RUNS_TO_PRODUCTION_SQL),
 ]
 
 
@@ -55,16 +59,28 @@ def test_auc_and_curve_small_answer(spark):
     assert (2, 3) in full and len(full) == 8
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 3, 64])
-def test_running_counts_do_not_depend_on_buckets(spark, sf001, buckets):
+@pytest.mark.parametrize("range_scores", [2, 7, 500])
+def test_running_counts_do_not_depend_on_ranges(spark, sf001, range_scores):
     lab = R.labelled(spark, sf001)
     counts = score_label_counts(lab, ["run_id"])
-    got = cumulative_counts(counts, ["run_id"], buckets=buckets).select("run_id", "score", "tp", "fp", "next_p", "next_n")
-    want = cumulative_counts(counts, ["run_id"], buckets=1).select(got.columns)
-    got_rows, want_rows = sorted(map(tuple, got.collect())), sorted(map(tuple, want.collect()))
+    got = cumulative_counts(counts, ["run_id"], range_scores=range_scores)
+    want = cumulative_counts(counts, ["run_id"], range_scores=10**9).select(got.columns)
+    got_rows, want_rows = sorted(map(str, got.collect())), sorted(map(str, want.collect()))
     assert got_rows == want_rows and len(got_rows) == counts.count()
 
 
+def test_one_large_run_among_many_small_ones(spark):
+    large = spark.range(20_000).selectExpr("0L as run_id", "id / 20000D as score", "cast(id % 3 = 0 as double) as label")
+    small = spark.range(1_200).selectExpr("1 + id div 4 as run_id", "(id % 4) / 4D as score", "cast(id % 4 > 1 as double) as label")
+    counts = score_label_counts(large.unionAll(small), ["run_id"])
+    split = area_summary(cumulative_counts(counts, ["run_id"], range_scores=100), ["run_id"])
+    got = {r.run_id: r.roc_auc for r in split.collect()}
+    assert len(got) == 301 and all(got[run] == 1.0 for run in range(1, 301))
+    positives, negatives = range(0, 20_000, 3), 20_000 - len(range(0, 20_000, 3))
+    below = sum(i - i // 3 for i in positives)  # negatives below each positive
+    assert got[0] == pytest.approx(below / len(positives) / negatives)
+
+
 def test_auc_brute_force_and_negation(spark, sf001):
     lab = R.labelled(spark, sf001)
     rows = lab.collect()

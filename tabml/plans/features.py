@@ -31,7 +31,7 @@ from tabml.operators.features import (
 )
 from tabml.operators.metrics import classification_summary
 from tabml.operators.profile import drop_sparse_columns, missing_counts
-from tabml.operators.ranking import binary_metrics, roc_curve
+from tabml.operators.ranking import binary_metrics, cumulative_counts, roc_curve
 from tabml.operators.scoring import score_linear
 from tabml.operators.split import keyed_split, kfold_assignment, random_split
 from tabml.plans.passengers import (
@@ -496,6 +496,59 @@ def prepare_new_passenger_features(spark: SparkSession, root: str) -> DataFrame:
     return new_passenger_frame(spark, root)
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Each feature's distribution among labelled and among unlabelled passengers.
+
+    The labelled values are cut into five parts of equal size. One row per feature and
+    part counts both sides; a part's ``upper`` is the value that ends it. Missing values
+    are a part of their own.
+    """
+    sides = feature_frame(spark, root).where(F.col("survived").isin(0, 1)).select(
+        F.lit(1).alias("p"), *FEATURE_COLUMNS
+    ).unionByName(new_passenger_frame(spark, root).select(F.lit(0).alias("p"), *FEATURE_COLUMNS))
+    cells = F.explode(F.array(*(
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in FEATURE_COLUMNS
+    ))).alias("cell")
+    work_dir(spark)
+    counts = sides.select("p", cells).groupBy("cell.feature", "cell.value").agg(
+        F.sum("p").alias("p"), F.sum(1 - F.col("p")).alias("n")
+    ).checkpoint(eager=True)
+    # A value's labelled copies take the places above - p + 1 to above, counted from the lowest.
+    placed = cumulative_counts(counts.where(F.col("value").isNotNull()), ["feature"], "value", materialize=False)
+    above = F.col("pos_total") - F.col("tp") + F.col("p")
+    cuts = placed.select(
+        "feature", "value", "p", above.alias("last"),
+        F.explode(F.transform(F.array(*map(F.lit, range(1, DRIFT_PARTS))), lambda k: F.ceil(k * F.col("pos_total") / DRIFT_PARTS))).alias("place"),
+    ).where((F.col("place") <= F.col("last")) & (F.col("place") > F.col("last") - F.col("p")))
+    # At most four values for each of ten features.
+    cuts = F.broadcast(cuts.groupBy("feature").agg(F.sort_array(F.collect_list("value")).alias("cuts")))
+    joined = counts.join(cuts, "feature", "left").withColumn("cuts", F.coalesce("cuts", F.array().cast("array<double>")))
+    part = F.when(F.col("value").isNotNull(), F.size(F.filter("cuts", lambda c: c < F.col("value"))))
+    return joined.groupBy("feature", part.alias("bin"), F.get("cuts", part).alias("upper")).agg(
+        F.sum("p").alias("labelled"), F.sum("n").alias("unlabelled")
+    )
+
+
+DRIFT_PARTS = 5
+
+FEATURE_DRIFT_SQL = f"""
+WITH l AS (SELECT * FROM ({PREPARE_FEATURES_SQL}) WHERE survived IN (0, 1)), u AS ({PREPARE_NEW_PASSENGER_FEATURES_SQL}),
+v AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS value, {side} AS labelled FROM {table}"
+    for c in FEATURE_COLUMNS for table, side in (("l", 1), ("u", 0))
+)}),
+o AS (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) AS place,
+             count(*) OVER (PARTITION BY feature) AS n FROM v WHERE labelled = 1 AND value IS NOT NULL),
+c AS (SELECT feature, list(value ORDER BY value) AS cuts
+      FROM o, range(1, 5) k(k) WHERE place = (k * n + 4) // 5 GROUP BY feature),
+b AS (SELECT v.*, cuts, CASE WHEN value IS NOT NULL THEN coalesce(len(list_filter(cuts, lambda x: x < value)), 0) END AS bin
+      FROM v LEFT JOIN c USING (feature))
+SELECT feature, CAST(bin AS INTEGER) AS bin, cuts[bin + 1] AS upper,
+       sum(labelled)::BIGINT AS labelled, sum(1 - labelled)::BIGINT AS unlabelled
+FROM b GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------- splits
 
 
@@ -577,15 +630,16 @@ def save_state(spark: SparkSession, state: FittedFeatureState, out: str) -> Fitt
     state.age_fill.overall.write.parquet(f"{out}/age_overall")
     state.embarked_fill.mode.write.parquet(f"{out}/embarked_mode")
     state.dictionary.write.parquet(f"{out}/dictionary")
+    return load_state(spark, out)
+
+
+def load_state(spark: SparkSession, path: str) -> FittedFeatureState:
+    """The fills and dictionaries that :func:`save_state` wrote under ``path``."""
+    means, overall = spark.read.parquet(f"{path}/age_means"), spark.read.parquet(f"{path}/age_overall")
     return FittedFeatureState(
-        GroupMeanFill(
-            state.age_fill.keys,
-            state.age_fill.col,
-            spark.read.parquet(f"{out}/age_means"),
-            spark.read.parquet(f"{out}/age_overall"),
-        ),
-        ModeFill(state.embarked_fill.col, spark.read.parquet(f"{out}/embarked_mode")),
-        spark.read.parquet(f"{out}/dictionary"),
+        GroupMeanFill(("mapped_title",), "age", means, overall),
+        ModeFill("embarked", spark.read.parquet(f"{path}/embarked_mode")),
+        spark.read.parquet(f"{path}/dictionary"),
     )
 
 
@@ -594,17 +648,17 @@ def split_titled(spark: SparkSession, root: str) -> DataFrame:
     return keyed_split(titled_current(spark, root), "passenger_id", SPLIT_SEED)
 
 
-def fitted_feature_frame(
-    spark: SparkSession, root: str, out: str | None = None
-) -> tuple[DataFrame, FittedFeatureState]:
-    """Features of every current passenger with ``split``, learned on training rows.
+def fitted_features(titled: DataFrame, out: str | None = None) -> tuple[DataFrame, FittedFeatureState]:
+    """Features of passengers that carry titles and a ``split``, learned on its training rows.
 
-    The split passengers are checkpointed once, since every fit and the final encoding
+    The columns in use are checkpointed once, since every fit and the final encoding
     read them; the learned state is saved under ``out`` (a fresh folder by default).
     """
+    spark = titled.sparkSession
     out = out or new_output_dir(spark, "fitted_state")
     work_dir(spark)
-    titled = split_titled(spark, root).checkpoint(eager=True)
+    used = [c for c in FEATURE_SOURCES if c != "name"]
+    titled = titled.select(*used, "mapped_title", "split").checkpoint(eager=True)
     state = save_state(spark, fit_on_training(titled.where(F.col("split") == "train")), out)
     prepared = state.age_fill.transform(titled, out="age_filled")
     prepared = state.embarked_fill.transform(prepared, out="embarked_filled")
@@ -613,6 +667,13 @@ def fitted_feature_frame(
     return frame.select("passenger_id", "split", "survived", *FEATURE_COLUMNS), state
 
 
+def fitted_feature_frame(
+    spark: SparkSession, root: str, out: str | None = None
+) -> tuple[DataFrame, FittedFeatureState]:
+    """Features of every current passenger with ``split`` (see :func:`fitted_features`)."""
+    return fitted_features(split_titled(spark, root), out)
+
+
 # Leakage-free features: fills and dictionaries learned from the keyed training split.
 PREPARE_FEATURES_FITTED_SQL = f"""
 WITH t AS (

@@ -1,8 +1,7 @@
 """The model job: leakage-free features, tuning, refit, scoring and reports.
 
 Training rows are the labelled (survived 0 or 1) rows of the keyed training split
-with all ten features present. Their vectors are cached once and reused by every
-fit; the inner validation split and the cross-validation folds are salted hashes of
+with all ten features present. They are stored once and read by every fit; the inner validation split and the cross-validation folds are salted hashes of
 the passenger key, so tuning gives the same candidates on any cluster layout.
 """
 
@@ -13,12 +12,16 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions import salted_bucket, sigmoid
+from tabml.operators.dedup import latest_per_key
+from tabml.operators.features import assemble_array
+from tabml.operators.joins import broadcast_if_small
 from tabml.operators.metrics import classification_summary
-from tabml.operators.ranking import binary_metrics, roc_curve
+from tabml.operators.ranking import area_summary, cumulative_counts, roc_points, score_label_counts
 from tabml.operators.split import keyed_split
 from tabml.operators.training import (
     Candidate,
@@ -39,11 +42,16 @@ from tabml.operators.training import (
 from tabml.plans.features import (
     FEATURE_COLUMNS,
     FOLDS,
+    SPLIT_SEED,
+    FittedFeatureState,
     feature_frame,
-    fitted_feature_frame,
+    fitted_features,
+    load_state,
+    save_state,
     write_submission,
 )
-from tabml.plans.passengers import current_new_passengers, with_titles
+from tabml.plans.manifest import ingest, read_loads
+from tabml.plans.passengers import current_new_passengers, current_passengers, with_titles
 from tabml.session import new_output_dir
 from tabml.sources.tables import read_table
 
@@ -55,7 +63,7 @@ CONVERGED_MAX_ITER = 2**31 - 1
 CONVERGED_TOL = 1e-12
 INNER_SPLIT_SALT = "inner42"
 INNER_TRAIN_PERCENT = 80
-PARALLELISM = 8
+PARALLELISM = 4
 
 
 def training_vectors(frame: DataFrame) -> DataFrame:
@@ -64,14 +72,14 @@ def training_vectors(frame: DataFrame) -> DataFrame:
     return with_vector(train, FEATURE_COLUMNS).withColumn("label", F.col("survived").cast("double"))
 
 
-def candidates(spark: SparkSession, root: str) -> list[Candidate]:
-    """Grid candidates from the fixed ``grid_values`` rule table (eight rows)."""
-    return grid_candidates([r.asDict() for r in read_table(spark, root, "grid_values").collect()])
+def candidates(grid: DataFrame) -> list[Candidate]:
+    """Grid candidates from a table of parameter values (a few rows)."""
+    return grid_candidates([r.asDict() for r in grid.collect()])
 
 
 def param_grid_candidates(spark: SparkSession, root: str) -> DataFrame:
     """The sixteen tuning candidates in grid order."""
-    return candidates_frame(spark, candidates(spark, root))
+    return candidates_frame(spark, candidates(read_table(spark, root, "grid_values")))
 
 
 PARAM_GRID_CANDIDATES_SQL = """
@@ -86,23 +94,72 @@ FROM r, m, t, e
 """
 
 
+@dataclass
+class PassengerModel:
+    """Everything that scoring a passenger takes: titles, fills, dictionaries and regression.
+
+    It is saved and loaded as one folder, so a later session can score new passengers
+    without the training data.
+    """
+
+    titles: DataFrame
+    state: FittedFeatureState
+    regression: LogisticRegressionModel
+
+    def save(self, path: str) -> None:
+        self.titles.write.parquet(f"{path}/titles")
+        save_state(self.titles.sparkSession, self.state, f"{path}/features")
+        self.regression.write().save(f"{path}/regression")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PassengerModel:
+        return cls(
+            spark.read.parquet(f"{path}/titles"),
+            load_state(spark, f"{path}/features"),
+            LogisticRegressionModel.load(f"{path}/regression"),
+        )
+
+    def score(self, passengers: DataFrame) -> DataFrame:
+        """``passenger_id, probability, survived`` for each row; the last two are NULL where
+        a feature is missing. ``passengers`` has the columns of the passenger tables."""
+        features = self.state.apply(with_titles(passengers, self.titles), with_label=False)
+        scored = features.withColumn("__x", assemble_array(FEATURE_COLUMNS)).select(
+            "passenger_id",
+            F.when(F.col("__x").isNotNull(), sigmoid(margin_expr(self.regression))).alias("probability"),
+        )
+        return scored.withColumn("survived", (F.col("probability") > 0.5).cast("int"))
+
+
 @dataclass
 class ModelRun:
     """One run of the model job; each stage is computed once and reused.
 
-    The leakage-free feature table is written once under the work folder, so every
-    fit and evaluation starts from a short lineage instead of re-running the feature
-    job. The training vectors are cached while candidates are fitted; call
-    :meth:`close` to release them.
+    ``passengers`` holds one row per passenger, ``titles`` maps titles and ``grid`` lists
+    the parameter values to try. The leakage-free feature table is written once under the
+    work folder, so every fit and evaluation starts from a short lineage. Each fit caches
+    its own blocks of training rows, so about ``parallelism`` copies of them are held at once.
     """
 
-    spark: SparkSession
-    root: str
+    passengers: DataFrame
+    titles: DataFrame
+    grid: DataFrame
     parallelism: int = PARALLELISM
 
+    @classmethod
+    def of_tables(cls, spark: SparkSession, root: str) -> ModelRun:
+        """A run over the current passengers of the tables in ``root``."""
+        return cls(
+            current_passengers(spark, root), read_table(spark, root, "title_map"), read_table(spark, root, "grid_values")
+        )
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.passengers.sparkSession
+
     @cached_property
-    def _frame_and_state(self):
-        frame, state = fitted_feature_frame(self.spark, self.root)
+    def _frame_and_state(self) -> tuple[DataFrame, FittedFeatureState]:
+        titled = keyed_split(with_titles(self.passengers, self.titles), "passenger_id", SPLIT_SEED)
+        frame, state = fitted_features(titled)
         path = new_output_dir(self.spark, "model_features")
         frame.write.parquet(path)
         return self.spark.read.parquet(path), state
@@ -112,21 +169,16 @@ class ModelRun:
         return self._frame_and_state[0]
 
     @property
-    def state(self):
+    def state(self) -> FittedFeatureState:
         return self._frame_and_state[1]
 
     @cached_property
     def train(self) -> DataFrame:
-        # Cached while fitting: every candidate fit iterates over these vectors.
-        return training_vectors(self.frame).persist()
-
-    def close(self) -> None:
-        if "train" in self.__dict__:
-            self.__dict__.pop("train").unpersist()
+        return training_vectors(self.frame)
 
     @cached_property
     def candidates(self) -> list[Candidate]:
-        return candidates(self.spark, self.root)
+        return candidates(self.grid)
 
     @cached_property
     def holdout(self) -> DataFrame:
@@ -156,12 +208,9 @@ class ModelRun:
         model.write().save(new_output_dir(self.spark, "tuned_model"))
         return model
 
-    def fitted(self) -> LogisticRegressionModel:
-        """Tune, refit the winner and release the cached training vectors."""
-        try:
-            return self.model
-        finally:
-            self.close()
+    def fitted(self) -> PassengerModel:
+        """The tuned model with all that it needs to score other passengers."""
+        return PassengerModel(self.titles, self.state, self.model)
 
     def test_rows(self) -> DataFrame:
         """Test passengers with all features, those without a label included."""
@@ -169,7 +218,7 @@ class ModelRun:
         return with_vector(test, FEATURE_COLUMNS).withColumn("label", F.col("survived").cast("double"))
 
     def predictions(self) -> DataFrame:
-        scored = margin_probability(self.fitted().transform(self.test_rows()))
+        scored = margin_probability(self.model.transform(self.test_rows()))
         return scored.select("passenger_id", "survived", "margin", "probability", "prediction")
 
 
@@ -180,7 +229,6 @@ def labelled(predictions: DataFrame) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Fit the elastic-net regression to convergence; return and save its coefficients."""
-    run = ModelRun(spark, root)
     lr = logistic(
         label="label",
         reg_param=FIT_REG_PARAM,
@@ -188,54 +236,52 @@ def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
         max_iter=CONVERGED_MAX_ITER,
         tol=CONVERGED_TOL,
     )
-    try:
-        model = lr.fit(run.train)
-    finally:
-        run.close()
+    model = lr.fit(ModelRun.of_tables(spark, root).train)
     model.write().save(new_output_dir(spark, "logistic_model"))
     return spark.createDataFrame(coefficient_rows(model, FEATURE_COLUMNS), "term string, coefficient double")
 
 
 def tune_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Validation weighted F1 of every candidate on the inner split; the winner is refitted and saved."""
-    run = ModelRun(spark, root)
-    run.fitted()  # tunes, then refits and saves the winner
+    run = ModelRun.of_tables(spark, root)
+    run.model  # refits and saves the winner
     return run.holdout
 
 
 def tune_crossval(spark: SparkSession, root: str) -> DataFrame:
     """Three-fold cross-validation over the grid, folds hashed from the passenger key."""
-    run = ModelRun(spark, root)
-    try:
-        train = run.train.withColumn("fold", salted_bucket("fold", "passenger_id", FOLDS))
-        models = fit_fold_candidates(train, run.candidates, FOLDS, "fold", "label", run.parallelism)
-        per_fold = weighted_f1_by_fold(models, train, "fold", "label")
-        scores = (
-            per_fold.groupBy("candidate")
-            .agg(F.array_sort(F.collect_list(F.struct("fold", "weighted_f1"))).alias("__f"))
-            .select("candidate", F.transform("__f", lambda s: s["weighted_f1"]).alias("fold_f1"))
-            .withColumn("mean_f1", F.aggregate("fold_f1", F.lit(0.0), lambda a, x: a + x) / F.size("fold_f1"))
-        )
-        table = mark_best(candidates_frame(spark, run.candidates).join(scores, "candidate", "left"), "mean_f1")
-        # Sixteen result rows: kept on the driver so the fits are not repeated.
-        table = spark.createDataFrame(table.orderBy("candidate").collect(), table.schema)
-        best_number = table.where("is_best").select("candidate").first()["candidate"]
-        best = next(c for c in run.candidates if c.number == best_number)
-        model = logistic(label="label", **best.params).fit(run.train)
-    finally:
-        run.close()
+    run = ModelRun.of_tables(spark, root)
+    train = run.train.withColumn("fold", salted_bucket("fold", "passenger_id", FOLDS))
+    models = fit_fold_candidates(train, run.candidates, FOLDS, "fold", "label", run.parallelism)
+    per_fold = weighted_f1_by_fold(models, train, "fold", "label")
+    scores = (
+        per_fold.groupBy("candidate")
+        .agg(F.array_sort(F.collect_list(F.struct("fold", "weighted_f1"))).alias("__f"))
+        .select("candidate", F.transform("__f", lambda s: s["weighted_f1"]).alias("fold_f1"))
+        .withColumn("mean_f1", F.aggregate("fold_f1", F.lit(0.0), lambda a, x: a + x) / F.size("fold_f1"))
+    )
+    table = mark_best(candidates_frame(spark, run.candidates).join(scores, "candidate", "left"), "mean_f1")
+    # Sixteen result rows: kept on the driver so the fits are not repeated.
+    table = spark.createDataFrame(table.orderBy("candidate").collect(), table.schema)
+    best_number = table.where("is_best").select("candidate").first()["candidate"]
+    best = next(c for c in run.candidates if c.number == best_number)
+    model = logistic(label="label", **best.params).fit(run.train)
     model.write().save(new_output_dir(spark, "crossval_model"))
     return table
 
 
+def evaluate(run: ModelRun) -> DataFrame:
+    """Write the predictions of labelled test passengers; return accuracy and the like."""
+    out = new_output_dir(run.spark, "test_predictions")
+    labelled(run.predictions()).write.parquet(out)
+    predictions = run.spark.read.parquet(out).withColumn("label", F.col("survived").cast("double"))
+    return classification_summary(predictions, [], "label", "prediction")
+
+
 def train_tune_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """Tune, refit, score the test split, write the predictions and report metrics."""
-    run = ModelRun(spark, root)
-    predictions = labelled(run.predictions())
-    out = new_output_dir(spark, "test_predictions")
-    predictions.write.parquet(out)
-    predictions = spark.read.parquet(out).withColumn("label", F.col("survived").cast("double"))
-    summary = classification_summary(predictions, [], "label", "prediction")
+    run = ModelRun.of_tables(spark, root)
+    summary = evaluate(run)
     b = run.best
     return summary.select(
         F.lit(b.number).cast("int").alias("best_candidate"),
@@ -252,14 +298,15 @@ def train_tune_evaluate(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_trained_model(spark: SparkSession, root: str) -> DataFrame:
     """Margin, probability and class of the tuned model for each test passenger."""
-    return ModelRun(spark, root).predictions()
+    return ModelRun.of_tables(spark, root).predictions()
 
 
 def roc_report(spark: SparkSession, root: str) -> DataFrame:
     """ROC curve and area of the tuned model over the test split, written as a table."""
-    preds = labelled(ModelRun(spark, root).predictions()).withColumn("label", F.col("survived").cast("double"))
-    curve = roc_curve(preds, [], "probability", "label")
-    area = binary_metrics(preds, [], "probability", "label").select(F.col("roc_auc").alias("auc"))
+    preds = labelled(ModelRun.of_tables(spark, root).predictions()).withColumn("label", F.col("survived").cast("double"))
+    counts = cumulative_counts(score_label_counts(preds, [], "probability"), [], "probability").checkpoint(eager=True)
+    curve = roc_points(counts, [], "probability")
+    area = area_summary(counts).select(F.col("roc_auc").alias("auc"))
     result = curve.crossJoin(F.broadcast(area)).select("threshold", "fpr", "tpr", "auc")
     path = new_output_dir(spark, "roc_report")
     result.write.parquet(path)
@@ -268,47 +315,98 @@ def roc_report(spark: SparkSession, root: str) -> DataFrame:
 
 def submission_trained_model(spark: SparkSession, root: str) -> DataFrame:
     """Predict every unlabelled passenger with the tuned model; write the submission."""
-    run = ModelRun(spark, root)
-    new = with_titles(current_new_passengers(spark, root), read_table(spark, root, "title_map"))
-    features = run.state.apply(new, with_label=False)
-    vec = with_vector(features, FEATURE_COLUMNS)
-    scored = margin_probability(run.fitted().transform(vec)).select(
-        "passenger_id", F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("survived")
-    )
-    result = features.select("passenger_id").join(scored, "passenger_id", "left")
+    model = ModelRun.of_tables(spark, root).fitted()
+    path = new_output_dir(spark, "new_passenger_predictions")
+    model.score(current_new_passengers(spark, root)).select("passenger_id", "survived").write.parquet(path)
+    result = spark.read.parquet(path)
     write_submission(spark, result, "submission_trained_model")
     return result
 
 
+def train_and_score_manifest_files(spark: SparkSession, root: str) -> DataFrame:
+    """From raw manifest files to predictions for the passengers of the unlabelled files.
+
+    Files with labels train the model. It is saved with its fills and dictionaries, loaded
+    back and scores the passengers of the other files, who are also written as a
+    submission. Rejected lines are quarantined and the metrics over the labelled test
+    passengers are written beside the model. Of several lines for one passenger the latest
+    loaded counts, then the one of the last file and line.
+    """
+    out = new_output_dir(spark, "manifest_model")
+    ingest(spark, read_table(spark, root, "manifest_lines"), f"{out}/ingest")
+    files = spark.read.parquet(f"{out}/ingest/processed_files").groupBy("file_name").agg(F.max("labelled").alias("labelled"))
+    loads = read_loads(spark, f"{out}/ingest").join(files, "file_name")
+    loads = loads.withColumn("version", F.struct("loaded_at", "file_name", "line_no"))
+    known, unknown = (latest_per_key(loads.where(which), "passenger_id", "version") for which in ("labelled", "not labelled"))
+    run = ModelRun(known, read_table(spark, root, "title_map"), read_table(spark, root, "grid_values"))
+    evaluate(run).select("rows", "accuracy", "weighted_precision").write.parquet(f"{out}/metrics")
+    run.fitted().save(f"{out}/model")
+    PassengerModel.load(spark, f"{out}/model").score(unknown).write.parquet(f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    write_submission(spark, predictions, "manifest_submission")
+    return predictions
+
+
+# Penalty strength and L1 share of the models that the ablation compares.
+ABLATION_REG_PARAM = 0.01
+ABLATION_ELASTIC_NET = 0.25
+
+
+def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
+    """What each feature is worth: log loss and accuracy on test passengers without it.
+
+    One model has all features, the others leave one out each; all are fitted to
+    convergence and score the same test passengers in a single pass.
+    """
+    run = ModelRun.of_tables(spark, root)
+    train = with_feature_array(run.train).select("label", "__x")
+
+    def fit(dropped: str) -> tuple[str, F.Column]:
+        places = [i for i, c in enumerate(FEATURE_COLUMNS) if c != dropped]
+        part = train.select("label", array_to_vector(F.array(*(F.col("__x")[i] for i in places))).alias("features"))
+        model = logistic(
+            reg_param=ABLATION_REG_PARAM, elastic_net_param=ABLATION_ELASTIC_NET,
+            max_iter=CONVERGED_MAX_ITER, tol=CONVERGED_TOL,
+        ).fit(part)
+        return dropped, margin_expr(model, places=places)
+
+    with ThreadPoolExecutor(max_workers=run.parallelism) as pool:
+        margins = list(pool.map(fit, ("none", *FEATURE_COLUMNS)))
+    entries = [F.struct(F.lit(dropped).alias("dropped"), margin.alias("margin")) for dropped, margin in margins]
+    scored = with_feature_array(labelled(run.test_rows())).select("label", F.inline(F.array(*entries)))
+    # -ln of the actual label's probability, in a form that doesn't overflow.
+    against = F.when(F.col("label") == 1, -F.col("margin")).otherwise(F.col("margin"))
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+    right = (F.col("margin") > 0) == (F.col("label") == 1)
+    return scored.groupBy("dropped").agg(
+        F.count("*").alias("test_rows"), F.avg(loss).alias("log_loss"), F.avg(right.cast("double")).alias("accuracy")
+    )
+
+
 def reproduce_model_runs(spark: SparkSession, root: str) -> DataFrame:
     """Refit each recorded run from its stored parameters and split seed, score its
     passengers, and compare with the stored scores.
 
     Per run: the keyed split with the run's seed and training share selects the
-    training rows of the feature table; the refit model scores every passenger the
-    run scored; the comparison reports how many scores matched and by how much they
-    differ. The fits are distributed jobs launched from a small thread pool.
+    training rows of the feature table; the comparison reports how many of the run's
+    scores the refit model matches and by how much they differ. Scores meet their
+    passenger's features and their run's coefficients by joins, so the plan is the same
+    for any number of runs.
     """
-    # One small row of settings per recorded run (the free-text notes stay behind).
-    runs = (
-        read_table(spark, root, "model_runs")
-        .select("run_id", "reg_param", "max_iter", "tol", "elastic_net_param", "split_seed", "train_ratio")
-        .collect()
+    runs = read_table(spark, root, "model_runs").select(
+        "run_id", "reg_param", "max_iter", "tol", "elastic_net_param", "split_seed", "train_ratio"
     )
     path = new_output_dir(spark, "reproduce_features")
     with_vector(feature_frame(spark, root), FEATURE_COLUMNS).withColumn(
         "label", F.col("survived").cast("double")
-    ).write.parquet(path)
+    ).select("passenger_id", "label", "features").write.parquet(path)
     features = spark.read.parquet(path)
-    scores = read_table(spark, root, "scores").where(F.col("score").isNotNull() & ~F.isnan("score")).dropDuplicates(
-        ["run_id", "passenger_id"]
-    )
 
     def refit(r):
         split = keyed_split(
             features, "passenger_id", int(r["split_seed"]), int(round(100 * (1 - r["train_ratio"])))
         )
-        train = split.where((F.col("split") == "train") & F.col("survived").isin(0, 1))
+        train = split.where((F.col("split") == "train") & F.col("label").isin(0, 1))
         lr = logistic(
             label="label",
             reg_param=r["reg_param"],
@@ -317,24 +415,27 @@ def reproduce_model_runs(spark: SparkSession, root: str) -> DataFrame:
             elastic_net_param=r["elastic_net_param"],
         )
         model = lr.fit(train)
-        return r["run_id"], model
+        return r["run_id"], float(model.intercept), model.coefficients.toArray().tolist()
 
+    # Fits are started from here one by one; of each run only its few parameters are held.
     with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
-        fitted = list(pool.map(refit, runs))
-    # Every refit model scores every passenger in a single pass over the features.
-    entries = [
-        F.struct(F.lit(run_id).cast("bigint").alias("run_id"), sigmoid(margin_expr(model)).alias("refit_score"))
-        for run_id, model in fitted
-    ]
-    refits = with_feature_array(features).select("passenger_id", F.inline(F.array(*entries)))
-    parts = scores.select("run_id", "passenger_id", "score").join(refits, ["run_id", "passenger_id"], "left")
+        fitted = list(pool.map(refit, runs.toLocalIterator()))
+    weights = spark.createDataFrame(fitted, "run_id long, intercept double, weights array<double>")
+    scores = read_table(spark, root, "scores").where(F.col("score").isNotNull() & ~F.isnan("score"))
+    scores = scores.select("run_id", "passenger_id", "score").join(
+        with_feature_array(features).select("passenger_id", "__x"), "passenger_id", "left"
+    ).dropDuplicates(["run_id", "passenger_id"])
+    parts = scores.join(broadcast_if_small(weights), "run_id", "left")
+    terms = F.zip_with("weights", "__x", lambda w, x: w * x)
+    margin = F.aggregate(terms, F.col("intercept"), lambda total, term: total + term)
+    parts = parts.withColumn("refit_score", sigmoid(margin))
     diff = F.abs(F.col("score") - F.col("refit_score"))
     stats = parts.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("stored_scores"),
         F.count("refit_score").alias("compared"),
         F.avg(diff).alias("mean_abs_diff"),
         F.max(diff).alias("max_abs_diff"),
-        F.avg(F.when(diff <= 1e-3, 1.0).otherwise(0.0)).alias("share_within_1e3"),
+        F.avg((diff <= 1e-3).cast("double")).alias("share_within_1e3"),
     )
     info = read_table(spark, root, "model_runs").select("run_id", "model_name", "split_seed", "train_ratio")
     return info.join(stats, "run_id", "left").withColumn(

@@ -29,11 +29,10 @@ from tabml.functions import known
 from tabml.operators.features import derive_family_features, index_categories
 from tabml.operators.metrics import confusion_counts
 from tabml.operators.profile import missing_long, missing_wide
-from tabml.operators.ranking import area_summary, cumulative_counts
+from tabml.operators.ranking import area_summary, cumulative_counts, score_label_counts
 from tabml.plans.features import FEATURE_COLUMNS, fixed_scores, index_outputs, with_filled_embarked_constant
 from tabml.plans.manifest import unprocessed, write_batch
 from tabml.plans.passengers import with_constant_age_fill, with_titles
-from tabml.session import path_exists
 
 
 def _source(spark: SparkSession, path: str, schema: StructType, max_files: int | None) -> DataFrame:
@@ -239,56 +238,29 @@ def run_auc_stream(
     once: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Exact per-run ROC area kept current as score rows arrive.
-
-    The least an exact area needs is the count of positives and negatives per (run,
-    distinct score). Those counts are a streaming aggregate in ``update`` mode, so each
-    micro-batch sees only the (run, score) pairs it changed. The counts are also kept
-    in ``<out>/_counts`` partitioned by run; each batch rewrites the partitions of the
-    runs it touched (staged under ``<out>/_staging/<batch id>`` and swapped in by
-    dynamic partition overwrite) and recomputes only those runs' areas. Work per batch
-    therefore follows the runs that received scores, not the whole history. A batch
-    replayed after a restart recomputes the same partitions.
+    """Counts for the exact ROC area of each run, kept current as score rows arrive.
+
+    The least an exact area needs is the number of positives and negatives per run and
+    distinct score. A micro-batch writes only the counts that it adds, in a folder of its
+    own under ``out``; a batch replayed after a restart overwrites its folder. Work per
+    batch follows the rows that arrived, not the history. :func:`read_run_areas` adds the
+    counts up.
     """
     lab = _labelled_stream(_source(spark, source, schema, max_files), labels)
-    counts = lab.groupBy("run_id", "score").agg(
-        F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")
-    )
-    counts_path = os.path.join(out, "_counts")
-    areas_path = os.path.join(out, "areas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        stage = os.path.join(out, "_staging", str(batch_id))
-        changed = batch.persist()
-        touched = changed.select("run_id").distinct()
-        merged = changed
-        if path_exists(session, counts_path):
-            kept = (
-                session.read.parquet(counts_path)
-                .join(touched, "run_id", "left_semi")
-                .join(changed.select("run_id", "score"), ["run_id", "score"], "left_anti")
-                .select("run_id", "score", "p", "n")
-            )
-            merged = kept.unionByName(changed)
-        merged.write.mode("overwrite").parquet(os.path.join(stage, "counts"))
-        fresh = session.read.parquet(os.path.join(stage, "counts"))
-        areas = area_summary(
-            cumulative_counts(fresh, ["run_id"], "score", materialize=False), ["run_id"]
-        ).select("run_id", "positives", "negatives", F.col("roc_auc").alias("auc"))
-        for frame, path in ((fresh, counts_path), (areas, areas_path)):
-            frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "run_id"
-            ).parquet(path)
-        changed.unpersist()
-
-    return _run(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, once, state_partitions)
+        added = score_label_counts(batch, ["run_id"])
+        added.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+
+    return _run(lab.writeStream.foreachBatch(handle), checkpoint, once, state_partitions)
 
 
 def read_run_areas(spark: SparkSession, out: str) -> DataFrame:
-    """The per-run areas maintained by :func:`run_auc_stream`."""
-    return spark.read.parquet(os.path.join(out, "areas")).select(
-        F.col("run_id").cast("bigint"), "positives", "negatives", "auc"
+    """The exact ROC area of each run from all counts that :func:`run_auc_stream` wrote."""
+    added = spark.read.parquet(out)
+    counts = added.groupBy("run_id", "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
+    return area_summary(cumulative_counts(counts, ["run_id"]), ["run_id"]).select(
+        "run_id", "positives", "negatives", F.col("roc_auc").alias("auc")
     )
 
 

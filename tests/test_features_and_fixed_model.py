@@ -30,6 +30,7 @@ CASES = [
     (FP.fixed_model_roc_curve, FP.FIXED_MODEL_ROC_CURVE_SQL),
     (FP.gender_baseline_metrics, FP.GENDER_BASELINE_METRICS_SQL),
     (FP.prepare_features_fitted, FP.PREPARE_FEATURES_FITTED_SQL),
+    (FP.feature_drift, FP.FEATURE_DRIFT_SQL),
 ]
 
 

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, same_frames
-from tabml.operators.training import grid_candidates
+from tabml.operators.training import grid_candidates, logistic, with_vector
 from tabml.plans import features as FP
 from tabml.plans import model as MP
+from tabml.sources.manifest import classify_lines, parsed_rows
 
 
 def test_grid_order(spark, sf001):
@@ -108,16 +109,13 @@ def test_single_pass_candidate_scoring_matches_model_transform(spark, sf001):
     from tabml.operators.metrics import confusion_counts, weighted_f1_expr
     from tabml.operators.training import fit_candidates, weighted_f1_by_candidate
 
-    run = MP.ModelRun(spark, sf001)
-    try:
-        models = fit_candidates(run.train, run.candidates[:3], "label", 3)
-        mine = {r.candidate: r.weighted_f1 for r in weighted_f1_by_candidate(models, run.train).collect()}
-        for number, model in models.items():
-            pred = model.transform(run.train)
-            ref = confusion_counts(pred, [], "label", "prediction").select(weighted_f1_expr().alias("f")).first().f
-            assert mine[number] == pytest.approx(ref, abs=1e-12)
-    finally:
-        run.close()
+    run = MP.ModelRun.of_tables(spark, sf001)
+    models = fit_candidates(run.train, run.candidates[:3], "label", 3)
+    mine = {r.candidate: r.weighted_f1 for r in weighted_f1_by_candidate(models, run.train).collect()}
+    for number, model in models.items():
+        pred = model.transform(run.train)
+        ref = confusion_counts(pred, [], "label", "prediction").select(weighted_f1_expr().alias("f")).first().f
+        assert mine[number] == pytest.approx(ref, abs=1e-12)
 
 
 def test_reproduce_model_runs_reports_every_run(spark, sf001):
@@ -136,22 +134,56 @@ def test_fold_scores_match_separate_evaluation(spark, sf001):
     from tabml.functions import salted_bucket
     from tabml.operators.training import fit_fold_candidates, weighted_f1_by_candidate, weighted_f1_by_fold
 
-    run = MP.ModelRun(spark, sf001)
-    try:
-        train = run.train.withColumn("fold", salted_bucket("fold", "passenger_id", 3))
-        models = fit_fold_candidates(train, run.candidates[:2], 3, "fold", "label", 4)
-        got = {(r.candidate, r.fold): r.weighted_f1 for r in weighted_f1_by_fold(models, train).collect()}
-        for fold in range(3):
-            held = train.where(F.col("fold") == fold)
-            mine = {n: m for (f, n), m in models.items() if f == fold}
-            for r in weighted_f1_by_candidate(mine, held).collect():
-                assert got[(r.candidate, fold)] == pytest.approx(r.weighted_f1, abs=1e-12)
-    finally:
-        run.close()
+    run = MP.ModelRun.of_tables(spark, sf001)
+    train = run.train.withColumn("fold", salted_bucket("fold", "passenger_id", 3))
+    models = fit_fold_candidates(train, run.candidates[:2], 3, "fold", "label", 4)
+    got = {(r.candidate, r.fold): r.weighted_f1 for r in weighted_f1_by_fold(models, train).collect()}
+    for fold in range(3):
+        held = train.where(F.col("fold") == fold)
+        mine = {n: m for (f, n), m in models.items() if f == fold}
+        for r in weighted_f1_by_candidate(mine, held).collect():
+            assert got[(r.candidate, fold)] == pytest.approx(r.weighted_f1, abs=1e-12)
 
 
 def test_unlabelled_test_passengers_are_scored(spark, odd):
-    frame = MP.fitted_feature_frame(spark, odd)[0].where("split = 'test'").dropna(subset=MP.FEATURE_COLUMNS)
+    frame = FP.fitted_feature_frame(spark, odd)[0].where("split = 'test'").dropna(subset=MP.FEATURE_COLUMNS)
     want = {(r.passenger_id, r.survived) for r in frame.select("passenger_id", "survived").collect()}
     got = {(r.passenger_id, r.survived) for r in MP.predict_trained_model(spark, odd).collect()}
     assert got == want and any(label not in (0, 1) for _, label in got)
+
+
+def test_manifest_files_train_a_model_that_a_later_session_can_load(spark, sf001):
+    rows = MP.train_and_score_manifest_files(spark, sf001).collect()
+    lines = parsed_rows(classify_lines(MP.read_table(spark, sf001, "manifest_lines")).where("not labelled"))
+    assert {r.passenger_id for r in rows} == {r.passenger_id for r in lines.select("passenger_id").distinct().collect()}
+    assert len({r.passenger_id for r in rows}) == len(rows)
+    for r in rows:
+        assert r.survived == (None if r.probability is None else int(r.probability > 0.5))
+
+
+def test_saved_model_scores_as_before(spark, sf001, tmp_path):
+    run = MP.ModelRun.of_tables(spark, sf001)
+    model = run.fitted()
+    model.save(str(tmp_path / "model"))
+    passengers = FP.current_passengers(spark, sf001)
+    again = {r.passenger_id: r for r in MP.PassengerModel.load(spark, str(tmp_path / "model")).score(passengers).collect()}
+    for r in run.predictions().collect():
+        assert again[r.passenger_id].probability == pytest.approx(r.probability)
+    assert len(again) == passengers.count()
+    features = run.frame.select("passenger_id", *FP.FEATURE_COLUMNS).collect()
+    assert all((again[r.passenger_id].probability is None) == (None in r) for r in features)
+
+
+def test_ablation_matches_separate_models(spark, sf001):
+    got = {r.dropped: r for r in MP.feature_ablation(spark, sf001).collect()}
+    assert set(got) == {"none", *FP.FEATURE_COLUMNS}
+    run = MP.ModelRun.of_tables(spark, sf001)
+    kept = [c for c in FP.FEATURE_COLUMNS if c != "sex_index"]
+    prepared = run.frame.dropna(subset=list(FP.FEATURE_COLUMNS)).where("survived in (0, 1)").withColumn("label", F.col("survived").cast("double"))
+    part = with_vector(prepared, kept)
+    model = logistic(reg_param=0.01, elastic_net_param=0.25, max_iter=10000, tol=1e-12).fit(part.where("split = 'train'"))
+    rows = [(r.label, r.probability[1]) for r in model.transform(part.where("split = 'test'")).collect()]
+    loss = -np.mean([np.log(p if label else 1 - p) for label, p in rows])
+    assert got["sex_index"].log_loss == pytest.approx(loss, rel=1e-4)
+    assert got["sex_index"].test_rows == len(rows)
+    assert got["sex_index"].accuracy == pytest.approx(np.mean([(p > 0.5) == bool(label) for label, p in rows]))

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tabml.operators.ranking import cumulative_counts, score_label_counts
 from tabml.plans import features as FP
 from tabml.plans import passengers as P
 from tabml.plans import runs as R
@@ -38,15 +39,13 @@ def test_current_passengers_prunes_columns_and_limits_before_shuffle(spark, sf00
     assert "WindowGroupLimit" in plan
 
 
-def test_roc_windows_are_partitioned_by_bucket(spark, sf001):
-    lab = R.labelled(spark, sf001)
-    from tabml.operators.ranking import roc_curve
-
-    text = physical(roc_curve(lab, ["run_id"]))
+def test_roc_windows_are_partitioned_by_range(spark, sf001):
+    counts = score_label_counts(R.labelled(spark, sf001), ["run_id"])
+    text = physical(cumulative_counts(counts, ["run_id"], range_scores=50))
     windows = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[", text)
     assert windows, "the running sums are windows"
     assert all(spec.strip() for spec in windows), "no window runs over one unpartitioned task"
-    assert any("__bucket" in spec for spec in windows)
+    assert any("__range" in spec for spec in windows)
 
 
 def test_filters_reach_the_scan(spark, sf001):

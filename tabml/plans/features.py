@@ -35,15 +35,18 @@ from tabml.operators.ranking import binary_metrics, cumulative_counts, roc_curve
 from tabml.operators.scoring import score_linear
 from tabml.operators.split import keyed_split, kfold_assignment, random_split
 from tabml.plans.passengers import (
+    BUCKET_ROWS,
     CURRENT_PASSENGERS_SQL,
-    current_of,
-    nan_sql,
     DEFAULT_PORT,
     current_new_passengers,
+    current_of,
     current_passengers,
+    in_buckets,
+    nan_sql,
     titled_current,
     with_constant_age_fill,
     with_titles,
+    write_buckets,
 )
 from tabml.session import new_output_dir, work_dir
 from tabml.sources.tables import read_table, write_csv
@@ -376,10 +379,12 @@ def prepare_features(spark: SparkSession, root: str) -> DataFrame:
 
     Profiles missing cells, drops columns more than half missing, fills, derives and
     encodes, then writes the missing profile, the dictionaries and the feature table
-    under one fresh output folder and returns the feature table.
+    under one fresh output folder and returns the feature table. The loads are merged once;
+    every later step reads the current passengers that were written then.
     """
     out = new_output_dir(spark, "features")
-    current = current_passengers(spark, root)
+    current_passengers(spark, root).write.parquet(f"{out}/current")
+    current = spark.read.parquet(f"{out}/current")
     missing_counts(current).write.parquet(f"{out}/missing_profile")
     kept = drop_sparse_columns(current, 0.5, keep=FEATURE_SOURCES)
     titled = with_titles(kept, read_table(spark, root, "title_map"))
@@ -396,31 +401,24 @@ def prepare_features(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental refresh
 
 
-REFRESH_BUCKETS = 32
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("passenger_id"), F.lit(REFRESH_BUCKETS)).cast("int")
-
-
 def build_feature_table(spark: SparkSession, loads: DataFrame, root: str, out: str) -> None:
     """Full build: current passengers, dictionaries and features under ``out``.
 
     The current table and the feature table are partitioned by a hash bucket of the
-    passenger id, so a later refresh rewrites only the buckets its loads touch.
+    passenger id, so a later refresh rewrites only the buckets its loads touch. The number
+    of buckets follows from the loads and is stored with both tables.
     """
-    current = current_of(loads).withColumn("bucket", _bucket())
+    buckets = loads.count() // BUCKET_ROWS + 1
+    current = current_of(loads)
     titled = with_titles(current, read_table(spark, root, "title_map"))
     prepared = with_filled_embarked_constant(
         with_constant_age_fill(titled, read_table(spark, root, "age_defaults"))
     )
     dictionary = fit_dictionary(prepared)
     dictionary.write.parquet(f"{out}/dictionary")
-    current.write.partitionBy("bucket").parquet(f"{out}/current")
+    write_buckets(in_buckets(current, buckets), f"{out}/current")
     features = encode_features(prepared, spark.read.parquet(f"{out}/dictionary"))
-    features.withColumn("bucket", _bucket()).write.partitionBy("bucket").parquet(
-        f"{out}/features"
-    )
+    write_buckets(in_buckets(features, buckets), f"{out}/features")
 
 
 def refresh_features(spark: SparkSession, load: DataFrame, root: str, out: str, step: str) -> None:
@@ -431,28 +429,28 @@ def refresh_features(spark: SparkSession, load: DataFrame, root: str, out: str,
     under ``out/staging/<step>`` and then swapped in by dynamic partition overwrite;
     every other bucket is left untouched.
     """
-    load = load.withColumn("bucket", _bucket())
+    current = spark.read.parquet(f"{out}/current")
+    buckets = current.select("buckets").first()[0]
+    load = in_buckets(load, buckets)
     touched = load.select("bucket").distinct()
     ids = load.select("passenger_id").distinct()
-    old_current = spark.read.parquet(f"{out}/current").join(touched, "bucket", "left_semi")
+    old_current = current.join(touched, "bucket", "left_semi")
     merged = current_of(old_current.unionByName(load))
     titled = with_titles(merged.join(ids, "passenger_id", "left_semi"), read_table(spark, root, "title_map"))
     prepared = with_filled_embarked_constant(
         with_constant_age_fill(titled, read_table(spark, root, "age_defaults"))
     )
-    fresh = encode_features(prepared, spark.read.parquet(f"{out}/dictionary")).withColumn("bucket", _bucket())
+    fresh = in_buckets(encode_features(prepared, spark.read.parquet(f"{out}/dictionary")), buckets)
     kept = (
         spark.read.parquet(f"{out}/features")
         .join(touched, "bucket", "left_semi")
         .join(ids, "passenger_id", "left_anti")
     )
     stage = f"{out}/staging/{step}-{uuid.uuid4().hex}"  # a replay stages anew
-    merged.write.partitionBy("bucket").parquet(f"{stage}/current")
-    kept.unionByName(fresh).write.partitionBy("bucket").parquet(f"{stage}/features")
+    write_buckets(merged, f"{stage}/current")
+    write_buckets(kept.unionByName(fresh), f"{stage}/features")
     for name in ("current", "features"):
-        spark.read.parquet(f"{stage}/{name}").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("bucket").parquet(f"{out}/{name}")
+        write_buckets(spark.read.parquet(f"{stage}/{name}"), f"{out}/{name}")
 
 
 def refresh_feature_table(spark: SparkSession, root: str, backfill_share: float = 0.8, refreshes: int = 2) -> DataFrame:

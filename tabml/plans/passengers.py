@@ -95,40 +95,49 @@ def titled_current(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- merging and checks
 
 
-# Hash buckets of the current passenger table: an upsert rewrites only the buckets
-# its load touches.
-CURRENT_BUCKETS = 64
+# Passengers in a hash bucket of a table that is upserted, on average.
+BUCKET_ROWS = 1_000_000
 
 
-def passenger_bucket() -> Column:
-    """Hash bucket of the passenger id in the current table."""
-    return F.pmod(F.xxhash64("passenger_id"), F.lit(CURRENT_BUCKETS)).cast("int")
+def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add ``buckets``, the table's number of hash buckets, and ``bucket``, the passenger's own."""
+    own = F.pmod(F.xxhash64("passenger_id"), F.lit(buckets)).cast("int")
+    return rows.withColumn("buckets", F.lit(buckets)).withColumn("bucket", own)
 
 
-def upsert_current(spark: SparkSession, table: str, load: DataFrame, stage: str) -> None:
+def write_buckets(rows: DataFrame, path: str) -> None:
+    """Write rows of :func:`in_buckets`, replacing the buckets that they are in and no others."""
+    (
+        rows.repartition("bucket")  # one task writes a bucket's file
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("buckets", "bucket")
+        .parquet(path)
+    )
+
+
+def upsert_current(
+    spark: SparkSession, table: str, load: DataFrame, stage: str, bucket_rows: int = BUCKET_ROWS
+) -> None:
     """Upsert one load of passenger records into the current table at ``table``.
 
-    The table is partitioned by a hash bucket of ``passenger_id``. Only the buckets the
-    load touches are read, merged with the load (latest version per passenger) and
-    staged under ``stage``; dynamic partition overwrite then swaps them in, leaving
-    every other bucket untouched. Merging is order-free and idempotent, so loads may
-    come in any order and a replayed load changes nothing.
+    The table is partitioned by a hash bucket of ``passenger_id``. Its first load decides
+    how many buckets of about ``bucket_rows`` rows it has; the number is stored with the
+    table. Only the buckets the load touches are read, merged with the load (latest
+    version per passenger) and staged under ``stage``; dynamic partition overwrite then
+    swaps them in, leaving every other bucket untouched. Merging is order-free and
+    idempotent, so loads may come in any order and a replayed load changes nothing.
     """
-    load = load.select(*PASSENGER_COLUMNS).withColumn("bucket", passenger_bucket())
+    load = load.select(*PASSENGER_COLUMNS)
     if not path_exists(spark, table):
-        current_of(load).write.partitionBy("bucket").parquet(table)
+        write_buckets(in_buckets(current_of(load), load.count() // bucket_rows + 1), table)
         return
-    touched = load.select("bucket").distinct()
-    old = spark.read.parquet(table).join(touched, "bucket", "left_semi").select(*PASSENGER_COLUMNS, "bucket")
+    current = spark.read.parquet(table)
+    load = in_buckets(load, current.select("buckets").first()[0])
+    old = current.join(load.select("bucket").distinct(), "bucket", "left_semi")
     stage = f"{stage}/{uuid.uuid4().hex}"  # a replay stages anew
-    current_of(old.unionByName(load)).write.partitionBy("bucket").parquet(stage)
-    (
-        spark.read.parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
+    write_buckets(current_of(old.unionByName(load)), stage)
+    write_buckets(spark.read.parquet(stage), table)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -156,19 +165,26 @@ MERGE_PASSENGER_LOADS_SQL = CURRENT_PASSENGERS_SQL
 
 def passenger_load_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Passengers with two or more versions and the fields that differ between their
-    first and latest version (NULLs equal, NaNs equal, NULL differs from a value)."""
-    versions = passengers(spark, root).dropDuplicates(["passenger_id", "loaded_at"])
+    first and latest version (NULLs equal, NaNs equal, NULL differs from a value).
+
+    Few passengers have several versions. They are found from the ids and load times
+    alone, and only their rows are compared.
+    """
+    loads = passengers(spark, root)
+    several = (
+        loads.groupBy("passenger_id")
+        .agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+        .where("first < last")
+        .select("passenger_id")
+    )
+    versions = loads.join(several, "passenger_id", "left_semi").dropDuplicates(["passenger_id", "loaded_at"])
     row = F.struct(*[F.col(c) for c in VERSIONED_FIELDS])
-    agg = (
-        versions.groupBy("passenger_id")
-        .agg(
-            F.count(F.lit(1)).alias("versions"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-            F.min_by(row, "loaded_at").alias("__first"),
-            F.max_by(row, "loaded_at").alias("__last"),
-        )
-        .where(F.col("versions") >= 2)
+    agg = versions.groupBy("passenger_id").agg(
+        F.count("loaded_at").alias("versions"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+        F.min_by(row, "loaded_at").alias("__first"),
+        F.max_by(row, "loaded_at").alias("__last"),
     )
     flags = F.array(
         *[

@@ -83,8 +83,9 @@ def scores_data_quality(spark: SparkSession, root: str) -> DataFrame:
 
     One pass: copies are counted while collapsing (run_id, passenger_id), the distinct
     pairs are matched to current passengers, and every count is one partial aggregate.
+    The scores are shuffled once, by passenger; collapsing and matching both use that.
     """
-    scores = read_table(spark, root, "scores")
+    scores = read_table(spark, root, "scores").select("run_id", "passenger_id", "score").repartition("passenger_id")
     pairs = scores.groupBy("run_id", "passenger_id").agg(
         F.count(F.lit(1)).alias("copies"), F.first("score").alias("score")
     )

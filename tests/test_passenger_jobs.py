@@ -52,13 +52,15 @@ def test_upsert_is_order_free_and_idempotent(spark, odd, tmp_path):
     P.upsert_current(spark, a, late, str(tmp_path / "sa1"))
     P.upsert_current(spark, a, early, str(tmp_path / "sa2"))
     P.upsert_current(spark, a, early, str(tmp_path / "sa3"))  # replayed load
-    P.upsert_current(spark, b, first, str(tmp_path / "sb1"))
+    P.upsert_current(spark, b, first, str(tmp_path / "sb1"), bucket_rows=first.count() // 3)
     P.upsert_current(spark, b, second, str(tmp_path / "sb2"))
     want = P.current_of(loads)
     cols = sorted(want.columns)
     for table in (a, b):
         got = P.read_current(spark, table)
         assert same_frames(got.select(cols), want.select(cols))
+    layout = spark.read.parquet(b).select("buckets", "bucket").distinct().collect()
+    assert {row.buckets for row in layout} == {len(layout)} and len(layout) > 1
 
 
 def test_conflicts_report_changed_fields(spark, odd):

@@ -19,7 +19,7 @@ from tabml.llm.near_duplicates import near_duplicates
 from tabml.llm.packing import pack_documents
 from tabml.llm.quality import score_quality
 from tabml.llm.secret_scan import find_secrets, mask_secrets
-from tabml.llm.stored import stored
+from tabml.llm.stored import passing_tables, stored
 from tabml.session import table_path
 
 
@@ -72,10 +72,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; each stage's result is written once."""
+    """Apply all stages to the documents of ``sf_dir``.
+
+    Each stage's result is written once and stays; the tables that a stage needs on its
+    way are removed when the stage is done.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with passing_tables(spark):
+            docs = stored(stage(spark, docs, sf_dir), name, keep=True)
     return docs
 
 

@@ -8,6 +8,8 @@ column expressions, grouping and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,31 +27,59 @@ BASE_KINDS = ("assign", "access", "hex")
 ANY = r"(?i:passw(?:or)?d|secret|token|api_?key)|AKIA[A-Z0-9]|[0-9a-f]{32}|" + KEY
 
 
+BLOCK = 256  # matches whose positions are added up at a time
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is worked out once however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _spans(text: Column, rank: int) -> Column:
     """Position, length and value of the matches of one kind, in characters.
 
-    The texts between matches and the matches themselves add up to the positions.
+    The texts between matches and the matches themselves add up to the positions: first
+    within blocks, then over the blocks, as a list that grows is copied at every step.
     """
     kind, pattern, group, least = KINDS[rank]
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     between = F.slice(F.split(text, pattern, -1), 1, F.size(whole))
     parts = F.arrays_zip(between.alias("before"), whole.alias("whole"), value.alias("value"))
-    nothing = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
-    walked = F.aggregate(
-        parts,
-        F.struct(F.lit(0).alias("at"), nothing.alias("found")),
-        lambda seen, part: F.struct(
-            (seen["at"] + F.length(part["before"]) + F.length(part["whole"])).alias("at"),
-            F.concat(seen["found"], F.array(F.struct(
-                (seen["at"] + F.length(part["before"])).alias("start"),
-                F.lit(rank).alias("rank"),
-                (seen["at"] + F.length(part["before"]) + F.length(part["whole"])).alias("end"),
-                F.lit(kind).alias("kind"),
-                part["value"].alias("value"),
-            ))).alias("found"),
-        ),
-    )["found"]
+
+    def walk(some: Column) -> Column:
+        nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
+        return F.aggregate(
+            some,
+            F.struct(F.lit(0).alias("at"), nothing.alias("found")),
+            lambda seen, part: _once(seen["at"] + F.length(part["before"]), lambda start: F.struct(
+                (start + F.length(part["whole"])).alias("at"),
+                F.concat(seen["found"], F.array(F.struct(
+                    start.alias("start"), (start + F.length(part["whole"])).alias("end"), part["value"].alias("value"),
+                ))).alias("found"),
+            )),
+        )
+
+    def begins(blocks: Column) -> Column:
+        return F.aggregate(
+            blocks,
+            F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("begins")),
+            lambda seen, block: F.struct(
+                (seen["at"] + block["at"]).alias("at"), F.concat(seen["begins"], F.array(seen["at"])).alias("begins")
+            ),
+        )["begins"]
+
+    def moved(block: Column, begin: Column) -> Column:
+        return F.transform(block["found"], lambda one: F.struct(
+            (one["start"] + begin).alias("start"), F.lit(rank).alias("rank"), (one["end"] + begin).alias("end"),
+            F.lit(kind).alias("kind"), one["value"].alias("value"),
+        ))
+
+    blocks = _once(parts, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_) / BLOCK).cast("int")),
+        lambda number: walk(F.slice(all_, number * BLOCK + 1, F.lit(BLOCK))),
+    ))
+    walked = _once(blocks, lambda some: F.flatten(F.zip_with(some, begins(some), moved)))
     return F.filter(walked, lambda span: F.length(span["value"]) >= least)
 
 

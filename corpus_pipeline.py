@@ -23,22 +23,29 @@ from tabml.llm.stored import passing_tables, stored
 from tabml.session import table_path
 
 
-def _chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Documents whose id the decisions name; a null id is an id like others."""
-    wanted = decisions.select(F.col("doc_id").alias("_wanted")).distinct()
-    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_wanted"]), "left_semi")
+def _identified(docs: DataFrame, *contents: str) -> DataFrame:
+    """Add ``_row``: the id and a hash of the ``contents``, as ids can be null or repeated.
+
+    Rows without an id come last in its order.
+    """
+    flagged = (c for name in contents for c in (F.col(name).isNull(), F.col(name)))  # a hash alone skips nulls
+    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*flagged).alias("contents")))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
-    scores = score_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return _chosen(docs, scores.where("kept"))
+    rows = _identified(docs, "text", "source", "lang")
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "quality")
+    labels = rows.select("doc_id", "_row").join(labels, "doc_id").select("_row", "quality").distinct()
+    scores = score_quality(rows, labels, id_column="_row")
+    return rows.join(scores.where("kept").select("_row").distinct(), "_row", "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates; repeated rows of it count once."""
-    groups = near_duplicates(docs)
-    return _chosen(docs, groups.where("kept")).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near-duplicates; rows that repeat id and text count once."""
+    rows = _identified(docs, "text")
+    kept = near_duplicates(rows, id_column="_row").where("kept").select("_row").distinct()
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +56,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that the sources have their target shares of words."""
-    taken = mix_sources(docs).where("repeats > 0").select(F.col("doc_id").alias("_taken"), "repeats")
-    taken = taken.dropDuplicates(["_taken"])
+    rows = _identified(docs, "text", "source", "lang")
+    taken = mix_sources(rows, id_column="_row").where("repeats > 0").select("_row", "repeats").distinct()
     return (
-        docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken"]))
+        rows.join(taken, "_row")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(docs.columns)
     )
 

@@ -4,7 +4,8 @@ Vectors are dealt into shards, and every shard gets a directed graph. A vector's
 proposed by a greedy search for it in the graph so far; of the proposals, one is dropped
 where a nearer, already chosen one lies in its direction (relaxed by ``ALPHA``), so the
 kept edges point in different directions. A query walks the graph of each shard, always
-from the nearest vectors found so far.
+from the nearest vectors found so far. Equal vectors are one node of the graph, as edges
+between them would have no direction.
 """
 
 from __future__ import annotations
@@ -49,15 +50,17 @@ def nearest_neighbours(
     lengths differ, the larger ``beam`` must be for that.
 
     Shards have about ``shard_rows`` vectors whatever the table's size, so a task's memory
-    is bounded. Every vector is indexed.
+    is bounded. Every vector is indexed. Of equal vectors, those with the smallest ids are
+    returned, up to ``k``.
     """
     rows = stored(_rows(vectors, id_column, vector_column), "vectors")
     width = common_width(rows, "vector")
     rows = rows.where(F.size("vector") == width)
     id_type = rows.schema["id"].dataType.simpleString()
-    shards = max(1, round(rows.count() / shard_rows))
-    index = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).groupBy("shard").applyInArrow(
-        lambda rows: _build(rows, width), "shard long, ids binary, vectors binary, edges binary"
+    copies = stored(_copies(rows, k + 1, max(1, round(rows.count() / shard_rows))), "copies")
+    shards = max(1, round(copies.count() / shard_rows))
+    index = rows.join(copies, "id").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).groupBy("shard").applyInArrow(
+        lambda rows: _build(rows, width), "shard long, ids binary, ends binary, vectors binary, edges binary"
     )
     index = stored(index, "graphs")
     asked = _rows(queries, id_column, vector_column).where(F.size("vector") == width)
@@ -80,13 +83,28 @@ def _rows(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return own.where(F.col("id").isNotNull() & usable(F.col("vector"))).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _copies(rows: DataFrame, most: int, parts: int) -> DataFrame:
+    """The smallest id of each distinct vector, and its ``most`` smallest ids in order.
+
+    Ids are first cut down within ``parts`` parts of the table, so a vector that most rows
+    have makes no long list.
+    """
+    least = lambda ids: F.slice(F.sort_array(ids), 1, most).alias("ids")
+    keys = [F.xxhash64("vector").alias("key"), F.xxhash64(F.lit(1), "vector").alias("key2")]
+    some = rows.select(*keys, "id").groupBy("key", "key2", F.pmod(F.xxhash64("id"), F.lit(parts))).agg(least(F.collect_list("id")))
+    some = some.groupBy("key", "key2").agg(least(F.flatten(F.collect_list("ids"))))
+    return some.select(F.col("ids")[0].alias("id"), "ids")
+
+
 def _build(table: pa.Table, width: int) -> pa.Table:
-    """Index of one shard: ids, vectors and edges."""
+    """Index of one shard: ids of all vectors, where each vector's ids end, vectors and edges."""
     table = table.sort_by("id").combine_chunks()
     vectors = matrix(table["vector"].combine_chunks(), width)
     edges = build_graph(_even(vectors))
-    row = [table["shard"][:1], *(pa.array([x.tobytes()], pa.binary()) for x in (np.asarray(table["id"], np.int64), vectors, edges))]
-    return pa.table(row, ["shard", "ids", "vectors", "edges"])
+    copies = table["ids"].combine_chunks()
+    ids, ends = np.asarray(copies.flatten(), np.int64), np.cumsum(np.asarray(copies.value_lengths(), np.int64))
+    row = [table["shard"][:1], *(pa.array([x.tobytes()], pa.binary()) for x in (ids, ends, vectors, edges))]
+    return pa.table(row, ["shard", "ids", "ends", "vectors", "edges"])
 
 
 def _even(vectors: np.ndarray) -> np.ndarray:
@@ -209,19 +227,30 @@ def entries(points: np.ndarray, order: np.ndarray) -> np.ndarray:
 def _search_shard(batches: Iterator[pa.RecordBatch], width: int, k: int, beam: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
-            ids, vectors, edges = (np.frombuffer(batch.column(c)[row].as_buffer(), t) for c, t in (("ids", np.int64), ("vectors", np.float64), ("edges", np.int32)))
+            ids, ends, vectors, edges = (
+                np.frombuffer(batch.column(c)[row].as_buffer(), t)
+                for c, t in (("ids", np.int64), ("ends", np.int64), ("vectors", np.float64), ("edges", np.int32))
+            )
             vectors, edges = vectors.reshape(-1, width), edges.reshape(-1, EDGES)
             asked = batch.column("queries")[row].values
             query_ids, queries = np.asarray(asked.field("id")), matrix(asked.field("vector"), width)
+            begins = np.append(0, ends[:-1])
             points = _even(vectors)
-            starts = entries(points, np.random.default_rng(1).permutation(len(ids)))
+            starts = entries(points, np.random.default_rng(1).permutation(len(vectors)))
             flat = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
             for at in range(0, len(queries), BATCH):
                 part = slice(at, at + BATCH)
                 near = beam_search(points, edges, flat[part], starts, max(beam, 2 * k))
                 scores = np.matmul(vectors[np.maximum(near, 0)], queries[part][:, :, None])[:, :, 0]
-                own = ids[np.maximum(near, 0)]
-                scores[(near < 0) | (own == query_ids[part][:, None])] = -np.inf
+                scores[near < 0] = -np.inf
+                # The best vectors, one more than wanted as the query's own may be among them, with all their ids.
+                order = np.lexsort((ids[begins[near]], -scores))[:, : k + 1]
+                near, scores = np.take_along_axis(near, order, 1), np.take_along_axis(scores, order, 1)
+                place = begins[near][:, :, None] + np.arange((ends - begins).max())
+                own = ids[np.minimum(place, len(ids) - 1)]
+                real = (place < ends[near][:, :, None]) & (own != query_ids[part][:, None, None])
+                scores = np.where(real, scores[:, :, None], -np.inf).reshape(len(near), -1)
+                own = own.reshape(len(near), -1)
                 order = np.lexsort((own, -scores))[:, :k]
                 own, scores = np.take_along_axis(own, order, 1), np.take_along_axis(scores, order, 1)
                 real = np.isfinite(scores)

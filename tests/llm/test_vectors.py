@@ -44,6 +44,26 @@ def test_neighbours_found_and_their_scores(spark):
     assert hits >= 0.95 * 10 * len(asked)
 
 
+def test_neighbours_among_many_equal_vectors(spark):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(2000, 16))
+    vectors[draw.permutation(2000)[:1000]] = vectors[0]
+    vectors[:40:4] = vectors[0] + 0.01 * draw.normal(size=(10, 16))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    rows = table(spark, vectors)
+    found = {}
+    for r in nearest_neighbours(rows, rows.where("vec_id < 200"), k=20, shard_rows=600).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    hits = 0
+    for query in range(200):
+        scores = np.array([math.fsum(v * vectors[query]) for v in vectors]).round(12)
+        scores[query] = -np.inf
+        best = np.lexsort((np.arange(len(scores)), -scores))[:20].tolist()
+        assert sorted(found[query]) == list(range(1, 21))
+        hits += len(set(found[query].values()) & set(best))
+    assert hits >= 0.99 * 20 * 200
+
+
 def test_few_vectors_and_empty_table(spark):
     rows = table(spark, np.eye(16)[:3])
     got = nearest_neighbours(rows, rows, k=20).collect()

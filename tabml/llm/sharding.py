@@ -1,20 +1,20 @@
 """Shards of equal row counts that keep linked documents together.
 
-Balanced label propagation: every document starts in a random shard. In each round the
-documents of a link group move to the shard that most of the group are in, as many as
-fit. Documents without links then fill the shards up.
+Link groups are laid one after the other along the shards, so that few lie across a border
+between two. Those and the large groups are packed one by one, largest first, into as few
+shards as hold them. Documents without links then fill the shards up.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tabml.llm.stored import stored
 
-ROUNDS = 4
+LARGE = 20  # groups that fill more than this part of a shard are packed one by one
 BUCKET_ROWS = 1_000_000
 
 
@@ -23,14 +23,13 @@ def assign_shards(
     shards: int,
     id_column: str = "doc_id",
     text_column: str = "text",
-    rounds: int = ROUNDS,
 ) -> DataFrame:
     """Put documents into ``shards`` shards whose row counts differ by one at most.
 
     Documents with equal texts are linked; a null text equals an empty one. Returns one
     row for each document: the id, ``size`` (UTF-8 bytes of the text plus 16),
     ``text_crc32``, ``shard`` (from 0) and ``slot`` (from 0 in each shard, without gaps).
-    A group larger than a shard is spread over several. Repeated rows are linked like
+    A group is spread over several shards only if none has room for it, and then over few. Repeated rows are linked like
     other equal texts and get a slot each. An empty table gives no rows.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -43,28 +42,29 @@ def assign_shards(
         ),
         "rows",
     )
-    total = rows.count()
+    spark, total = rows.sparkSession, rows.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
-    groups = rows.groupBy("group").agg(F.count("*").alias("members")).where("members > 1").select("group")
-    linked = rows.join(groups, "group", "left_semi").withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
-    linked = stored(linked, "linked")
-    for number in range(rounds):
-        linked = stored(_move(linked, min(room, default=0), shards, number), "linked")
     buckets = total // BUCKET_ROWS + 16
-    linked = stored(_numbered(linked, ["shard"], buckets), "linked")
-    # Rows beyond a shard's room fill up other shards, with the rows that have no links.
-    fits = F.col("place") < _of(room, F.col("shard"))
-    placed = linked.where(fits)
-    rest = linked.where(~fits).drop("place", "shard").unionByName(rows.join(groups, "group", "left_anti"))
-    used = {r.shard: r.n for r in placed.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    free = [room[s] - used.get(s, 0) for s in range(shards)]
+    groups = stored(rows.groupBy("group").agg(F.count("*").alias("members")).where("members > 1"), "groups")
+    free = list(room)
+    large = F.col("members") * LARGE > min(room)
+    pieces = _pack(groups.where(large).collect(), free)  # 2 * LARGE * shards groups at most
+    laid = stored(_laid(groups.where(~large), free, buckets), "laid")
+    for r in laid.where("whole").groupBy("shard").agg(F.sum("members").alias("n")).collect():
+        free[r.shard] -= r.n
+    pieces += _pack(laid.where("not whole").collect(), free)  # one for each border at most
+    spread = {p[0] for p in pieces if p[1]}
+    homes = spark.createDataFrame([(p[0], -1 if p[0] in spread else p[3]) for p in pieces if not p[1]], "group long, shard int")
+    homes = laid.where("whole").select("group", "shard").unionByName(homes)
+    rows = stored(rows.join(homes, "group", "left"), "homes")
+    parts = spark.createDataFrame([p for p in pieces if p[0] in spread], "group long, first long, last long, shard int")
+    cut = _numbered(rows.where("shard = -1").drop("shard"), ["group"], buckets).join(F.broadcast(parts), "group")
+    cut = cut.where("place >= first and place < last").drop("place", "first", "last")
+    placed = _numbered(stored(rows.where("shard >= 0").unionByName(cut), "linked"), ["shard"], buckets)
+    rest = rows.where("shard is null").drop("shard")
     before = list(accumulate(free, initial=0))[:-1]
-    rest = _numbered(stored(rest, "rest").withColumn("all", F.lit(0)), ["all"], buckets)
-    # The last shard whose free places begin at or before the row's number, of those with any.
-    begins = F.array(*(F.lit(b if f else None).cast("long") for b, f in zip(before, free)))
-    chosen = F.array_position(begins, F.array_max(F.filter(begins, lambda b: b <= F.col("place")))).cast("int") - 1
-    rest = rest.withColumn("shard", chosen)
-    offset = [used.get(s, 0) - before[s] for s in range(shards)]
+    rest = _numbered(rest.withColumn("all", F.lit(0)), ["all"], buckets).withColumn("shard", _shard_at("place", free))
+    offset = [r - f - b for r, f, b in zip(room, free, before)]
     rest = rest.withColumn("place", F.col("place") + _of(offset, F.col("shard")))
     columns = [F.col("id").alias(id_column), "size", "text_crc32", "shard", F.col("place").alias("slot")]
     return placed.select(columns).unionByName(rest.select(columns))
@@ -75,29 +75,52 @@ def _of(values: list[int], shard: Column) -> Column:
     return F.element_at(F.array(*(F.lit(int(v)).cast("long") for v in values)), shard + 1)
 
 
-def _move(linked: DataFrame, room: int, shards: int, number: int) -> DataFrame:
-    """Move documents to the fullest shard of their group that has room, as many as fit."""
-    held = stored(linked.groupBy("group", "shard").agg(F.count("*").alias("n")), "held")
-    load = {r.shard: r.n for r in held.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    free = [max(0, room - load.get(s, 0)) for s in range(shards)]
-    open_ = _of(free, F.col("shard")) > 0
-    wish = held.where(open_).groupBy("group").agg(
-        F.max(F.struct("n", F.xxhash64("group", "shard").alias("tie"), "shard")).alias("best")
-    ).select("group", F.col("best.shard").alias("to"), F.col("best.n").alias("most"))
-    moves = held.join(wish, "group").where("shard <> to and n <= most")
-    demand = {r.to: r.n for r in moves.groupBy("to").agg(F.sum("n").alias("n")).collect()}
-    # Shares of 1000: a document moves if its draw of this round is below its target's share.
-    share = [1000 * free[s] // max(demand.get(s, 1), free[s], 1) for s in range(shards)]
-    moves = moves.select("group", "shard", "to")
-    wants = F.pmod(F.xxhash64("draw", F.lit(number)), F.lit(1000)) < _of(share, F.col("to"))
-    return linked.join(moves, ["group", "shard"], "left").withColumn(
-        "shard", F.when(F.col("to").isNotNull() & wants, F.col("to")).otherwise(F.col("shard"))
-    ).drop("to")
+def _shard_at(place: str, free: list[int]) -> Column:
+    """The shard that a place falls in when the shards' free places are counted through."""
+    # The last shard whose free places begin at or before the place, of those with any.
+    begins = F.array(*(F.lit(b if f else None).cast("long") for b, f in zip(accumulate(free, initial=0), free)))
+    return F.array_position(begins, F.array_max(F.filter(begins, lambda b: b <= F.col(place)))).cast("int") - 1
+
+
+def _pack(groups: list[Row], free: list[int]) -> list[tuple[int, int, int, int]]:
+    """Pieces of the groups (group, first and last member, shard); takes their places from ``free``."""
+    pieces = []
+    for group in sorted(groups, key=lambda g: (-g.members, g.group)):
+        at = 0
+        while at < group.members:
+            left = group.members - at
+            # The tightest shard that holds all that is left, or else the emptiest.
+            shard = min(range(len(free)), key=lambda s: (free[s] < left, free[s] if free[s] >= left else -free[s]))
+            last = at + min(left, free[shard])
+            free[shard] -= last - at
+            pieces.append((group.group, at, last, shard))
+            at = last
+    return pieces
+
+
+def _laid(groups: DataFrame, free: list[int], buckets: int) -> DataFrame:
+    """Shard of each group by its place in a row of all, and whether it lies in that shard ``whole``.
+
+    The shards get shares of the groups in proportion to their free places.
+    """
+    members = groups.agg(F.sum("members")).first()[0] or 0
+    ends = [members * f // max(sum(free), 1) for f in accumulate(free)]
+    shares = [b - a for a, b in zip([0, *ends], ends)]
+    groups = groups.withColumn("bucket", F.pmod("group", F.lit(buckets)))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = groups.groupBy("bucket").agg(F.sum("members").alias("n"))
+    sums = sums.select("bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
+    own = Window.partitionBy("bucket").orderBy("group")
+    groups = groups.withColumn("end", F.sum("members").over(own)).join(sums, "bucket")
+    groups = groups.withColumn("end", F.col("end") + F.col("begin")).withColumn("begin", F.col("end") - F.col("members"))
+    groups = groups.withColumn("shard", _shard_at("begin", shares))
+    return groups.select("group", "members", "shard", (F.col("end") <= _of(ends, F.col("shard"))).alias("whole"))
 
 
 def _numbered(rows: DataFrame, within: list[str], buckets: int) -> DataFrame:
     """Number rows from 0 within the given columns, in buckets that are numbered at once."""
-    rows = rows.withColumn("bucket", F.pmod("draw", F.lit(buckets)))
+    # Rows numbered before within other columns are dealt anew, as parts of that order may lie in few buckets.
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("draw", *within), F.lit(buckets)))
     sums = rows.groupBy(*within, "bucket").agg(F.count("*").alias("n"))
     order = Window.partitionBy(*within).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("first", F.coalesce(F.sum("n").over(order), F.lit(0))).drop("n")

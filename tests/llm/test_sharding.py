@@ -30,6 +30,21 @@ def test_even_shards_that_keep_copies_together(spark):
     assert sum(len(homes[t]) > 1 for t in copied) <= 0.05 * len(copied)
 
 
+def test_large_group_and_full_shards(spark):
+    draw = random.Random(2)
+    # A third of the rows are one text, and all others have a copy.
+    texts = ["common"] * 2000 + [f"text {i}" for i in range(2000) for _ in range(2)]
+    draw.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    homes, slots = defaultdict(set), defaultdict(list)
+    for r in assign_shards(docs, 40).collect():
+        homes[texts[r.doc_id]].add(r.shard)
+        slots[r.shard].append(r.slot)
+    assert all(sorted(slots[s]) == list(range(150)) for s in range(40))
+    assert len(homes.pop("common")) == 14
+    assert sum(len(h) > 1 for h in homes.values()) < 40
+
+
 def test_few_rows_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b")], "doc_id long, text string")
     got = assign_shards(docs, 40).collect()

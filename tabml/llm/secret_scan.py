@@ -98,8 +98,7 @@ def find_secrets(
     ``example_owners`` owners hold it), in order of start and kind. ``assign`` (a value
     given to a password, secret, token or API key), ``access`` (cloud access keys) and
     ``hex`` (32 or more hexadecimal digits) are always listed. A ``key`` (a long word of
-    letters and digits) is listed only where no other entry covers it and one owner alone
-    has it.
+    letters and digits) is listed only where no other entry covers it and it is live.
 
     A null or empty text has an empty array. A null owner or repository counts as one more.
     Repeated rows each get the array of their text. An existing column ``secrets`` is
@@ -130,7 +129,7 @@ def find_secrets(
         ))).alias("secrets")
     )
     secrets = F.filter("secrets", lambda one: (one["kind"] != "key") | (
-        (one["owners"] == 1)
+        one["live"]
         & ~F.exists("secrets", lambda other: (other["kind"] != "key") & (other["start"] < one["end"]) & (other["end"] > one["start"]))
     ))
     spans = spans.select("id", "text_key", F.transform(secrets, lambda one: one.dropFields("rank")).alias("secrets"))

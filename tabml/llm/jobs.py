@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm.embedding_duplicates import embedding_duplicates
+from tabml.llm.exact_duplicates import exact_duplicates
 from tabml.llm.main_text import TRAINING_PAGES, extract_main_text
 from tabml.llm.mixing import mix_sources
 from tabml.llm.near_duplicates import near_duplicates
 from tabml.llm.neighbours import nearest_neighbours
 from tabml.llm.packing import pack_documents
+from tabml.llm.periodic_runs import periodic_runs
 from tabml.llm.quality import score_quality
 from tabml.llm.secret_scan import BASE_KINDS, find_secrets, listed
 from tabml.llm.sharding import assign_shards
+from tabml.llm.source_divergence import source_divergence
 from tabml.llm.token_counts import count_tokens
 from tabml.llm.vectors import sample
 from tabml.session import table_path
@@ -107,3 +110,29 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     labelled = some.join(documents.select("doc_id", F.col("text").alias("main_text")), "doc_id").select("html", "main_text")
     found = extract_main_text(pages.select("page_id", "url", "html"), labelled)
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def source_word_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words stand out."""
+    return source_divergence(spark.read.parquet(table_path(root, "documents")))
+
+
+def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose texts are the same apart from white space."""
+    return exact_duplicates(spark.read.parquet(table_path(root, "documents")))
+
+
+def repetition_report(documents: DataFrame) -> DataFrame:
+    """The repeated stretches of each document: their number, the one that repeats most often,
+    and hashes of all of them and of the text without the repeats."""
+    found = periodic_runs(documents)
+    # Runs are in order of start and period, so the first of those that repeat most wins.
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run
+    ).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.call_function("div", F.col("most.length") * 1000, F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

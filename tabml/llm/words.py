@@ -52,10 +52,15 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and byte after the last of each word, and the number of words of each text."""
+def word_bounds(
+    data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = _IS_WORD
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and byte after the last of each word, and the number of words of each text.
+
+    ``letters`` tells for each byte value whether it belongs to words.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = letters[data]
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]

@@ -11,7 +11,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from tabml.operators.joins import broadcast_if_small
 from tabml.operators.metrics import classification_summary
 from tabml.operators.ranking import area_summary, cumulative_counts, roc_points, score_label_counts
 from tabml.operators.split import keyed_split
+from tabml.operators.stages import CategoryIndexer, CompleteRowClassifier, GroupMeanFiller, ModeFiller, TitleMapper
 from tabml.operators.training import (
     Candidate,
     candidates_frame,
@@ -347,6 +350,45 @@ def train_and_score_manifest_files(spark: SparkSession, root: str) -> DataFrame:
     return predictions
 
 
+# Family features, and fares that are not a number as missing.
+FAMILY_STATEMENT = """
+SELECT *, sib_sp + parch AS family_size, CASE WHEN sib_sp + parch = 0 THEN 1 ELSE 0 END AS alone,
+       nanvl(fare, CAST(NULL AS DOUBLE)) AS known_fare
+FROM __THIS__
+"""
+
+
+def passenger_stages(title_map: DataFrame) -> list:
+    """All stages from raw passengers to predictions; ``title_map`` is a fixed table of a few rows."""
+    return [
+        TitleMapper(inputCol="name", outputCol="mapped_title", mapping={r["title"]: r["mapped_title"] for r in title_map.collect()}),
+        GroupMeanFiller(inputCol="age", groupCols=["mapped_title"], outputCol="age_filled"),
+        ModeFiller(inputCol="embarked", outputCol="embarked_filled"),
+        SQLTransformer(statement=FAMILY_STATEMENT),
+        CategoryIndexer(
+            inputCols=["sex", "embarked_filled", "mapped_title"], outputCols=["sex_index", "embarked_index", "title_index"]
+        ),
+        CompleteRowClassifier(
+            featureCols=["known_fare" if c == "fare" else c for c in FEATURE_COLUMNS], labelCol="survived",
+            settings={
+                "reg_param": FIT_REG_PARAM, "elastic_net_param": FIT_ELASTIC_NET,
+                "max_iter": CONVERGED_MAX_ITER, "tol": CONVERGED_TOL,
+            },
+        ),
+    ]
+
+
+def score_with_saved_stages(spark: SparkSession, root: str) -> DataFrame:
+    """Fit all stages as one chain on the training passengers, save it, load it and score new passengers."""
+    split = keyed_split(current_passengers(spark, root), "passenger_id", SPLIT_SEED)
+    train = new_output_dir(spark, "training_passengers")
+    split.where(F.col("split") == "train").write.parquet(train)
+    path = new_output_dir(spark, "passenger_stages")
+    Pipeline(stages=passenger_stages(read_table(spark, root, "title_map"))).fit(spark.read.parquet(train)).save(path)
+    scored = PipelineModel.load(path).transform(current_new_passengers(spark, root))
+    return scored.select("passenger_id", "probability", "prediction")
+
+
 # Penalty strength and L1 share of the models that the ablation compares.
 ABLATION_REG_PARAM = 0.01
 ABLATION_ELASTIC_NET = 0.25

@@ -66,14 +66,18 @@ def _with_group(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, li
     return df.withColumn("__all", F.lit(0)), ["__all"]
 
 
-def _with_range(c: DataFrame, g: list[str], score: str, rows: int, range_scores: int) -> tuple[DataFrame, int]:
-    """Add ``__range`` (0 for a group's highest scores) and return the number of bounds."""
+def with_ranges(c: DataFrame, g: list[str], score: str, rows: int, range_scores: int) -> tuple[DataFrame, int]:
+    """Cut each group of ``rows`` rows into ranges of about ``range_scores`` distinct scores.
+
+    Adds ``__range`` (0 for a group's highest scores) and returns the number of bounds, 0
+    when every group is a single range. Equal scores always share a range.
+    """
     if rows <= range_scores:
         return c.withColumn("__range", F.lit(0)), 0
     # Beyond BROADCAST_ENTRIES bounds the ranges get longer instead of the table larger.
     every = max(range_scores, rows // BROADCAST_ENTRIES)
     picked = c.where(F.pmod(F.xxhash64(score), F.lit(every)) == 0)
-    bounds = picked.groupBy(*g).agg(F.sort_array(F.collect_list(score)).alias("__bounds")).checkpoint(eager=True)
+    bounds = picked.groupBy(*g).agg(F.sort_array(F.collect_set(score)).alias("__bounds")).checkpoint(eager=True)
     total, longest = bounds.agg(F.sum(F.size("__bounds")), F.max(F.size("__bounds"))).first()
     if not total:
         return c.withColumn("__range", F.lit(0)), 0
@@ -107,7 +111,7 @@ def cumulative_counts(
         counts = counts.checkpoint(eager=True)
     c, g = _with_group(counts, group_cols)
     s = F.col(score)
-    c, bounds = _with_range(c, g, score, c.count(), range_scores)
+    c, bounds = with_ranges(c, g, score, c.count(), range_scores)
 
     wr = Window.partitionBy(*g, "__range").orderBy(s.desc())
     upto = wr.rowsBetween(Window.unboundedPreceding, Window.currentRow)

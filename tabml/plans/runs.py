@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabml.operators.asof import as_of_join
+from tabml.operators.dedup import one_per_key
 from tabml.operators.metrics import class_metrics, confusion_counts, with_class_metrics
 from tabml.operators.ranking import (
     approx_auc_binned,
@@ -22,7 +24,7 @@ from tabml.operators.ranking import (
     score_histogram,
     score_label_counts,
 )
-from tabml.plans.passengers import CURRENT_PASSENGERS_SQL, current_passengers
+from tabml.plans.passengers import CURRENT_PASSENGERS_SQL, current_passengers, passengers
 from tabml.session import new_output_dir, work_dir
 from tabml.sources.tables import read_table
 
@@ -121,6 +123,27 @@ FROM j JOIN st USING (run_id) GROUP BY j.run_id
 """
 
 
+VERSION_FIELDS = ("loaded_at", "survived", "pclass", "sex", "age", "sib_sp", "parch", "fare", "cabin", "embarked")
+
+
+def passenger_versions_at_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Each score with the passenger's record as it stood at that time, corrections after it left out."""
+    scores = one_per_key(read_table(spark, root, "scores"), ["run_id", "passenger_id"])
+    versions = one_per_key(passengers(spark, root).select("passenger_id", *VERSION_FIELDS), ["passenger_id", "loaded_at"])
+    return as_of_join(
+        scores.select("run_id", "passenger_id", "score", "scored_at"), versions, "passenger_id", "scored_at", "loaded_at"
+    )
+
+
+PASSENGER_VERSIONS_AT_SCORING_SQL = f"""
+WITH s AS (SELECT DISTINCT run_id, passenger_id, score, scored_at FROM scores),
+v AS (SELECT DISTINCT passenger_id, {", ".join(VERSION_FIELDS)} FROM passengers)
+SELECT s.run_id, s.passenger_id, s.score, s.scored_at, {", ".join(f"v.{c}" for c in VERSION_FIELDS)},
+       (SELECT count(*) FROM v later WHERE later.passenger_id = s.passenger_id AND later.loaded_at > s.scored_at) AS later_versions
+FROM s ASOF LEFT JOIN v ON s.passenger_id = v.passenger_id AND s.scored_at >= v.loaded_at
+"""
+
+
 # ---------------------------------------------------------------- class metrics
 
 

@@ -37,6 +37,7 @@ CASES = [
     (R.calibration_by_run, R.CALIBRATION_BY_RUN_SQL),
     (R.threshold_sweep_by_run, R.THRESHOLD_SWEEP_BY_RUN_SQL),
     (R.compare_runs_to_production, R.COMPARE_RUNS_TO_PRODUCTION_SQL),
+    (R.passenger_versions_at_scoring, R.PASSENGER_VERSIONS_AT_SCORING_SQL),
 ]
 
 

@@ -434,23 +434,28 @@ FROM k
 PRODUCTION_RUN = 1
 
 
-def compare_runs_to_production(spark: SparkSession, root: str, production: int = PRODUCTION_RUN) -> DataFrame:
-    """Each run against the production run on the passengers that both have scored.
-
-    Both sides' areas and accuracies count shared passengers only. A run that shares none
-    has a row with ``shared`` 0 and no metrics.
-    """
+def against_production(spark: SparkSession, root: str, production: int = PRODUCTION_RUN) -> DataFrame:
+    """Labelled scores of the other runs beside the production run's score of the same passenger, if any."""
     work_dir(spark)
     scored = labelled(spark, root)
     base = scored.where(F.col("run_id") == production).select(
         "passenger_id", F.col("score").alias("base_score"), F.col("prediction").alias("base_prediction")
     )
     right, base_right = F.col("prediction") == F.col("label"), F.col("base_prediction") == F.col("label")
-    pairs = (
+    return (
         scored.where(F.col("run_id") != production).join(base, "passenger_id", "left")
         .select("run_id", "label", "score", "base_score", right.alias("right"), base_right.alias("base_right"))
         .checkpoint(eager=True)
     )
+
+
+def compare_runs_to_production(spark: SparkSession, root: str, production: int = PRODUCTION_RUN) -> DataFrame:
+    """Each run against the production run on the passengers that both have scored.
+
+    Both sides' areas and accuracies count shared passengers only. A run that shares none
+    has a row with ``shared`` 0 and no metrics.
+    """
+    pairs = against_production(spark, root, production)
     shared = F.count("base_score")
     counts = pairs.groupBy("run_id").agg(
         shared.alias("shared"),

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.operators.profile import missing_counts
-from tabml.plans.passengers import PASSENGER_COLUMNS, nan_sql
+from tabml.operators.summaries import add_summaries, profile, summarize
+from tabml.plans.passengers import PASSENGER_COLUMNS, nan_sql, passengers
+from tabml.session import new_output_dir
 from tabml.sources.tables import WORKLOAD_TABLES, read_table
 
 
@@ -71,3 +73,19 @@ WORKLOAD_COLUMNS = {
 }
 
 MISSING_COUNTS_ALL_TABLES_SQL = missing_counts_sql(WORKLOAD_COLUMNS)
+
+
+def profile_passenger_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every passenger column, from one stored summary for each day of loading.
+
+    The earlier half of the loads and the later half are summed up one after the other, as
+    they would arrive; the day that both have gets one merged summary. The profile itself
+    reads the summaries only.
+    """
+    table, stage = new_output_dir(spark, "daily_summaries"), new_output_dir(spark, "summary_stage")
+    loads = passengers(spark, root)
+    middle = loads.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    later = F.coalesce(F.col("loaded_at") > F.lit(middle), F.lit(False))
+    for load in (loads.where(~later), loads.where(later)):
+        add_summaries(spark, table, summarize(load, F.to_date("loaded_at")), stage)
+    return profile(spark.read.parquet(table))

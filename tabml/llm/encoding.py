@@ -1,10 +1,12 @@
-"""Tokenising texts faster by remembering the tokens of words that were seen before."""
+"""Tokenizers, loaded once in each Python worker."""
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,8 @@ from tokenizers import Tokenizer
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_WORDS = 800_000  # words remembered at a time; then the memory starts anew
 RUN_CHARS = 2_000_000  # characters of text handled at a time
+# The quicker library parts such texts with a stack that overflows.
+LONG_BLANK = re.compile(r"\s{20000}")
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -24,7 +28,7 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 def fast_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
-    """The same byte-level tokenizer for a library that is quicker on short texts.
+    """The same byte-level tokenizer for a library that is quicker.
 
     It needs a vocabulary whose ids are in order of the merges.
     """
@@ -41,28 +45,18 @@ def fast_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
     return tiktoken.Encoding("from_file", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=added)
 
 
-class SpacedEncoder:
-    """Token ids of texts for a byte-level tokenizer that joins a space to the word after it.
-
-    Such a tokenizer never lets a token reach over the edge before a space that follows
-    other text, so a text can be cut there and each part ("a word with its space") looked
-    up. Only inside long white space do its tokens depend on more than that part; texts
-    with a space between other white space are encoded whole.
-    """
+class TextEncoder:
+    """Token ids of whole texts for a byte-level tokenizer."""
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         self.fast = fast_encoding(self.tokenizer)
-        self._forget()
 
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.used = 0
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.lengths = np.zeros(1 << 16, np.int64)
-        self.blank_start = np.zeros(1 << 16, bool)
-        self.blank_end = np.zeros(1 << 16, bool)
+    @staticmethod
+    @lru_cache(maxsize=4)
+    def of(path: str) -> TextEncoder:
+        """The encoder of a file; a worker loads it once for all its tasks."""
+        return TextEncoder(path)
 
     @staticmethod
     def runs(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -77,52 +71,10 @@ class SpacedEncoder:
         if run:
             yield first, run
 
-    def _learn(self, new: list[str]) -> None:
-        """Encode parts that were not seen yet and append their ids to the tables."""
-        plain, special = self.fast.encode_ordinary, self.fast.encode
-        encoded = [special(part, allowed_special="all") if "<|" in part else plain(part) for part in new]
-        first, last = len(self.known), len(self.known) + len(new)
-        while last > len(self.starts):
-            for name in ("starts", "lengths", "blank_start", "blank_end"):
-                old = getattr(self, name)
-                setattr(self, name, np.concatenate([old, np.zeros_like(old)]))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(new))
-        ends = self.used + np.cumsum(lengths)
-        while ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.used : ends[-1]] = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
-        self.used = int(ends[-1])
-        self.starts[first:last], self.lengths[first:last] = ends - lengths, lengths
-        # Of " word" the white space at the start is what follows the first character.
-        self.blank_start[first:last] = [len(p) < 2 or p[1].isspace() for p in new]
-        self.blank_end[first:last] = [p[-1:].isspace() or not p for p in new]
-        self.known.update(zip(new, range(first, last)))
-
-    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        """Ids of each text, followed by ``end_id``."""
-        if len(self.known) > MOST_WORDS:
-            self._forget()
-        # A text's first part has no space before it.
-        parts = [text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text] for text in texts]
-        new = list(set().union(*parts) - self.known.keys())
-        if new:
-            self._learn(new)
-        counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        place = np.fromiter((i for p in parts for i in map(self.known.__getitem__, p)), np.int64, int(counts.sum()))
-        edge = np.cumsum(counts)
-        unclear = np.zeros(len(place) + 1, bool)
-        unclear[1:-1] = self.blank_end[place[:-1]] & self.blank_start[place[1:]]
-        unclear[edge[:-1]] = False
-        unclear = np.add.reduceat(unclear[:-1], edge - counts) > 0
-        lengths = self.lengths[place]
-        total = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[place] - total + lengths, lengths) + np.arange(total[-1])]
-        ends = total[edge - 1].tolist()
-        made, first = [], 0
-        for text, last, whole in zip(texts, ends, unclear.tolist()):
-            own = ids[first:last]
-            if whole:
-                own = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            made.append(np.append(own, np.uint32(end_id)))
-            first = last
-        return made
+    def encode(self, text: str, end_id: int) -> np.ndarray:
+        """Ids of a text, followed by ``end_id``."""
+        if len(text) >= 20_000 and LONG_BLANK.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.fast.encode_to_numpy(text, allowed_special="all")
+        return np.append(np.asarray(ids, np.uint32), np.uint32(end_id))

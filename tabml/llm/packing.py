@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabml.llm.encoding import SpacedEncoder
+from tabml.llm.encoding import TextEncoder
 
 POOL = 4096  # remainders that a task gathers before it fills windows with them
 ROWS = 1000  # pieces in a batch
@@ -142,15 +142,15 @@ class _Windows:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer_file: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = SpacedEncoder(tokenizer_file)
+    encoder = TextEncoder.of(tokenizer_file)
     windows = _Windows(length, TaskContext.get().partitionId() << 36)
     kind = None
     for batch in batches:
         kind = batch.schema.field("id").type
         keys = batch.column("id").to_pylist()
         for first, texts in encoder.runs(batch.column("text")):
-            for row, ids in enumerate(encoder.encode(texts, end_id), first):
-                windows.add(keys[row], ids)
+            for row, text in enumerate(texts, first):
+                windows.add(keys[row], encoder.encode(text, end_id))
             if windows.waiting > POOL:
                 windows.pack(POOL // 2)
             yield from _batches(windows, kind)

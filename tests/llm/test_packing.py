@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tabml.llm.encoding import SpacedEncoder
+from tabml.llm.encoding import TextEncoder
 from tabml.llm.packing import fullest_window, pack_documents
 
 
@@ -29,13 +29,18 @@ ODD = [
 ]
 
 
-def test_remembered_parts_give_the_library_ids(tokenizer_file):
-    encoder, plain = SpacedEncoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+def test_ids_are_those_of_the_library(tokenizer_file):
+    encoder, plain = TextEncoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
     draw = random.Random(2)
     texts = ODD + ["".join(draw.choices(["word", " ", "\n", "9", "é", "'s", ".", "\t"], k=30)) for _ in range(500)]
-    for _ in range(2):
-        for text, ids in zip(texts, encoder.encode(texts, 7)):
-            assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 7], repr(text)
+    texts += ["a" + blank * n + "b" for blank in " \n\u2003" for n in (19_999, 20_000, 300_000)] + ["x" * 100_000]
+    for text in texts:
+        assert encoder.encode(text, 7).tolist() == [*plain.encode(text, add_special_tokens=False).ids, 7], repr(text[:99])
+
+
+def test_a_text_of_line_feeds_is_packed(spark, tokenizer_file):
+    docs = spark.createDataFrame([(1, "\n" * 2_000_000)], "doc_id long, text string")
+    assert pack_documents(docs, tokenizer_file).selectExpr("sum(length) = max(doc_tokens)").first()[0]
 
 
 def test_fullest_window_against_all_subsets():

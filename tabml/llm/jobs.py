@@ -107,7 +107,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     some = sample(pages.select("page_id", "url"), TRAINING_PAGES).select("page_id").distinct()
     some = pages.join(some, "page_id", "left_semi").select("url", "html")
     some = some.withColumn("doc_id", F.regexp_extract("url", r"/(\d+)(?:\D*$|[.?#])", 1).try_cast("long"))
-    labelled = some.join(documents.select("doc_id", F.col("text").alias("main_text")), "doc_id").select("html", "main_text")
+    # Few ids are wanted, so the documents are filtered where they are read.
+    wanted = documents.join(F.broadcast(some.select("doc_id").distinct()), "doc_id", "left_semi")
+    labelled = some.join(wanted.select("doc_id", F.col("text").alias("main_text")), "doc_id").select("html", "main_text")
     found = extract_main_text(pages.select("page_id", "url", "html"), labelled)
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
 

@@ -22,17 +22,16 @@ from pyspark.sql import functions as F
 TRAINING_PAGES = 2000
 ROWS = 200
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
-    re.I | re.S,
-)
+MARKUP = re.compile(r"<(?:(?P<mark>!--|[!?])|(?P<end>/?)(?P<tag>[a-z][^\s/>]*))", re.I)
+# What follows a tag's name; quotes only count where an attribute's value starts.
+ATTRIBUTES = re.compile(r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+>""")
+# Elements whose contents are not shown as text. The first ones hold no markup and never close themselves.
+RAW = frozenset("script style title textarea noscript iframe".split())
+HIDDEN = RAW | frozenset("template svg select button".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr br img hr input link meta source track area base col embed param".split()
+    "sub sup time tt u var wbr br img input link meta source track area base col embed param".split()
 )
 # Elements that end an open element of the same kind.
 SIBLINGS = {name: kind for kind in ({"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}) for name in kind}
@@ -44,6 +43,41 @@ ASIDE = re.compile(
 )
 
 
+def markup(html: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Tags and hidden stretches in order: start, end, the tag's name, whether it opens, attributes.
+
+    Comments and hidden elements have no name. Every search either moves on to what it finds
+    or is the last of its kind, so the time grows with the length of the page alone.
+    """
+    at, last, unclosed = 0, html.rfind(">"), set()
+    while found := MARKUP.search(html, at):
+        start, at, tag = found.start(), found.end(), (found["tag"] or "").lower()
+        if found["mark"] == "!--":
+            end = html.find("-->", start + 2)
+            at = end + 3 if end >= 0 else len(html)
+        elif at > last:
+            at = len(html)  # a tag that the page breaks off in
+        elif tag:
+            rest = ATTRIBUTES.match(html, at)
+            end = rest.end() if rest else html.index(">", at) + 1
+            more, at = html[at:end], end
+            hidden = tag in HIDDEN and not found["end"] and (tag in RAW or not more.endswith("/>"))
+            if hidden and tag not in unclosed:
+                closing = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, at)
+                if closing:
+                    at = html.find(">", closing.end()) + 1 or len(html)
+                elif tag in RAW:
+                    at = len(html)
+                else:
+                    unclosed.add(tag)
+            if tag not in HIDDEN:
+                yield start, at, tag, not found["end"], more
+                continue
+        else:
+            at = html.index(">", at) + 1
+        yield start, at, "", False, ""
+
+
 class Page:
     """Block elements of a page in page order, and its runs of text with their elements."""
 
@@ -63,27 +97,27 @@ class Page:
                 self.linked.append(min(links, len(text)))
             run, links = [], 0
 
-        for token in TOKEN.finditer(html):
-            if token.start() > at:
-                run.append(html[at : token.start()])
-                links += in_link * (token.start() - at)
-            at = token.end()
-            tag = token["tag"]
-            if tag is None:
+        for start, end, tag, opens, more in markup(html):
+            if start > at:
+                run.append(html[at:start])
+                links += in_link * (start - at)
+            at = end
+            if not tag:
                 continue
-            tag, opens = tag.lower(), not token["end"]
             if tag in INLINE:
                 if tag == "a":
                     in_link = opens
-                elif tag in ("br", "img", "hr", "input"):
+                elif tag in ("br", "img", "input"):
                     run.append(" ")
                 continue
             close()
+            if tag == "hr":
+                continue
             if opens:
                 top = self.tags[stack[-1]]
                 if len(stack) > 1 and (top == "p" or top in SIBLINGS.get(tag, ())):
                     stack.pop()
-                names = NAMES.findall(token["more"]) if "=" in token["more"] else ()
+                names = NAMES.findall(more) if "=" in more else ()
                 self.parents.append(stack[-1])
                 self.tags.append(tag)
                 self.names.append(tuple(re.split(r"[\s_-]+", " ".join(map("".join, names)).lower())) if names else ())

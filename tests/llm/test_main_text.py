@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import product
 
 import numpy as np
 import pytest
 
-from tabml.llm.main_text import Page, extract_main_text, marginals
+from tabml.llm.main_text import Page, extract_main_text, marginals, markup
 
 PAGE = (
     '<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>'
@@ -44,6 +45,27 @@ def test_blocks_of_broken_markup():
     assert page.texts == ["one two", "three", "a", "b", "four <x> 1 < 2", "five"]
 
 
+@pytest.mark.parametrize("html,texts", [
+    ("<p>one</p><button-group>two</button-group><title-card>three</title-card>", ["one", "two", "three"]),
+    ("<p>one<svg/></p><p>two</p><p>three<svg><text>no</text></svg>", ["one", "two", "three"]),
+    ("<p>one</p><button>no</button ><p>two<button>three</p>", ["one", "twothree"]),
+    ("<p class=\"a\"\" id=it's>one</p><p title='>'>two</p><p a=\"b>three</p>", ["one", "two", "three"]),
+    ("one<hr>two<hr/>three<br>four", ["one", "two", "three four"]),
+    ("one<!-->two<!-- no --><?php no ?>three<!-- no", ["onetwothree"]),
+    ("one<SCRIPT src=x/>no</script\n>two<p", ["onetwo"]),
+])
+def test_blocks_of_odd_markup(html, texts):
+    assert Page(html).texts == texts
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<", "<p a=\"", "<button>", "</p", "<!--", "<p a='\">", "<svg>", "</script ", "<div>"])
+def test_a_megabyte_of_broken_markup(piece):
+    start = time.process_time()
+    html = piece * (1_000_000 // len(piece)) + "b=\" > \""
+    assert sum(1 for _ in markup(html)) <= len(html)
+    assert time.process_time() - start < 5
+
+
 def test_marginals_against_all_labellings():
     draw = np.random.default_rng(3)
     for _ in range(20):

@@ -209,7 +209,7 @@ class CompleteRowClassifier(_Stage, Estimator, _Classified):
 
 
 class CompleteRowClassifierModel(_Stage, Model, _Classified):
-    """Adds ``probability`` of class 1 and ``prediction``, both null where a feature is missing."""
+    """Adds ``margin``, ``probability`` of class 1 and ``prediction``, all null where a feature is missing."""
 
     weights = _param("weights", "a weight for each feature", TypeConverters.toListFloat)
     intercept = _param("intercept", "margin of a row of zeros", TypeConverters.toFloat)
@@ -218,8 +218,7 @@ class CompleteRowClassifierModel(_Stage, Model, _Classified):
         names, margin = self.setting("featureCols"), F.lit(self.setting("intercept"))
         for name, weight in zip(names, self.setting("weights")):
             margin = margin + F.lit(weight) * known(F.col(name).cast("double"))
-        complete = assemble_array(names).isNotNull()
-        probability = F.when(complete, sigmoid(margin))
-        return dataset.withColumn("probability", probability).withColumn(
+        scored = dataset.withColumn("margin", F.when(assemble_array(names).isNotNull(), margin))
+        return scored.withColumn("probability", sigmoid(F.col("margin"))).withColumn(
             "prediction", (F.col("probability") > 0.5).cast("double")
         )

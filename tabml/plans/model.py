@@ -33,6 +33,7 @@ from tabml.operators.training import (
     fit_candidates,
     fit_fold_candidates,
     grid_candidates,
+    log_loss,
     logistic,
     margin_expr,
     margin_probability,
@@ -416,12 +417,9 @@ def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
         margins = list(pool.map(fit, ("none", *FEATURE_COLUMNS)))
     entries = [F.struct(F.lit(dropped).alias("dropped"), margin.alias("margin")) for dropped, margin in margins]
     scored = with_feature_array(labelled(run.test_rows())).select("label", F.inline(F.array(*entries)))
-    # -ln of the actual label's probability, in a form that doesn't overflow.
-    against = F.when(F.col("label") == 1, -F.col("margin")).otherwise(F.col("margin"))
-    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
     right = (F.col("margin") > 0) == (F.col("label") == 1)
     return scored.groupBy("dropped").agg(
-        F.count("*").alias("test_rows"), F.avg(loss).alias("log_loss"), F.avg(right.cast("double")).alias("accuracy")
+        F.count("*").alias("test_rows"), F.avg(log_loss("margin", "label")).alias("log_loss"), F.avg(right.cast("double")).alias("accuracy")
     )
 
 

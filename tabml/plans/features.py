@@ -463,6 +463,8 @@ def refresh_feature_table(spark: SparkSession, root: str, backfill_share: float
     loads = read_table(spark, root, "passengers")
     probs = [backfill_share + (1 - backfill_share) * i / refreshes for i in range(refreshes)]
     cuts = loads.agg(F.percentile_approx("loaded_at", probs, 10000).alias("c")).first()["c"]
+    if cuts is None:  # no loads yet
+        return feature_frame(spark, root)
     out = new_output_dir(spark, "feature_table")
     build_feature_table(spark, loads.where(F.col("loaded_at") < F.lit(cuts[0])), root, out)
     bounds = list(cuts) + [None]

@@ -14,6 +14,7 @@ part. The number of folders grows with the number of batches, not of files.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ from tabml.sources.manifest import (
 )
 from tabml.sources.tables import read_table
 
+# Batches whose folders are named one by one when lines are looked up in them.
+MOST_FOLDERS = 1000
+LINE_SCHEMA = "file_name string, line_no int, line string, loaded_at timestamp_ntz"
 REJECT_COLUMNS = ("file_name", "line_no", "line", "loaded_at", "reason")
 
 
@@ -48,8 +52,13 @@ def unprocessed(spark: SparkSession, lines: DataFrame, out: str, batch_key: str
     if batch_key is not None:
         done = done.where(F.col("batch") != batch_key)
     again = done.join(lines.select("file_name").distinct(), "file_name", "left_semi").select("batch", "file_name").distinct()
+    # Few files come again; only the folders of their batches are read.
+    batches = [r.batch for r in again.select("batch").distinct().limit(MOST_FOLDERS + 1).collect()]
+    if not batches:
+        return lines
+    own = F.col("batch").isin(batches) if len(batches) <= MOST_FOLDERS else F.lit(True)
     taken = [
-        spark.read.parquet(os.path.join(out, table)).select("batch", "file_name", "line_no")
+        spark.read.parquet(os.path.join(out, table)).where(own).select("batch", "file_name", "line_no")
         .join(again, ["batch", "file_name"], "left_semi").select("file_name", "line_no")
         for table in ("passenger_loads", "quarantine", "other_lines")
     ]
@@ -96,22 +105,23 @@ def ingest(spark: SparkSession, lines: DataFrame, out: str) -> str | None:
     return key
 
 
-def _committed_only(spark: SparkSession, out: str, table: str) -> DataFrame:
-    rows = spark.read.parquet(os.path.join(out, table))
+def _committed_only(spark: SparkSession, out: str, table: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of committed batches; before the first commit, what ``parse`` makes of no lines."""
     done = _committed(spark, out)
     if done is None:
-        return rows.limit(0)
+        return parse(classify_lines(spark.createDataFrame([], LINE_SCHEMA)))
+    rows = spark.read.parquet(os.path.join(out, table))
     return rows.join(done.select("batch").distinct(), "batch", "left_semi")
 
 
 def read_loads(spark: SparkSession, out: str) -> DataFrame:
     """Parsed passenger rows of every committed batch."""
-    return _committed_only(spark, out, "passenger_loads").select(*OUTPUT_COLUMNS)
+    return _committed_only(spark, out, "passenger_loads", parsed_rows).select(*OUTPUT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """Rejected lines of every committed batch."""
-    return _committed_only(spark, out, "quarantine").select(*REJECT_COLUMNS)
+    return _committed_only(spark, out, "quarantine", rejected_lines).select(*REJECT_COLUMNS)
 
 
 def ingest_manifest_files(spark: SparkSession, root: str) -> DataFrame:

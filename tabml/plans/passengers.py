@@ -126,9 +126,12 @@ def upsert_current(
     table. Only the buckets the load touches are read, merged with the load (latest
     version per passenger) and staged under ``stage``; dynamic partition overwrite then
     swaps them in, leaving every other bucket untouched. Merging is order-free and
-    idempotent, so loads may come in any order and a replayed load changes nothing.
+    idempotent, so loads may come in any order and a replayed load changes nothing. An empty
+    load does nothing.
     """
     load = load.select(*PASSENGER_COLUMNS)
+    if load.isEmpty():
+        return
     if not path_exists(spark, table):
         write_buckets(in_buckets(current_of(load), load.count() // bucket_rows + 1), table)
         return
@@ -157,7 +160,7 @@ def merge_passenger_loads(spark: SparkSession, root: str) -> DataFrame:
     later = F.coalesce(F.col("loaded_at") > F.lit(middle), F.lit(False))
     for part in (loads.where(~later), loads.where(later)):
         upsert_current(spark, table, part, stage)
-    return read_current(spark, table)
+    return read_current(spark, table) if path_exists(spark, table) else loads.select(*PASSENGER_COLUMNS)
 
 
 MERGE_PASSENGER_LOADS_SQL = CURRENT_PASSENGERS_SQL

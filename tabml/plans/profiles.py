@@ -85,6 +85,9 @@ def profile_passenger_loads(spark: SparkSession, root: str) -> DataFrame:
     table, stage = new_output_dir(spark, "daily_summaries"), new_output_dir(spark, "summary_stage")
     loads = passengers(spark, root)
     middle = loads.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    if middle is None:  # no loads: one empty summary for each column
+        no_row = spark.createDataFrame([(None,) * len(loads.columns)], loads.schema)
+        return profile(summarize(no_row, F.lit(None).cast("date"))).withColumns({"rows": F.lit(0).cast("long"), "missing": F.lit(0).cast("long")})
     later = F.coalesce(F.col("loaded_at") > F.lit(middle), F.lit(False))
     for load in (loads.where(~later), loads.where(later)):
         add_summaries(spark, table, summarize(load, F.to_date("loaded_at")), stage)

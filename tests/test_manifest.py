@@ -14,28 +14,41 @@ from tabml.sources.manifest import classify_lines, file_summary, parsed_rows, re
 LABELLED = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
 UNLABELLED = "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
 
-# Manifest lines with people, tickets and fares made up for this test, one for each dirty case.
+
+
+def record(number, header=LABELLED, **fields):
+    """A made-up manifest line: plain values but for the fields that the case is about."""
+    plain = dict.fromkeys(LABELLED.split(","), 1) | {"Name": "N", "Sex": "male", "Ticket": "T", "Embarked": "S"}
+    values = plain | {"PassengerId": number} | fields
+    return ",".join(str(values[column]) for column in header.split(","))
+
+
+def unlabelled(number, **fields):
+    return record(number, UNLABELLED, **fields)
+
+
+# One line for each dirty case, made up for this test.
 LINES = [
     ("a.csv", 1, "\ufeff" + LABELLED + "\r"),
-    ("a.csv", 2, '1,0,3,"Quillby, Mr. Oswin",male,44,0,2,QX 12/9 400,11.5,,S\r'),
-    ("a.csv", 3, '2,1,2,"Tamsett, Mrs. Ione ""Nonny"" (Varro)",female,51.5,0,1,ZR 7001,33.125,B7 B9,C\r'),
+    ("a.csv", 2, record(1, Cabin="") + "\r"),
+    ("a.csv", 3, record(2, Name='"Last, Mrs. First ""Nick"" (Other)"', Age=0.5, Cabin="C1 C2") + "\r"),
     ("a.csv", 4, "   \r"),
     ("a.csv", 5, "\r"),
     ("a.csv", 6, LABELLED + "\r"),
-    ("a.csv", 7, '3,1,2,"Orrelind, Miss. Petra ",female,unknown,2,0,LL/7. 90210,14.05,,S\r'),
-    ("a.csv", 8, '4,1,2,"Brackwater, Mrs. Un'),
-    ("a.csv", 9, '5,0,2,"Dunmere, Mr. Felk",male,19,0,0,800100,6.5,,S,extra\r'),
-    ("a.csv", 10, ',0,3,"Nokey, Mr. Ansgar",male,61,1,0,800200,6.25,,S\r'),
-    ("a.csv", 11, '6,0,3,"Veldrake, Mr. Ivo",male,,0,0,800300,N/A,,Q\r'),
-    ("a.csv", 12, '7,0,1,"Öhrmann, Hr. Jürn",male,0.75,0,0,800400,72.5,F2,S\r'),
-    ("a.csv", 12, '7,0,1,"Öhrmann, Hr. Jürn",male,0.75,0,0,800400,72.5,F2,S\r'),
-    ("a.csv", 13, '8,0,1,"Ctrl\u0001\u0002, Mr. Zed",male,30,0,0,800500,5,,S\r'),
+    ("a.csv", 7, record(3, Age="unknown") + "\r"),
+    ("a.csv", 8, record(4, Name='"Last, First"').split(" ")[0]),
+    ("a.csv", 9, record(5) + ",extra\r"),
+    ("a.csv", 10, record("") + "\r"),
+    ("a.csv", 11, record(6, Fare="N/A") + "\r"),
+    ("a.csv", 12, record(7, Name="Ö", Age="") + "\r"),
+    ("a.csv", 12, record(7, Name="Ö", Age="") + "\r"),
+    ("a.csv", 13, record(8, Name="\u0001\u0002") + "\r"),
     ("b_unlabelled.csv", 1, UNLABELLED),
-    ("b_unlabelled.csv", 2, '5001,2,"Hallowin, Mr. Crispo",male,23.5,0,0,700100,9.5,,Q'),
-    ("b_unlabelled.csv", 3, '5002,1,"Mirefold, Mrs. Adelo (Runa Tisk)",female,29,0,3,700200,18,,S'),
-    ("b_unlabelled.csv", 4, '5003,3,"Stonnel, Mr. Barto Wim",male,37,0,0,700300,4.75,,Q,'),
-    ("b_unlabelled.csv", 5, '5004,x2,"Gravick, Mr. Ulmo",male,41,0,0,700400,5.5,,S'),
-    ("b_unlabelled.csv", 6, '99999999999,3,"Bignum, Mr. Id",male,33,0,0,1,1,,S'),
+    ("b_unlabelled.csv", 2, unlabelled(11)),
+    ("b_unlabelled.csv", 3, unlabelled(12, Name='"Last, First"')),
+    ("b_unlabelled.csv", 4, unlabelled(13) + ","),
+    ("b_unlabelled.csv", 5, unlabelled(14, Pclass="x2")),
+    ("b_unlabelled.csv", 6, unlabelled(99999999999)),
 ]
 
 
@@ -62,7 +75,7 @@ def test_invented_lines(spark):
     classified = classify_lines(df)
     _compare(classified, LINES)
     rows = {(r.file_name, r.line_no): r for r in parsed_rows(classified).collect()}
-    assert rows[("a.csv", 3)].name == 'Tamsett, Mrs. Ione "Nonny" (Varro)'
+    assert rows[("a.csv", 3)].name == 'Last, Mrs. First "Nick" (Other)'
     assert rows[("a.csv", 2)].cabin is None and rows[("b_unlabelled.csv", 2)].survived is None
     rejected = {(r.file_name, r.line_no): r.reason for r in rejected_lines(classified).collect()}
     assert rejected[("a.csv", 7)] == "bad_number" and rejected[("a.csv", 8)] == "field_count"
@@ -131,3 +144,12 @@ def _compare_tables(loads, rejected, lines):
     for rows, kind in ((loads, "data"), (rejected, "rejected")):
         got = sorted((r.file_name, r.line_no) for r in rows.collect())
         assert got == sorted(key for key, found in want.items() if found[0] == kind)
+
+
+def test_nothing_ingested_yet(spark, tmp_path):
+    out = str(tmp_path / "ingest")
+    assert M.ingest(spark, _frame(spark, LINES).limit(0), out) is None
+    before = M.read_loads(spark, out), M.read_quarantine(spark, out)
+    assert [table.count() for table in before] == [0, 0]
+    M.ingest(spark, _frame(spark, LINES), out)
+    assert [table.schema for table in before] == [M.read_loads(spark, out).schema, M.read_quarantine(spark, out).schema]

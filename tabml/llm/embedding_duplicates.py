@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabml.llm.components import connected_components
+from tabml.llm.groups import join_groups
 from tabml.llm.stored import stored
 from tabml.llm.vectors import common_width, matrix, sample, usable
 
@@ -68,7 +69,7 @@ def embedding_duplicates(
     model = fit_codes(training, min(MOST_LISTS, max(1, total // LIST_ROWS)))
     reach = float(np.sqrt(2 - 2 * cosine) * min(1.0, spread / np.sqrt(width or 1)))
     dealt = nodes.select("node", "copies", "vector").mapInArrow(
-        partial(_deal, model=model, width=width, reach=reach), "list int, home boolean, node long, copies long, vector array<double>"
+        partial(_deal, model=model, width=width, reach=reach), "list int, home boolean, origin int, asks array<int>, node long, copies long, vector array<double>"
     )
     dealt = stored(dealt, "lists")
     found = _blocks(dealt, block_rows).mapInArrow(
@@ -81,11 +82,11 @@ def embedding_duplicates(
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = (
         nodes.join(linked.join(smallest, "component").select("node", "component_id"), "node", "left").join(links, "node", "left")
-        .select("node", F.coalesce("component_id", "first_id").alias("component_id"),
+        .select("node", "copies", F.coalesce("component_id", "first_id").alias("component_id"),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
     alone = own.where(~(F.size("vector") == (width or -1)) | F.col("vector").isNull())
-    rows = usual.join(nodes, "node").select("id", "n_links", "component_id").unionAll(
+    rows = join_groups(usual.select("id", "node"), stored(nodes, "components"), "node", "copies").select("id", "n_links", "component_id").unionAll(
         alone.select("id", F.lit(0).cast("long"), "id")
     )
     return rows.select(
@@ -141,12 +142,16 @@ def _deal(batches: Iterator[pa.RecordBatch], model: dict, width: int, reach: flo
             asks, lists = np.nonzero(beyond <= 2 * (reach + 1e-9) * apart[home] + 1e-9)
             row = np.concatenate([np.arange(len(rows)), asks])
             made = own.take(pa.array(row))
+            # A member knows the lists that it asks itself; a query has none here.
+            edges = np.minimum(np.searchsorted(asks, np.arange(len(row) + 1)), len(asks)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate([home, lists]).astype(np.int32)), pa.array(np.arange(len(row)) < len(rows)),
+                    pa.array(home[row].astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(edges), pa.array(lists.astype(np.int32))),
                     made.column("node"), made.column("copies"), made.column("vector"),
                 ],
-                ["list", "home", "node", "copies", "vector"],
+                ["list", "home", "origin", "asks", "node", "copies", "vector"],
             )
 
 
@@ -158,7 +163,7 @@ def _blocks(dealt: DataFrame, block_rows: int) -> DataFrame:
     rows = rows.withColumn("own", own).withColumn("every", every)
     return (
         rows.select("list", F.when(F.col("home"), F.col("every")).otherwise(F.col("own")).alias("asking"),
-                    F.when(F.col("home"), F.col("own")).otherwise(F.col("every")).alias("asked"), "home", "node", "copies", "vector")
+                    F.when(F.col("home"), F.col("own")).otherwise(F.col("every")).alias("asked"), "home", "origin", "asks", "node", "copies", "vector")
         .repartition("list", "asking", "asked").sortWithinPartitions("list", "asking", "asked")
     )
 
@@ -202,7 +207,11 @@ def close_pairs(model: dict, coarse: int, queries: np.ndarray, members: np.ndarr
 
 
 def _links(waiting: list[pa.RecordBatch], model: dict, width: int, cosine: float) -> Iterator[pa.RecordBatch]:
-    """Number of links of each query, and enough links to join what the block's links join."""
+    """Number of links of each query, and enough links to join what the block's links join.
+
+    A member counts its links with queries whose own list it does not ask, so both sides of
+    every pair count it once, whichever of them found it.
+    """
     if not waiting:
         return
     rows = pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
@@ -217,6 +226,11 @@ def _links(waiting: list[pa.RecordBatch], model: dict, width: int, cosine: float
     close = close[:, some := np.flatnonzero(close.any(0))][found := np.flatnonzero(links)]
     if not len(found):
         return
+    lists = rows.column("asks").take(pa.array(member[some]))
+    asked = np.zeros((len(some), len(model["coarse"])), bool)
+    asked[np.repeat(np.arange(len(some)), np.diff(lists.offsets)), lists.flatten()] = True
+    origin = np.asarray(rows.column("origin"))[asks[found]]
+    back = copies[asks[found]] @ (close & ~asked[:, origin].T)
     asks, member, links = node[asks[found]], node[member[some]], links[found]
     # Hand the smallest node along the links until nothing changes.
     largest = np.iinfo(np.int64).max
@@ -228,7 +242,7 @@ def _links(waiting: list[pa.RecordBatch], model: dict, width: int, cosine: float
     yield pa.RecordBatch.from_arrays(
         [
             pa.array(np.concatenate([asks, member])), pa.array(np.concatenate([label, of_member])),
-            pa.array(np.concatenate([links, np.zeros(len(member), np.int64)])),
+            pa.array(np.concatenate([links, back])),
         ],
         ["node", "other", "links"],
     )

@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.llm.fuse_filter import build_filter, may_contain
+from tabml.llm.groups import join_groups
 from tabml.llm.stored import stored
 from tabml.operators.joins import broadcast_if_small
 
 BUCKET_TEXTS = 20_000  # distinct texts in a bucket of a snapshot, on average
-LARGE_GROUPS = 10_000  # groups with more than this part of all rows are joined apart
 
 
 @dataclass
@@ -72,7 +72,7 @@ def exact_duplicates(
             "digest", F.least("first_id", "other_id").alias("first_id"), (F.col("copies") + F.coalesce("more", F.lit(0))).alias("copies")
         )
     several = stored(groups.where("copies > 1"), "copied_texts")
-    members = _with_groups(stored(rows.select("id", "digest"), "digests"), several)
+    members = join_groups(stored(rows.select("id", "digest"), "digests"), several, "digest", "copies")
     keep = F.when(F.col("copies").isNull(), F.col("id")).otherwise(F.col("first_id"))
     return members.select(
         F.col("id").alias(id_column), keep.alias("keep_id"), F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
@@ -130,15 +130,3 @@ def known_texts(texts: DataFrame, snapshot: Snapshot, bucket_texts: int = BUCKET
     candidates = texts.join(passed, "key", "left_semi")
     held = snapshot.texts.join(passed, "key", "left_semi").select("key", F.col("text").alias("held_text"))
     return candidates.join(held, "key").where("text = held_text").select("digest", "first_id", "copies")
-
-
-def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add the first id and the copies of each row's group, null for a single row.
-
-    Groups of more than one in ``LARGE_GROUPS`` rows are that many at most, so they are
-    broadcast, however many rows one has; only rows of smaller groups meet in a shuffle.
-    """
-    large = F.col("copies") * LARGE_GROUPS > rows.count()
-    hot = F.broadcast(groups.where(large))
-    others = rows.join(hot.select("digest"), "digest", "left_anti").join(groups.where(~large), "digest", "left")
-    return rows.join(hot, "digest").unionByName(others)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tabml.llm import words
 from tabml.llm.components import connected_components
+from tabml.llm.groups import join_groups
 from tabml.llm.stored import stored
 
 BANDS = 24
@@ -62,7 +63,8 @@ def near_duplicates(
         ),
         "signatures",
     )
-    nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("first_id"))
+    filled = F.col("n_shingles") > 0
+    nodes = signed.where(filled).groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     members = _shared_bands(signed)
     sets = _sets_of(own, members, nodes, shingle_words)
     links = _blocks(members, sets, group_shingles).mapInArrow(
@@ -74,14 +76,13 @@ def near_duplicates(
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = linked.join(smallest, "component").select("node", "component_id")
     nodes = nodes.join(linked, "node", "left").select(
-        "node", F.coalesce("component_id", "first_id").alias("component_id")
+        "node", "copies", F.coalesce("component_id", "first_id").alias("component_id")
     )
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
-    return signed.join(nodes, "node", "left").select(
-        F.col("id").alias(id_column),
-        "n_shingles",
-        component.alias("component_id"),
-        F.col("id").eqNullSafe(component).alias("kept"),
+    rows = signed.select("id", "n_shingles", "node")
+    members = join_groups(rows.where(filled), stored(nodes, "nodes"), "node", "copies").select("id", "n_shingles", "component_id")
+    members = members.unionByName(rows.where(~filled).select("id", "n_shingles", F.col("id").alias("component_id")))
+    return members.select(
+        F.col("id").alias(id_column), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     )
 
 
@@ -201,26 +202,43 @@ def _linked(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[tupl
     if len(nodes) == 2:
         both = len(np.intersect1d(*sets, assume_unique=True))
         return [(nodes[0], nodes[1])] if 100 * both >= percent * (sizes.sum() - both) else []
-    # Shingles that only one set has can't be shared; the others become bits of a row for each set.
-    values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = np.cumsum(times > 1) - 1
+    # Shingles are numbered from the rarest on, and each set lists its own in that order.
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.empty(len(times), np.int64)
+    number[np.argsort(times, kind="stable")] = np.arange(len(times))
     row = np.repeat(np.arange(len(sets)), sizes)
-    of_shared = times[column] > 1
-    row, column = row[of_shared], shared[column[of_shared]]
-    width = int((times > 1).sum()) // 64 + 1
-    bits = np.zeros((len(sets), width), _U)
-    np.bitwise_or.at(bits, (row, column // 64), _U(1) << (column % 64).astype(_U))
-    group = np.arange(len(sets))
-    found = []
-    for a in range(len(sets) - 1):
-        # Only sets that aren't joined yet and whose sizes allow the similarity.
-        rest = np.flatnonzero(group[a + 1 :] != group[a]) + a + 1
-        low, high = np.minimum(sizes[rest], sizes[a]), np.maximum(sizes[rest], sizes[a])
-        rest = rest[100 * low >= percent * high]
-        for some in np.array_split(rest, len(rest) * width // 4_000_000 + 1):
-            both = np.bitwise_count(bits[some] & bits[a]).sum(1, dtype=np.int64)
-            for b in some[100 * both >= percent * (sizes[some] + sizes[a] - both)].tolist():
-                if group[a] != group[b]:
-                    group[group == group[b]] = group[a]
-                    found.append((nodes[a], nodes[b]))
+    order = np.lexsort([number[column], row])
+    shingle, shared = number[column][order], times[column][order] > 1
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    # Two similar sets have most of their shingles in common, so they share one of the rarest of both.
+    place = np.arange(len(row)) - starts[row]
+    early = np.flatnonzero(shared & (100 * place <= (100 - percent) * sizes[row]))
+    early = early[np.argsort(shingle[early], kind="stable")]
+    having = np.split(row[early], np.flatnonzero(np.diff(shingle[early])) + 1)
+    group, marked, found = np.arange(len(sets)), np.zeros(len(times), bool), []
+    for some in having:
+        # Sets of the largest joined group needn't be compared with each other, only the others with all.
+        waiting = np.ones(len(some), bool)
+        while len(some) > 1:
+            groups = group[some]
+            rest = np.flatnonzero(waiting & (groups != np.bincount(groups).argmax()))
+            if not len(rest):
+                break
+            waiting[rest[0]] = False
+            a = some[rest[0]]
+            others = some[groups != group[a]]
+            low, high = np.minimum(sizes[others], sizes[a]), np.maximum(sizes[others], sizes[a])
+            others = others[100 * low >= percent * high]
+            own = shingle[starts[a] : starts[a + 1]]
+            marked[own] = True
+            for part in np.array_split(others, sizes[others].sum() // 4_000_000 + 1):
+                if len(part):
+                    edge = np.cumsum(sizes[part]) - sizes[part]
+                    at = np.repeat(starts[part] - edge, sizes[part]) + np.arange(sizes[part].sum())
+                    both = np.add.reduceat(marked[shingle[at]].astype(np.int64), edge)
+                    for b in part[100 * both >= percent * (sizes[part] + sizes[a] - both)].tolist():
+                        if group[a] != group[b]:
+                            group[group == group[b]] = group[a]
+                            found.append((nodes[a], nodes[b]))
+            marked[own] = False
     return found

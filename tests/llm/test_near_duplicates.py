@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tabml.llm.components import connected_components
-from tabml.llm.near_duplicates import near_duplicates
+from tabml.llm.near_duplicates import _linked, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -85,3 +88,38 @@ def test_components_of_a_chain_and_a_star(spark):
     links = spark.createDataFrame(chain + star + [(3, 3), (None, 1), (101, 100)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
     assert got == {**{i: 100 for i in range(101, 141)}, **{i: 5 for i in range(6, 40)}}
+
+
+def joined(links, n):
+    """Smallest number that each of ``n`` sets reaches over links."""
+    group = list(range(n))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    return group
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_sets_of_a_group_against_all_pairs(percent):
+    draw = np.random.default_rng(percent)
+    sets = []
+    for _ in range(40):
+        base = draw.integers(0, 300, draw.integers(1, 60))
+        sets += [np.unique(np.concatenate([base, draw.integers(0, 300, k)])).astype(np.uint64) for k in (1, 2, 4, 9)]
+    want = [
+        (a, b) for a in range(len(sets)) for b in range(a)
+        if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))
+    ]
+    assert joined(_linked(list(range(len(sets))), sets, percent), len(sets)) == joined(want, len(sets))
+
+
+def test_large_groups_in_one_task():
+    """Texts that share a passage but are no copies, and as many near copies of one text."""
+    draw = np.random.default_rng(1)
+    passage, text = np.arange(60), np.arange(1000, 1100)
+    strangers = [np.sort(np.concatenate([passage, draw.integers(10_000, 2**60, 40)])).astype(np.uint64) for _ in range(20_000)]
+    copies = [np.sort(np.concatenate([np.delete(text, i % 100), [20_000 + i]])).astype(np.uint64) for i in range(20_000)]
+    start = time.process_time()
+    assert _linked(list(range(20_000)), strangers, 80) == []
+    assert len(_linked(list(range(20_000)), copies, 80)) == 19_999
+    assert time.process_time() - start < 60

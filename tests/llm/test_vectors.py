@@ -96,3 +96,17 @@ def test_repeated_rows_and_no_vectors(spark):
     got = sorted(tuple(r) for r in embedding_duplicates(rows.unionAll(rows.limit(1))).where("vec_id = 0").collect())
     assert got == [(0, 1, 0, True)] * 2
     assert embedding_duplicates(rows.limit(0)).count() == 0
+
+
+def test_both_sides_count_a_link_at_the_limit(spark):
+    """Pairs just above the limit, in different lists as well; few may be missed, none by one side."""
+    draw = np.random.default_rng(9)
+    one, other = draw.standard_normal((2, 4000, 16))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    pairs = np.concatenate([one, 0.951 * one + np.sqrt(1 - 0.951**2) * other])
+    made = spark.createDataFrame([(i, v) for i, v in enumerate(pairs.tolist())], "vec_id long, embedding array<double>")
+    links = {r.vec_id: r.n_links for r in embedding_duplicates(made, spread=1.0).collect()}
+    assert sum(links.values()) % 2 == 0 and 3000 < sum(links[i] > 0 for i in range(4000))
+    assert sum(links[i] != links[i + 4000] for i in range(4000)) < 20  # chance neighbours of one of the two

@@ -3,9 +3,10 @@
 Vectors are dealt into shards, and every shard gets a directed graph. A vector's edges are
 proposed by a greedy search for it in the graph so far; of the proposals, one is dropped
 where a nearer, already chosen one lies in its direction (relaxed by ``ALPHA``), so the
-kept edges point in different directions. A query walks the graph of each shard, always
-from the nearest vectors found so far. Equal vectors are one node of the graph, as edges
-between them would have no direction.
+kept edges point in different directions. Edges join vectors of similar direction, whatever
+their lengths. A query walks the graph of each shard, always from the vectors with the
+largest inner products found so far, starting from some of the longest ones. Equal vectors
+are one node of the graph, as edges between them would have no direction.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tabml.llm.vectors import common_width, matrix, usable
 SHARD_ROWS = 10_000
 QUERY_ROWS = 2_000
 EDGES, BEAM, ALPHA = 32, 96, 1.2
+SEARCH_BEAM = 320  # vectors that a query keeps in view
+LONGEST = 64  # of the longest vectors, those that every query starts from
 BATCH = 512  # searches that run side by side
 STEP = 4  # nodes that each of them expands at a time
 
@@ -35,7 +38,7 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     shard_rows: int = SHARD_ROWS,
-    beam: int = BEAM,
+    beam: int = SEARCH_BEAM,
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner products that the search finds for each query.
 
@@ -46,8 +49,8 @@ def nearest_neighbours(
     part, nor do null ids; of several rows with one id the smallest vector counts. Empty
     tables give no rows.
 
-    Of vectors about equally long the search finds nearly all true neighbours; the more the
-    lengths differ, the larger ``beam`` must be for that.
+    The search finds nearly all true neighbours. It finds the fewest where lengths differ
+    widely; a larger ``beam`` finds more.
 
     Shards have about ``shard_rows`` vectors whatever the table's size, so a task's memory
     is bounded. Every vector is indexed. Of equal vectors, those with the smallest ids are
@@ -59,7 +62,9 @@ def nearest_neighbours(
     id_type = rows.schema["id"].dataType.simpleString()
     copies = stored(_copies(rows, k + 1, max(1, round(rows.count() / shard_rows))), "copies")
     shards = max(1, round(copies.count() / shard_rows))
-    index = rows.join(copies, "id").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).groupBy("shard").applyInArrow(
+    dealt = rows.join(copies, "id").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+    # By ranges, so that no task builds the graphs of two shards.
+    index = dealt.repartitionByRange(shards, "shard").groupBy("shard").applyInArrow(
         lambda rows: _build(rows, width), "shard long, ids binary, ends binary, vectors binary, edges binary"
     )
     index = stored(index, "graphs")
@@ -68,8 +73,10 @@ def nearest_neighbours(
     asked = asked.groupBy(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block")).agg(
         F.collect_list(F.struct("id", "vector")).alias("queries")  # about QUERY_ROWS
     )
-    pairs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))).join(asked, "block")
-    found = pairs.repartition(shards * blocks).mapInArrow(
+    # Queries go to every graph, as they are much smaller; a graph is read once.
+    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
+    pairs = index.repartitionByRange(shards, "shard").join(asked, "shard")
+    found = pairs.mapInArrow(
         partial(_search_shard, width=width, k=k, beam=beam), f"query_id {id_type}, id {id_type}, score double"
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
@@ -100,17 +107,18 @@ def _build(table: pa.Table, width: int) -> pa.Table:
     """Index of one shard: ids of all vectors, where each vector's ids end, vectors and edges."""
     table = table.sort_by("id").combine_chunks()
     vectors = matrix(table["vector"].combine_chunks(), width)
-    edges = build_graph(_even(vectors))
+    edges = build_graph(_directions(vectors))
     copies = table["ids"].combine_chunks()
     ids, ends = np.asarray(copies.flatten(), np.int64), np.cumsum(np.asarray(copies.value_lengths(), np.int64))
     row = [table["shard"][:1], *(pa.array([x.tobytes()], pa.binary()) for x in (ids, ends, vectors, edges))]
     return pa.table(row, ["shard", "ids", "ends", "vectors", "edges"])
 
 
-def _even(vectors: np.ndarray) -> np.ndarray:
-    """One more component makes all vectors equally long: the nearest then has the largest inner product."""
-    lengths = (vectors**2).sum(1)
-    return np.column_stack([vectors, np.sqrt(np.maximum(lengths.max() - lengths, 0))]).astype(np.float32)
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1, and a small component that tells apart those of one direction by length."""
+    largest = np.abs(vectors).max(1, keepdims=True)  # keeps very large and very small ones finite
+    lengths = np.sqrt(((vectors / largest) ** 2).sum(1, keepdims=True))
+    return np.column_stack([vectors / largest / lengths, 0.05 * (np.log(lengths) + np.log(largest))]).astype(np.float32)
 
 
 def _distances(points: np.ndarray, squares: np.ndarray, at: np.ndarray, near: np.ndarray) -> np.ndarray:
@@ -118,9 +126,14 @@ def _distances(points: np.ndarray, squares: np.ndarray, at: np.ndarray, near: np
     return squares[near] - 2 * np.matmul(points[near], at[:, :, None])[:, :, 0]
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int) -> np.ndarray:
-    """For each query the nearest points found, nearest first; -1 where there are fewer than ``beam``."""
-    squares = (points**2).sum(1)
+def beam_search(
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int, by_product: bool = False
+) -> np.ndarray:
+    """For each query the nearest points found, nearest first; -1 where there are fewer than ``beam``.
+
+    Nearest are those at the smallest distance, or with the largest inner product.
+    """
+    squares = np.zeros(len(points), np.float32) if by_product else (points**2).sum(1)
     n, rows = len(points), np.arange(len(queries))[:, None]
     seen = np.zeros((len(queries), n + 1), bool)  # the last column stands for "no edge"
     ids = np.full((len(queries), beam), n)
@@ -235,12 +248,14 @@ def _search_shard(batches: Iterator[pa.RecordBatch], width: int, k: int, beam: i
             asked = batch.column("queries")[row].values
             query_ids, queries = np.asarray(asked.field("id")), matrix(asked.field("vector"), width)
             begins = np.append(0, ends[:-1])
-            points = _even(vectors)
-            starts = entries(points, np.random.default_rng(1).permutation(len(vectors)))
-            flat = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
+            # A common factor keeps single precision finite and changes no order.
+            points, flat = ((x / np.abs(x).max()).astype(np.float32) for x in (vectors, queries))
+            starts = np.append(
+                entries(points, np.random.default_rng(1).permutation(len(vectors))), np.argsort(-(points**2).sum(1), kind="stable")[:LONGEST]
+            )
             for at in range(0, len(queries), BATCH):
                 part = slice(at, at + BATCH)
-                near = beam_search(points, edges, flat[part], starts, max(beam, 2 * k))
+                near = beam_search(points, edges, flat[part], starts, max(beam, 2 * k), by_product=True)
                 scores = np.matmul(vectors[np.maximum(near, 0)], queries[part][:, :, None])[:, :, 0]
                 scores[near < 0] = -np.inf
                 # The best vectors, one more than wanted as the query's own may be among them, with all their ids.

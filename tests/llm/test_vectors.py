@@ -25,9 +25,12 @@ def table(spark, vectors):
     return spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "1 as id", "2 as shard")
 
 
-def test_neighbours_found_and_their_scores(spark):
+@pytest.mark.parametrize("spread", [0, 0.1, 0.2, 0.5])
+def test_neighbours_found_and_their_scores(spark, spread):
     vectors = made_up_vectors(3000, 500, 0.05)
-    vectors *= np.linspace(0.9, 1.1, len(vectors))[:, None] / np.linalg.norm(vectors, axis=1, keepdims=True)
+    lengths = np.exp(spread * np.random.default_rng(2).standard_normal(len(vectors)))
+    vectors *= lengths[:, None] / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[500:900] = vectors[500] * np.linspace(0.5, 2, 400)[:, None]  # many of one direction
     rows = table(spark, vectors)
     got = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=10, shard_rows=1200).collect()
     vectors = vectors.astype(np.float32).astype(float)

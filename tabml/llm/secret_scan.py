@@ -90,17 +90,19 @@ def find_secrets(
     owner_column: str = "source",
     repository_column: str = "doc_id",
     example_owners: int = 3,
+    example_repositories: int = 20,
 ) -> DataFrame:
     """``documents`` with a column ``secrets``: an array of what was found in each text.
 
     Each entry has ``start``, ``end`` (characters, end exclusive), ``kind``, ``owners`` and
     ``repositories`` (how many distinct ones hold the value) and ``live`` (fewer than
-    ``example_owners`` owners hold it), in order of start and kind. ``assign`` (a value
+    ``example_owners`` owners and ``example_repositories`` repositories hold it: a value that
+    is copied widely is an example, within one owner too), in order of start and kind. ``assign`` (a value
     given to a password, secret, token or API key), ``access`` (cloud access keys) and
     ``hex`` (32 or more hexadecimal digits) are always listed. A ``key`` (a long word of
     letters and digits) is listed only where no other entry covers it and it is live.
 
-    A null or empty text has an empty array. A null owner or repository counts as one more.
+    A null or empty text has an empty array, and an empty table gives no rows. A null owner or repository counts as one more.
     Repeated rows each get the array of their text. An existing column ``secrets`` is
     replaced.
     """
@@ -125,7 +127,7 @@ def find_secrets(
     spans = found.drop("owner", "repository").distinct().join(held, "value").groupBy("id", "text_key").agg(
         F.sort_array(F.collect_list(F.struct(
             "start", "rank", "end", "kind", "owners", "repositories",
-            (F.col("owners") < example_owners).alias("live"),
+            ((F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)).alias("live"),
         ))).alias("secrets")
     )
     secrets = F.filter("secrets", lambda one: (one["kind"] != "key") | (

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -423,21 +423,31 @@ def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Features that recorded runs were trained on.
+RUN_FEATURES = (*FEATURE_COLUMNS, "fare_log")
+
+
 def reproduce_model_runs(spark: SparkSession, root: str) -> DataFrame:
     """Refit each recorded run from its stored parameters and split seed, score its
     passengers, and compare with the stored scores.
 
-    Per run: the keyed split with the run's seed and training share selects the
+    A run is refitted on the features that ``model_features`` lists for its model. Per run:
+    the keyed split with the run's seed and training share selects the
     training rows of the feature table; the comparison reports how many of the run's
     scores the refit model matches and by how much they differ. Scores meet their
     passenger's features and their run's coefficients by joins, so the plan is the same
     for any number of runs.
     """
     runs = read_table(spark, root, "model_runs").select(
-        "run_id", "reg_param", "max_iter", "tol", "elastic_net_param", "split_seed", "train_ratio"
+        "run_id", "model_name", "reg_param", "max_iter", "tol", "elastic_net_param", "split_seed", "train_ratio"
     )
+    # A fixed table of a few features for each model family.
+    used: dict[str, set[str]] = {}
+    for r in read_table(spark, root, "model_features").collect():
+        used.setdefault(r["model_name"], set()).add(r["feature"])
     path = new_output_dir(spark, "reproduce_features")
-    with_vector(feature_frame(spark, root), FEATURE_COLUMNS).withColumn(
+    frame = feature_frame(spark, root).withColumn("fare_log", F.log1p("fare"))
+    with_vector(frame, RUN_FEATURES).withColumn(
         "label", F.col("survived").cast("double")
     ).select("passenger_id", "label", "features").write.parquet(path)
     features = spark.read.parquet(path)
@@ -447,6 +457,10 @@ def reproduce_model_runs(spark: SparkSession, root: str) -> DataFrame:
             features, "passenger_id", int(r["split_seed"]), int(round(100 * (1 - r["train_ratio"])))
         )
         train = split.where((F.col("split") == "train") & F.col("label").isin(0, 1))
+        names = used.get(r["model_name"], FEATURE_COLUMNS)
+        places = [i for i, name in enumerate(RUN_FEATURES) if name in names]
+        x = vector_to_array("features")
+        train = train.select("label", array_to_vector(F.array(*(x[i] for i in places))).alias("features"))
         lr = logistic(
             label="label",
             reg_param=r["reg_param"],
@@ -455,7 +469,8 @@ def reproduce_model_runs(spark: SparkSession, root: str) -> DataFrame:
             elastic_net_param=r["elastic_net_param"],
         )
         model = lr.fit(train)
-        return r["run_id"], float(model.intercept), model.coefficients.toArray().tolist()
+        weights = dict(zip(places, model.coefficients.toArray().tolist()))
+        return r["run_id"], float(model.intercept), [weights.get(i, 0.0) for i in range(len(RUN_FEATURES))]
 
     # Fits are started from here one by one; of each run only its few parameters are held.
     with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:

@@ -6,7 +6,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
-from tabml.llm.sharding import assign_shards
+from tabml.llm.sharding import assign_shards, propagate
 
 
 def test_even_shards_that_keep_copies_together(spark):
@@ -50,3 +50,32 @@ def test_few_rows_repeated_rows_and_empty_table(spark):
     got = assign_shards(docs, 40).collect()
     assert len(got) == 3 and len({r.shard for r in got}) == 3 and {r.slot for r in got} == {0}
     assert assign_shards(docs.limit(0), 40).count() == 0
+
+
+def cut_links(pieces):
+    members, together = Counter(), 0
+    for group, _, n in pieces:
+        members[group] += n
+        together += n * (n - 1) // 2
+    return sum(n * (n - 1) // 2 for n in members.values()) - together
+
+
+def test_scattered_members_come_together_in_full_shards(spark):
+    draw = random.Random(4)
+    held = Counter((g, draw.randrange(8)) for g in range(600) for _ in range(2 + g % 3))
+    start = [(g, s, n) for (g, s), n in held.items()]
+    load = Counter()
+    for _, shard, n in start:
+        load[shard] += n
+    pieces = spark.createDataFrame(start, "group long, shard int, n long")
+    # No free places at all: members can only swap.
+    got, free = propagate(pieces, [load[s] for s in range(8)], [0] * 8)
+    end, after = [tuple(r) for r in got.select("group", "shard", "n").collect()], Counter()
+    for _, shard, n in end:
+        after[shard] += n
+    assert after == load and free == [0] * 8
+    assert cut_links(end) < 0.1 * cut_links(start)
+    # With places to spare hardly a link stays cut.
+    got, free = propagate(pieces, [load[s] + 60 for s in range(8)], [60] * 8)
+    assert sum(free) == 480 and min(free) >= 0
+    assert cut_links([tuple(r) for r in got.select("group", "shard", "n").collect()]) < 0.02 * cut_links(start)

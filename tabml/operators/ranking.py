@@ -277,38 +277,30 @@ def approx_auc_binned(
     max_thresholds: int = 1000,
     accuracy: int = 10000,
 ) -> DataFrame:
-    """Approximate ROC area from at most ``max_thresholds`` score thresholds per group.
+    """Approximate ROC area from at most ``max_thresholds`` scores per group.
 
-    Thresholds are approximate quantiles of the group's scores, so each bin holds about
-    1/max_thresholds of its rows; pairs in one bin count as ties. Work is one sketch
-    aggregate, one pass to count (group, bin) and a running sum over at most
-    ``max_thresholds`` rows per group. Groups with a single class are left out.
-    Returns ``auc_approx, thresholds``.
+    Each class is summed up by half as many approximate quantiles of its scores, which stand
+    for equal parts of its rows, so the area is off by ``4 / max_thresholds`` at most, apart
+    from the sketches' error. The rows are read once, in one aggregate of mergeable sketches.
+    Groups with a single class are left out. Returns ``auc_approx, thresholds``.
     """
-    work_dir(df.sparkSession)
-    c, g = _with_group(df.select(*group_cols, score, label).checkpoint(eager=True), group_cols)
-    probs = [i / max_thresholds for i in range(1, max_thresholds)]
-    bounds = c.groupBy(*g).agg(F.percentile_approx(F.col(score), probs, accuracy).alias("__bounds"))
-    bounds = broadcast_if_small(bounds, BROADCAST_ENTRIES // max_thresholds)
-    s = F.col(score)
+    half = max_thresholds // 2
+    middles = [(i + 0.5) / half for i in range(half)]
+    c, g = _with_group(df, group_cols)
     y = F.col(label).cast("double")
-    binned = (
-        with_count_at_most(c.join(bounds, g, "left"), "__bounds", s, len(probs), "__le")
-        .withColumn("__bin", F.lit(len(probs)) - F.col("__le"))
-        .groupBy(*g, "__bin")
-        .agg(F.count_if(y == 1).alias("p"), F.count_if(y == 0).alias("n"))
+    sketches = c.groupBy(*g).agg(
+        *(F.percentile_approx(F.when(y == value, F.col(score)), middles, accuracy).alias(name) for name, value in (("__pos", 1), ("__neg", 0)))
     )
-    w = Window.partitionBy(*g).orderBy("__bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = binned.withColumn("tp", F.sum("p").over(w)).groupBy(*g).agg(
-        F.sum("p").alias("__P"),
-        F.sum("n").alias("__N"),
-        F.sum(_auc_term()).alias("__s"),
-        F.count(F.lit(1)).alias("thresholds"),
+    kept = F.concat(
+        F.transform("__pos", lambda x: F.struct(x.alias("__s"), F.lit(1).alias("__y"))),
+        F.transform("__neg", lambda x: F.struct(x.alias("__s"), F.lit(0).alias("__y"))),
     )
-    out = summed.where((F.col("__P") > 0) & (F.col("__N") > 0)).select(
-        *g,
-        (F.col("__s") / (F.lit(2.0) * F.col("__P").cast("double") * F.col("__N").cast("double"))).alias("auc_approx"),
-        F.col("thresholds").cast("int").alias("thresholds"),
+    counts = score_label_counts(sketches.select(*g, F.inline(kept)), g, "__s", "__y")
+    # A group has at most max_thresholds rows here.
+    w = Window.partitionBy(*g).orderBy(F.desc("__s")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = counts.withColumn("tp", F.sum("p").over(w)).groupBy(*g).agg(
+        (F.sum(_auc_term()) / F.lit(2.0 * half * half)).alias("auc_approx"),
+        F.count(F.lit(1)).cast("int").alias("thresholds"),
     )
     return out if group_cols else out.drop("__all")
 

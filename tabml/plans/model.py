@@ -33,11 +33,13 @@ from tabml.operators.training import (
     fit_candidates,
     fit_fold_candidates,
     grid_candidates,
+    halving_shares,
     log_loss,
     logistic,
     margin_expr,
     margin_probability,
     mark_best,
+    tune_by_halving,
     weighted_f1_by_candidate,
     weighted_f1_by_fold,
     with_feature_array,
@@ -67,6 +69,8 @@ CONVERGED_MAX_ITER = 2**31 - 1
 CONVERGED_TOL = 1e-12
 INNER_SPLIT_SALT = "inner42"
 INNER_TRAIN_PERCENT = 80
+# Smallest sample that tuning with early stopping judges candidates by.
+LEAST_SAMPLE_ROWS = 1000
 PARALLELISM = 4
 
 
@@ -184,12 +188,15 @@ class ModelRun:
     def candidates(self) -> list[Candidate]:
         return candidates(self.grid)
 
+    def inner_split(self) -> tuple[DataFrame, DataFrame]:
+        """Training rows that candidates are fitted on, and those that they are compared on."""
+        inner = self.train.withColumn("__b", salted_bucket(INNER_SPLIT_SALT, "passenger_id", 100))
+        return inner.where(F.col("__b") < INNER_TRAIN_PERCENT), inner.where(F.col("__b") >= INNER_TRAIN_PERCENT)
+
     @cached_property
     def holdout(self) -> DataFrame:
         """Validation weighted F1 of each candidate on the inner split."""
-        inner = self.train.withColumn("__b", salted_bucket(INNER_SPLIT_SALT, "passenger_id", 100))
-        fit_part = inner.where(F.col("__b") < INNER_TRAIN_PERCENT)
-        valid = inner.where(F.col("__b") >= INNER_TRAIN_PERCENT)
+        fit_part, valid = self.inner_split()
         models = fit_candidates(fit_part, self.candidates, "label", self.parallelism)
         scores = weighted_f1_by_candidate(models, valid, "label").withColumnRenamed(
             "weighted_f1", "validation_f1"
@@ -274,6 +281,33 @@ def tune_crossval(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def tune_with_early_stopping(
+    spark: SparkSession, root: str, least_rows: int = LEAST_SAMPLE_ROWS
+) -> DataFrame:
+    """Tune on growing nested samples of the inner split, dropping the worse half each time.
+
+    Says for each candidate how many samples it was fitted on, how many training rows that
+    read in all, and its weighted F1 after the last one. The best is refitted on all
+    training rows and saved.
+    """
+    run = ModelRun.of_tables(spark, root)
+    fit_part, valid = run.inner_split()
+    shares = halving_shares(fit_part.count(), len(run.candidates), least_rows)
+    # A row's first sample is a folder of the stored rows, so small samples read only their own files.
+    place = salted_bucket("sample", "passenger_id", 2**16)
+    first = sum((place >= int(share * 2**16)).cast("int") for share in shares)
+    path = new_output_dir(spark, "tuning_samples")
+    fit_part.select("label", "features", first.alias("sample")).write.partitionBy("sample").parquet(path)
+    trials = tune_by_halving(spark.read.parquet(path), valid, run.candidates, len(shares), parallelism=run.parallelism)
+    best = trials[0].candidate
+    logistic(label="label", **best.params).fit(run.train).write().save(new_output_dir(spark, "early_stopping_model"))
+    found = spark.createDataFrame(
+        [(t.candidate.number, t.samples, t.train_rows, t.rows_read, t.f1, t.candidate is best) for t in trials],
+        "candidate int, samples int, train_rows long, rows_read long, validation_f1 double, is_best boolean",
+    )
+    return candidates_frame(spark, run.candidates).join(F.broadcast(found), "candidate")
+
+
 def evaluate(run: ModelRun) -> DataFrame:
     """Write the predictions of labelled test passengers; return accuracy and the like."""
     out = new_output_dir(run.spark, "test_predictions")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, same_frames
-from tabml.operators.training import grid_candidates, logistic, with_vector
+from tabml.operators.training import grid_candidates, halving_shares, logistic, with_vector
 from tabml.plans import features as FP
 from tabml.plans import model as MP
 from tabml.sources.manifest import classify_lines, parsed_rows
@@ -187,3 +187,25 @@ def test_ablation_matches_separate_models(spark, sf001):
     assert got["sex_index"].log_loss == pytest.approx(loss, rel=1e-4)
     assert got["sex_index"].test_rows == len(rows)
     assert got["sex_index"].accuracy == pytest.approx(np.mean([(p > 0.5) == bool(label) for label, p in rows]))
+
+
+def test_halving_shares():
+    assert halving_shares(100_000, 16, 1000) == [0.125, 0.25, 0.5, 1.0]
+    assert halving_shares(3_000, 16, 1000) == [0.5, 1.0]
+    assert halving_shares(0, 16, 1000) == halving_shares(10**9, 2, 1000) == [1.0]
+
+
+def test_early_stopping_finds_a_winner_of_the_full_grid_with_fewer_rows(spark, sf01):
+    full = {r.candidate: r for r in MP.tune_with_early_stopping(spark, sf01, least_rows=10**9).collect()}
+    grid = {r.candidate: r for r in MP.tune_holdout(spark, sf01).collect()}
+    # A single sample of all rows is the plain grid search.
+    assert {c: (r.validation_f1, r.is_best) for c, r in full.items()} == {
+        c: (pytest.approx(r.validation_f1), r.is_best) for c, r in grid.items()
+    }
+    halved = MP.tune_with_early_stopping(spark, sf01, least_rows=200).collect()
+    assert sorted(r.samples for r in halved) == [1] * 8 + [2] * 4 + [3] * 2 + [4] * 2
+    assert len({r.train_rows for r in halved}) == 4
+    best = next(r for r in halved if r.is_best)
+    assert best.samples == 4 and best.train_rows == next(iter(full.values())).train_rows
+    assert grid[best.candidate].validation_f1 >= max(r.validation_f1 for r in grid.values()) - 0.01
+    assert sum(r.rows_read for r in halved) < 0.7 * sum(r.rows_read for r in full.values())

@@ -126,11 +126,20 @@ def test_binned_auc_within_tolerance(spark, sf01):
     lab = R.labelled(spark, sf01)
     approx = {r.run_id: r for r in approx_auc_binned(lab, ["run_id"], max_thresholds=1000).collect()}
     exact = {r.run_id: r.roc_auc for r in binary_metrics(lab, ["run_id"]).collect()}
+    assert set(approx) == {run for run, auc in exact.items() if auc is not None}
     for run, r in approx.items():
         assert r.thresholds <= 1000
         assert abs(r.auc_approx - exact[run]) <= 0.01
 
 
+def test_binned_auc_of_ties_and_single_classes(spark):
+    rows = [("ties", 0.5, i % 2) for i in range(40)] + [("apart", i / 40, i // 20) for i in range(40)] + [("one class", 0.1, 1)]
+    df = spark.createDataFrame(rows, "name string, score double, label int")
+    got = {r.name: (r.auc_approx, r.thresholds) for r in approx_auc_binned(df, ["name"]).collect()}
+    assert got == {"ties": (0.5, 1), "apart": (1.0, 40)}
+    assert approx_auc_binned(df.where("name = 'ties'")).first().auc_approx == 0.5
+
+
 def test_quantiles_within_rank_error(spark, sf01):
     scores = R.read_table(spark, sf01, "scores")
     q = {r.run_id: r for r in R.approx_score_quantiles(spark, sf01).collect()}

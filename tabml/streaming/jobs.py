@@ -8,7 +8,9 @@ stops and restarts:
   partition overwrite, or a folder per batch id), so a batch replayed after a crash
   replaces its own output instead of adding to it;
 - repeated records are removed with streaming ``dropDuplicates`` whose keys live in the
-  checkpointed state store, so copies arriving in different batches count once;
+  checkpointed state store, so copies arriving in different batches count once; the ROC
+  area looks for earlier copies in its own stored rows of the same days instead, so
+  nothing in memory grows with the stream;
 - running aggregates live in the state store too and are emitted in ``complete`` mode
   to a small overwritten table.
 
@@ -33,6 +35,7 @@ from tabml.operators.ranking import area_summary, cumulative_counts, score_label
 from tabml.plans.features import FEATURE_COLUMNS, fixed_scores, index_outputs, with_filled_embarked_constant
 from tabml.plans.manifest import unprocessed, write_batch
 from tabml.plans.passengers import with_constant_age_fill, with_titles
+from tabml.session import path_exists
 
 
 def _source(spark: SparkSession, path: str, schema: StructType, max_files: int | None) -> DataFrame:
@@ -184,13 +187,8 @@ def _encode_with_booking_time(prepared: DataFrame, dictionary: DataFrame) -> Dat
 
 def _labelled_stream(scores: DataFrame, labels: DataFrame) -> DataFrame:
     valid = scores.where(F.col("score").isNotNull() & ~F.isnan("score"))
-    unique = valid.dropDuplicates(["run_id", "passenger_id"])
-    return unique.join(labels, "passenger_id").select(
-        "run_id",
-        "passenger_id",
-        "score",
-        "label",
-        F.when(F.col("score") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
+    return valid.join(labels, "passenger_id").withColumn(
+        "prediction", F.when(F.col("score") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
     )
 
 
@@ -218,7 +216,8 @@ def run_confusion_stream(
     they arrive in different batches; the counts are a streaming aggregate written in
     complete mode over the per-run table after each batch.
     """
-    lab = _labelled_stream(_source(spark, source, schema, max_files), labels)
+    unique = _source(spark, source, schema, max_files).dropDuplicates(["run_id", "passenger_id"])
+    lab = _labelled_stream(unique, labels)
     counts = confusion_counts(lab, ["run_id"], "label", "prediction")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -227,6 +226,10 @@ def run_confusion_stream(
     return _run(counts.writeStream.outputMode("complete").foreachBatch(handle), checkpoint, once, state_partitions)
 
 
+# Rows that the area job stores, in folders by batch and by the period of the score.
+SCORED_ROWS = "run_id long, passenger_id long, score double, label double, batch_id long, period long"
+
+
 def run_auc_stream(
     spark: SparkSession,
     source: str,
@@ -237,28 +240,40 @@ def run_auc_stream(
     max_files: int | None = None,
     once: bool = True,
     state_partitions: int | None = None,
+    period_days: int = 1,
 ) -> StreamingQuery:
-    """Counts for the exact ROC area of each run, kept current as score rows arrive.
-
-    The least an exact area needs is the number of positives and negatives per run and
-    distinct score. A micro-batch writes only the counts that it adds, in a folder of its
-    own under ``out``; a batch replayed after a restart overwrites its folder. Work per
-    batch follows the rows that arrived, not the history. :func:`read_run_areas` adds the
-    counts up.
+    """Rows for the exact ROC area of each run, kept current as score rows arrive.
+
+    A micro-batch stores its labelled scores in a folder of its own under ``out``, in parts of
+    ``period_days`` days by ``scored_at``. A copy carries the same time as the first delivery,
+    so it is looked for only in the stored rows of its own period, however late it comes. No
+    keys are kept in memory or in the checkpoint, and work follows the periods that a batch
+    touches. A batch replayed after a restart overwrites its folder and is not compared
+    with it. :func:`read_run_areas` computes the areas. Keep ``period_days`` and
+    the session's time zone for the life of ``out``.
     """
-    lab = _labelled_stream(_source(spark, source, schema, max_files), labels)
+    period = F.floor(F.unix_date(F.to_date("scored_at")) / period_days)
+    scored = _labelled_stream(_source(spark, source, schema, max_files), labels).withColumn(
+        "period", F.coalesce(period, F.lit(0))
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = score_label_counts(batch, ["run_id"])
-        added.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        key = ["run_id", "passenger_id"]
+        rows = batch.select(*key, "score", "label", "period").dropDuplicates(key)
+        if path_exists(batch.sparkSession, out):
+            periods = [r["period"] for r in batch.select("period").distinct().collect()]
+            earlier = batch.sparkSession.read.schema(SCORED_ROWS).parquet(out).where(
+                (F.col("batch_id") < batch_id) & F.col("period").isin(periods)
+            )
+            rows = rows.join(earlier.select(key), key, "left_anti")
+        rows.write.mode("overwrite").partitionBy("period").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
-    return _run(lab.writeStream.foreachBatch(handle), checkpoint, once, state_partitions)
+    return _run(scored.writeStream.foreachBatch(handle), checkpoint, once, state_partitions)
 
 
 def read_run_areas(spark: SparkSession, out: str) -> DataFrame:
-    """The exact ROC area of each run from all counts that :func:`run_auc_stream` wrote."""
-    added = spark.read.parquet(out)
-    counts = added.groupBy("run_id", "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
+    """The exact ROC area of each run from all rows that :func:`run_auc_stream` stored."""
+    counts = score_label_counts(spark.read.schema(SCORED_ROWS).parquet(out), ["run_id"])
     return area_summary(cumulative_counts(counts, ["run_id"]), ["run_id"]).select(
         "run_id", "positives", "negatives", F.col("roc_auc").alias("auc")
     )

@@ -97,3 +97,22 @@ def test_run_metric_streams(spark, odd, tmp_path):
         g = got[r.run_id]
         assert (g.positives, g.negatives) == (r.positives, r.negatives)
         assert (g.auc is None and r.auc is None) or abs(g.auc - r.auc) < 1e-12
+
+
+def test_areas_count_late_copies_once_and_keep_no_keys(spark, tmp_path):
+    # Day 0 and its copies, which come again on their own and with rows of later days.
+    def day(n):
+        return [(1, 100 * n + i, (i % 7) / 7, f"2026-01-0{n + 1} 10:00:00") for i in range(20)]
+
+    batches = [day(0) + day(0)[:3], day(1) + day(0)[5:9], day(0), day(2) + day(1)[:1]]
+    labels = spark.createDataFrame([(100 * n + i, float(i % 3 == 0)) for n in range(3) for i in range(20)], "passenger_id long, label double")
+    source, out, checkpoint = (str(tmp_path / n) for n in ("source", "out", "checkpoint"))
+    schema = "run_id long, passenger_id long, score double, scored_at string"
+    for number, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema).withColumn("scored_at", F.to_timestamp("scored_at"))
+        df.coalesce(1).write.parquet(f"{source}/{number}")
+        run_auc_stream(spark, f"{source}/*", df.schema, labels, out, checkpoint)
+    got = read_run_areas(spark, out).first()
+    assert (got.positives, got.negatives) == (21, 39)
+    assert spark.read.parquet(out).count() == 60
+    assert not os.path.exists(os.path.join(checkpoint, "state"))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
-from corpus_pipeline import drop_near_duplicates, keep_good, mix
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
+from corpus_pipeline import drop_near_duplicates, hide_secrets, keep_good, mix, run
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -51,3 +56,34 @@ def test_rows_of_one_id_are_mixed_on_their_own(spark):
     # By weights 5, 2 and 1 of 900 documents, at most 400 of each source.
     for source, wanted in {"a": 400, "b": 1000 / 3, "c": 500 / 3}.items():
         assert abs(words[source] - wanted) <= 1
+
+
+def test_copies_lie_apart(spark):
+    rows = [(i, made_up_text(i, 20), "abc"[min(i % 10, 2)]) for i in range(600)]
+    got = [r.doc_id for r in mix(spark, table(spark, rows), "").coalesce(1).collect()]
+    assert max(Counter(got).values()) == 2
+    assert not any(a == b for a, b in zip(got, got[1:]))
+
+
+def test_secrets_are_hidden_and_other_texts_stay(spark):
+    # An invented password.
+    rows = [(1, "set password = Zx81kqPw77Lm now", "x"), (2, "nothing here", "x"), (None, None, "x"), (3, "", "x")]
+    got = {r.doc_id: r for r in hide_secrets(spark, table(spark, rows), "").collect()}
+    assert len(got) == 4 and "Zx81kqPw77Lm" not in got[1].text and got[1].text.endswith(" now")
+    assert got[1].n_chars == len(got[1].text) and got[2].text == "nothing here" and not got[3].text and not got[None].text
+
+
+def test_from_documents_to_sequences(spark, tmp_path):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rows = [(i, made_up_text(i), "abc"[i % 3]) for i in range(60)]
+    rows += [(100 + i, text + " more", source) for i, text, source in rows[:9]]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    pieces, texts = run(spark, str(tmp_path)).collect(), dict((i, t) for i, t, _ in rows)
+    assert {p.doc_id for p in pieces} <= set(range(60)) and len({p.doc_id for p in pieces}) > 50
+    for p in pieces:
+        ids = [*tokenizer.encode(texts[p.doc_id], add_special_tokens=False).ids, 0]
+        assert np.frombuffer(p.ids, "<u4").tolist() == ids[p.start : p.start + p.length]

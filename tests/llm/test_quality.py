@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabml.llm.quality import score_quality
@@ -44,3 +46,34 @@ def test_odd_rows_and_missing_labels(spark):
     got = score_quality(docs, none).collect()
     assert len(got) == 3 and all(r.kept and r.text_score == 0.5 for r in got)
     assert score_quality(docs.limit(0), none).count() == 0
+
+
+def mean(values):
+    values = list(values)
+    return sum(values) / len(values)
+
+
+def pull(groups):
+    """Rows that an expected rate counts for; groups are (scores, expected rate)."""
+    chance = [e * (1 - e) for _, e in groups]
+    between = mean((mean(g) - e) ** 2 - c / len(g) for (g, e), c in zip(groups, chance))
+    return max(2, min(1000, mean(chance) / between - 1)) if between > 0 else 1000
+
+
+def test_rates_of_sites_and_sections_against_plain_loops(spark):
+    rows, labels = made_up_documents(400)
+    rows = [(i, t, s, "abc"[i % 7 % 3]) for i, t, s, _ in rows]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = {r.doc_id: r for r in score_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int")).collect()}
+    sites, sections = defaultdict(list), defaultdict(list)
+    for i, _, site, section in rows:
+        sites[site].append(got[i].text_score)
+        sections[site, section].append(got[i].text_score)
+    rate = mean(r.text_score for r in got.values())
+    to_all = pull([(g, rate) for g in sites.values()])
+    to_site = pull([(g, mean(sites[site])) for (site, _), g in sections.items()])
+    for i, _, site, section in rows:
+        own, g, h = got[i].text_score, sites[site], sections[site, section]
+        site_rate = (sum(g) - own + to_all * rate) / (len(g) - 1 + to_all)
+        assert got[i].site_rate == pytest.approx(site_rate)
+        assert got[i].section_rate == pytest.approx((sum(h) - own + to_site * site_rate) / (len(h) - 1 + to_site))

@@ -55,12 +55,17 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that the sources have their target shares of words."""
+    """Leave out or repeat documents so that the sources have their target shares of words.
+
+    Further copies of documents lie behind the first ones of many others, as packing takes
+    neighbours into one sequence.
+    """
     rows = _identified(docs, "text", "source", "lang")
     taken = mix_sources(rows, id_column="_row").where("repeats > 0").select("_row", "repeats").distinct()
     return (
         rows.join(taken, "_row")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(docs.columns)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
+        .sortWithinPartitions("_copy").select(docs.columns)
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabml.operators.asof import as_of_join
 from tabml.operators.dedup import one_per_key
+from tabml.operators.joins import parts_for
 from tabml.operators.metrics import class_metrics, confusion_counts, with_class_metrics
 from tabml.operators.ranking import (
     approx_auc_binned,
@@ -43,13 +44,15 @@ def labelled_scores_of(scores: DataFrame, current: DataFrame, keep_time: bool =
     Unusable rows (NULL or NaN score, unknown or unlabelled passenger) are filtered
     first; the join on passenger_id then hash-partitions the scores, and the repeat
     removal on (run_id, passenger_id) reuses that partitioning, so the largest table
-    is shuffled once.
+    is shuffled once. The number of partitions follows from the number of scores.
     """
+    parts = parts_for(scores.count())
     labels = current.where(F.col("survived").isin(0, 1)).select(
         "passenger_id", F.col("survived").cast("double").alias("label")
-    )
+    ).repartition(parts, "passenger_id")
     extra = ["scored_at"] if keep_time else []
     usable = scores.where(valid_score()).select("run_id", "passenger_id", "score", *extra)
+    usable = usable.repartition(parts, "passenger_id")
     joined = usable.join(labels, "passenger_id").dropDuplicates(["run_id", "passenger_id"])
     return joined.select(
         "run_id",

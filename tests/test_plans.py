@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabml.operators.ranking import cumulative_counts, score_label_counts
 from tabml.plans import features as FP
@@ -51,3 +52,10 @@ def test_roc_windows_are_partitioned_by_range(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = physical(R.labelled_scores(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(score\)", plan)
+
+
+def test_labelled_scores_are_dealt_over_more_tasks_as_they_grow(spark, sf001, monkeypatch):
+    monkeypatch.setattr(R, "parts_for", lambda rows: rows // 100 + 1)
+    scores = R.read_table(spark, sf001, "scores").count()
+    sizes = [r["count"] for r in R.labelled(spark, sf001).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > scores / 150 and max(sizes) < 400

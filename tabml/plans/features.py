@@ -409,14 +409,13 @@ def build_feature_table(spark: SparkSession, loads: DataFrame, root: str, out: s
     of buckets follows from the loads and is stored with both tables.
     """
     buckets = loads.count() // BUCKET_ROWS + 1
-    current = current_of(loads)
-    titled = with_titles(current, read_table(spark, root, "title_map"))
+    write_buckets(in_buckets(current_of(loads), buckets), f"{out}/current")
+    titled = with_titles(spark.read.parquet(f"{out}/current"), read_table(spark, root, "title_map"))
     prepared = with_filled_embarked_constant(
         with_constant_age_fill(titled, read_table(spark, root, "age_defaults"))
     )
     dictionary = fit_dictionary(prepared)
     dictionary.write.parquet(f"{out}/dictionary")
-    write_buckets(in_buckets(current, buckets), f"{out}/current")
     features = encode_features(prepared, spark.read.parquet(f"{out}/dictionary"))
     write_buckets(in_buckets(features, buckets), f"{out}/features")
 
@@ -435,7 +434,9 @@ def refresh_features(spark: SparkSession, load: DataFrame, root: str, out: str,
     touched = load.select("bucket").distinct()
     ids = load.select("passenger_id").distinct()
     old_current = current.join(touched, "bucket", "left_semi")
-    merged = current_of(old_current.unionByName(load))
+    stage = f"{out}/staging/{step}-{uuid.uuid4().hex}"  # a replay stages anew
+    write_buckets(current_of(old_current.unionByName(load)), f"{stage}/current")
+    merged = spark.read.parquet(f"{stage}/current")
     titled = with_titles(merged.join(ids, "passenger_id", "left_semi"), read_table(spark, root, "title_map"))
     prepared = with_filled_embarked_constant(
         with_constant_age_fill(titled, read_table(spark, root, "age_defaults"))
@@ -446,11 +447,9 @@ def refresh_features(spark: SparkSession, load: DataFrame, root: str, out: str,
         .join(touched, "bucket", "left_semi")
         .join(ids, "passenger_id", "left_anti")
     )
-    stage = f"{out}/staging/{step}-{uuid.uuid4().hex}"  # a replay stages anew
-    write_buckets(merged, f"{stage}/current")
     write_buckets(kept.unionByName(fresh), f"{stage}/features")
     for name in ("current", "features"):
-        write_buckets(spark.read.parquet(f"{stage}/{name}"), f"{out}/{name}")
+        write_buckets(spark.read.parquet(f"{stage}/{name}"), f"{out}/{name}", dealt=True)
 
 
 def refresh_feature_table(spark: SparkSession, root: str, backfill_share: float = 0.8, refreshes: int = 2) -> DataFrame:

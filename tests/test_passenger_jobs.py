@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, same_frames
 from tabml.plans import passengers as P
@@ -161,3 +162,14 @@ def test_validation_matches_row_by_row_rules(spark, odd):
     want = sorted((r.passenger_id, rule) for r in P.current_passengers(spark, odd).collect() for rule in fails(r))
     got = sorted((r.passenger_id, r.rule) for r in P.validate_passenger_rows(spark, odd).collect())
     assert got == want
+
+
+def test_buckets_are_copied_without_a_shuffle(spark, tmp_path):
+    rows = P.in_buckets(spark.range(200).select(F.col("id").alias("passenger_id")), 5)
+    P.write_buckets(rows, str(tmp_path / "staged"))
+    staged = spark.read.parquet(str(tmp_path / "staged"))
+    P.write_buckets(staged.where("bucket > 1"), str(tmp_path / "table"), dealt=True)
+    P.write_buckets(staged.where("bucket < 3"), str(tmp_path / "table"), dealt=True)
+    copied = spark.read.parquet(str(tmp_path / "table"))
+    assert same_frames(copied, rows)
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) == 5

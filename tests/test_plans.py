@@ -54,8 +54,10 @@ def test_filters_reach_the_scan(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(score\)", plan)
 
 
-def test_labelled_scores_are_dealt_over_more_tasks_as_they_grow(spark, sf001, monkeypatch):
+def test_labelled_scores_are_dealt_over_more_tasks_as_they_grow(spark, monkeypatch):
     monkeypatch.setattr(R, "parts_for", lambda rows: rows // 100 + 1)
-    scores = R.read_table(spark, sf001, "scores").count()
-    sizes = [r["count"] for r in R.labelled(spark, sf001).groupBy(F.spark_partition_id()).count().collect()]
-    assert len(sizes) > scores / 150 and max(sizes) < 400
+    current = spark.range(1000).select(F.col("id").alias("passenger_id"), (F.col("id") % 2).cast("int").alias("survived"))
+    scores = current.select(F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))).alias("run_id"), "passenger_id", F.rand(1).alias("score"))
+    labelled = R.labelled_scores_of(scores, current)
+    sizes = [r["count"] for r in labelled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and len(sizes) > 25 and max(sizes) < 300

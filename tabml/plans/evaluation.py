@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabml.operators.calibration import calibrate, fit_curves
 from tabml.operators.dedup import one_per_key
 from tabml.operators.intervals import metric_intervals
+from tabml.operators.joins import parts_for
 from tabml.operators.ranking import score_label_counts
 from tabml.operators.significance import auc_differences
 from tabml.operators.split import keyed_split
@@ -63,8 +64,10 @@ def calibrate_run_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = keyed_split(labelled(spark, root), "passenger_id", SPLIT_SEED).where(F.col("split") == "train")
     path = new_output_dir(spark, "calibration_curves")
     fit_curves(score_label_counts(scored, ["run_id"]), "run_id").write.parquet(path)
-    scores = one_per_key(read_table(spark, root, "scores").where(valid_score()), ["run_id", "passenger_id"])
-    return calibrate(scores.select("run_id", "passenger_id", "score"), spark.read.parquet(path), "run_id")
+    table = read_table(spark, root, "scores").select("run_id", "passenger_id", "score")
+    # Dealt by passenger first: copies are removed in tasks sized by the number of scores, not while scanning.
+    scores = table.where(valid_score()).repartition(parts_for(table.count()), "passenger_id")
+    return calibrate(one_per_key(scores, ["run_id", "passenger_id"]), spark.read.parquet(path), "run_id")
 
 
 SLICED_BY = ("mapped_title", "pclass", "sex", "embarked")

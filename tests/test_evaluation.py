@@ -124,3 +124,9 @@ def test_calibrated_runs_rise_and_keep_the_positives(spark, sf001):
     sums = learned.join(got.select("run_id", "passenger_id", "calibrated"), ["run_id", "passenger_id"]).groupBy("run_id").agg(
         F.sum("calibrated").alias("c"), F.sum("label").alias("y"))
     assert all(r.c == pytest.approx(r.y) for r in sums.collect())
+
+
+def test_scores_to_calibrate_are_dealt_over_more_tasks_as_they_grow(spark, sf001, monkeypatch):
+    monkeypatch.setattr(E, "parts_for", lambda rows: rows // 100 + 1)
+    sizes = [r["count"] for r in E.calibrate_run_scores(spark, sf001).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 25 and max(sizes) < 300

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.functions import safe_divide
-from tabml.operators.joins import broadcast_if_small
+from tabml.operators.joins import broadcast_if_small, parts_for
 from tabml.session import work_dir
 
 # Distinct scores in a range of the running sums, on average.
@@ -111,7 +111,8 @@ def cumulative_counts(
         counts = counts.checkpoint(eager=True)
     c, g = _with_group(counts, group_cols)
     s = F.col(score)
-    c, bounds = with_ranges(c, g, score, c.count(), range_scores)
+    rows = c.count()
+    c, bounds = with_ranges(c, g, score, rows, range_scores)
 
     wr = Window.partitionBy(*g, "__range").orderBy(s.desc())
     upto = wr.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -136,7 +137,8 @@ def cumulative_counts(
         )
         # One row for each range: many keys of bounded size, whichever way they are joined.
         same = [F.col(k).eqNullSafe(F.col(f"__o_{k}")) for k in [*g]] + [F.col("__range") == F.col("__o_range")]
-        c = c.join(broadcast_if_small(offsets, BROADCAST_ENTRIES), same, "left")
+        # Dealt in tasks sized by the number of scores, which then sort and sum whole ranges.
+        c = c.join(broadcast_if_small(offsets, BROADCAST_ENTRIES), same, "left").repartition(parts_for(rows), *g, "__range")
         following = F.coalesce(following, F.col("__next_first"))
     else:
         whole = Window.partitionBy(*g, "__range")

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tabml.operators import ranking
 from tabml.operators.ranking import cumulative_counts, score_label_counts
 from tabml.plans import features as FP
 from tabml.plans import passengers as P
@@ -61,3 +62,13 @@ def test_labelled_scores_are_dealt_over_more_tasks_as_they_grow(spark, monkeypat
     labelled = R.labelled_scores_of(scores, current)
     sizes = [r["count"] for r in labelled.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3000 and len(sizes) > 25 and max(sizes) < 300
+
+
+def test_running_sums_are_dealt_over_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "parts_for", lambda rows: rows // 100 + 1, raising=False)
+    counts = spark.range(3000).select(
+        (F.col("id") % 3).alias("run_id"), (F.col("id") / 3000).alias("score"), F.lit(1).alias("p"), F.lit(1).alias("n")
+    )
+    summed = cumulative_counts(counts, ["run_id"], range_scores=50)
+    sizes = [r["count"] for r in summed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and len(sizes) > 15 and max(sizes) < 600
